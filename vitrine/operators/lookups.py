@@ -71,9 +71,9 @@ def history(
     return daily_winners(recent, metric).select("advertiser_id", "date", "product_id", metric)
 
 
-def daily_winners(stored: DataFrame, metric: str) -> DataFrame:
+def daily_winners(stored: DataFrame, metric: str, by: tuple[str, ...] = ("advertiser_id", "date")) -> DataFrame:
     """The best row of every (advertiser_id, date); ties to the smaller product_id."""
-    w = Window.partitionBy("advertiser_id", "date").orderBy(*rank_order(metric))
+    w = Window.partitionBy(*by).orderBy(*rank_order(metric))
     return stored.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
@@ -81,7 +81,8 @@ def ordered_list(rows: DataFrame, group: list[str], order: list, fields: list) -
     """Nest rows into one ordered array of records per group.
 
     ``collect_list`` does not keep order across a shuffle, so each record
-    carries its sort key, the array is sorted on it, and the key is dropped.
+    carries its sort key (ascending; negate a key to sort it descending),
+    the array is sorted on it, and the key is dropped.
     Lists are bounded by one advertiser's ranking rows.
     """
     keyed = rows.select(*group, F.struct(F.struct(*order).alias("k"), F.struct(*fields).alias("v")).alias("e"))
@@ -125,7 +126,7 @@ def history_documents(
         return ordered_list(
             rows,
             ["advertiser_id"],
-            [F.col("date").desc()],
+            [-F.unix_date("date")],
             [F.col("product_id"), F.col(metric), F.date_format("date", "yyyy-MM-dd").alias("date")],
         ).withColumnRenamed("items", name)
 
@@ -184,7 +185,7 @@ def advertiser_stats(stored_top_products: DataFrame, stored_top_ctr: DataFrame)
 
 def all_daily_winners(stored_top_products: DataFrame, stored_top_ctr: DataFrame) -> DataFrame:
     """The top product of every advertiser and stored date, both tables."""
-    return daily_winners(tagged(stored_top_products, stored_top_ctr), "metric").select(
+    return daily_winners(tagged(stored_top_products, stored_top_ctr), "metric", ("model", "advertiser_id", "date")).select(
         "model", "advertiser_id", "date", "product_id", "metric"
     )
 
