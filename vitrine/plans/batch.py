@@ -374,3 +374,69 @@ def verify_published_rankings(spark: SparkSession, root: str, run_date: str = RE
         .otherwise(F.col("expected_metric"))
         .alias("expected_metric"),
     )
+
+
+# ---------------------------------------------------------------- incremental
+
+CUMULATIVE_SCHEMA = "advertiser_id STRING, product_id STRING, views BIGINT, clicks BIGINT, impressions BIGINT"
+
+
+def merge_day(state: DataFrame, day_counts: DataFrame) -> DataFrame:
+    """Add one day's per-pair counts into a cumulative state.
+
+    A union followed by one aggregate: existing pairs add the day's counts,
+    new pairs are inserted, untouched pairs stay, and map-side partial
+    aggregation keeps hot pairs cheap.
+    """
+    cols = ["views", "clicks", "impressions"]
+    return (
+        state.select(*C.KEYS, *cols)
+        .unionByName(day_counts.select(*C.KEYS, *cols))
+        .groupBy(*C.KEYS)
+        .agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
+    )
+
+
+def _state_path(folder: str, as_of: dt.date) -> str:
+    return f"{folder}/cumulative_counts/as_of={as_of.isoformat()}"
+
+
+def _latest_state_before(spark: SparkSession, folder: str, day: dt.date) -> dt.date | None:
+    try:
+        versions = spark.read.parquet(f"{folder}/cumulative_counts").select("as_of").distinct()
+    except Exception:
+        return None
+    row = versions.where(F.col("as_of") < F.lit(day)).agg(F.max("as_of")).first()
+    return row[0] if row else None
+
+
+def upsert_cumulative_counts(
+    spark: SparkSession, root: str, day: str = REPORT_DATE, state: str | None = None
+) -> DataFrame:
+    """Advance the cumulative counts table by one day instead of rescanning history.
+
+    ``state`` holds one version per ``as_of`` date. The newest version before
+    ``day`` is merged with ``day``'s counts into version ``as_of = day``;
+    without an earlier version, one is first built from the logs up to the
+    previous day. The result always equals the cumulative counts up to ``day``.
+    """
+    t = tables(spark, root)
+    ads, views = validated_logs(t)
+    folder = output_folder(spark, "cumulative_counts", state)
+    d = as_date(day)
+    prev = _latest_state_before(spark, folder, d)
+    daily = C.daily_event_counts(ads, views, t.advertiser_ids)
+    if prev is None:
+        prev = d - dt.timedelta(days=1)
+        start = merge_day(
+            spark.createDataFrame([], CUMULATIVE_SCHEMA), daily.where(F.col("event_day") <= F.lit(prev))
+        )
+        start.write.mode("overwrite").parquet(_state_path(folder, prev))
+    current = spark.read.schema(CUMULATIVE_SCHEMA).parquet(_state_path(folder, prev))
+    new_days = daily.where((F.col("event_day") > F.lit(prev)) & (F.col("event_day") <= F.lit(d)))
+    merge_day(current, new_days).write.mode("overwrite").parquet(_state_path(folder, d))
+    return (
+        spark.read.schema(CUMULATIVE_SCHEMA)
+        .parquet(_state_path(folder, d))
+        .withColumn("as_of", F.lit(d))
+    )
