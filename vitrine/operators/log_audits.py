@@ -129,7 +129,7 @@ def event_type_values(ads: DataFrame) -> DataFrame:
 def late_arrivals(ads: DataFrame, views: DataFrame, fire_hour: int = 23) -> DataFrame:
     """Rows per event day that arrived after that day's run fired (D+1 at 23:00 UTC)."""
     fired = F.timestamp_add("HOUR", F.lit(24 + fire_hour), F.col("event_day").cast("timestamp"))
-    delay_hours = (F.col("received_at").cast("double") - fired.cast("double")) / 3600.0
+    delay_hours = (F.unix_micros("received_at") - F.unix_micros(fired)).cast("double") / 3.6e9
     late = F.col("received_at") > fired
     return (
         both_logs(ads, views)
