@@ -188,3 +188,57 @@ def read_ingested(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(
         "file_name STRING, line_no BIGINT, kind STRING, advertiser_id STRING, product_id STRING, type STRING, date DATE"
     ).parquet(f"{out}/accepted").drop("batch_id")
+
+
+# ---------------------------------------------------------------- lateness
+
+LATENESS_OUTPUT = "advertiser_id STRING, event_day DATE, views BIGINT, dropped BIGINT"
+LATENESS_STATE = "views BIGINT, dropped BIGINT, deadline_ms BIGINT"
+
+
+def stream_daily_views_with_lateness(
+    views: DataFrame,
+    advertisers: DataFrame,
+    out: str,
+    checkpoint: str,
+    allowance_days: int = 3,
+    once: bool = True,
+) -> StreamingQuery:
+    """Views per active advertiser and event day, emitted once the day's
+    allowance (``event_day + allowance_days`` at 00:00 UTC) has passed.
+
+    Stream time is arrival time (received_at). A row counts when it arrives
+    within the allowance, else it is reported as dropped.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from vitrine.streaming.state import finalise_days
+
+    deadline = F.date_add(F.col("event_day"), allowance_days).cast("timestamp")
+    rows = (
+        keep_listed(views.withWatermark("received_at", "0 seconds"), advertisers)
+        .where(F.col("product_id").isNotNull())
+        .withColumn("event_day", event_day("date"))
+        .where(F.col("event_day").isNotNull())
+        .select(
+            "advertiser_id",
+            "event_day",
+            "received_at",
+            (F.col("received_at") <= deadline).alias("counted"),
+            F.unix_millis(deadline).alias("deadline_ms"),
+        )
+    )
+    days = rows.groupBy("advertiser_id", "event_day").applyInPandasWithState(
+        finalise_days, LATENESS_OUTPUT, LATENESS_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    return _start(days, checkpoint, _batch_writer(f"{out}/days"), mode="append", once=once)
+
+
+def read_daily_views(spark: SparkSession, out: str) -> DataFrame:
+    """Emitted days, with any drops reported after a day was emitted added in."""
+    return (
+        spark.read.schema(LATENESS_OUTPUT)
+        .parquet(f"{out}/days")
+        .groupBy("advertiser_id", "event_day")
+        .agg(F.sum("views").cast("bigint").alias("views"), F.sum("dropped").cast("bigint").alias("dropped"))
+    )

@@ -1,0 +1,40 @@
+"""Per-group state function of the lateness-aware daily view stream.
+
+It needs nothing but pandas, and is pickled by value so Python workers can
+run it without the package installed.
+"""
+
+from pyspark import cloudpickle
+
+import vitrine.streaming.state as _self
+
+
+def finalise_days(key, frames, state):
+    """Per (advertiser, event day): count rows until the allowance passes, then emit.
+
+    Rows past the allowance are counted as dropped. Rows of a day whose
+    allowance has already passed are emitted at once.
+    """
+    import pandas as pd
+
+    advertiser_id, day = key
+    if state.hasTimedOut:
+        views, dropped, _ = state.get
+        state.remove()
+        yield pd.DataFrame({"advertiser_id": [advertiser_id], "event_day": [day], "views": [views], "dropped": [dropped]})
+        return
+    views, dropped, deadline_ms = state.get if state.exists else (0, 0, None)
+    for pdf in frames:
+        views += int(pdf["counted"].sum())
+        dropped += int((~pdf["counted"]).sum())
+        deadline_ms = int(pdf["deadline_ms"].iloc[0])
+    if state.getCurrentWatermarkMs() > deadline_ms:
+        if state.exists:
+            state.remove()
+        yield pd.DataFrame({"advertiser_id": [advertiser_id], "event_day": [day], "views": [views], "dropped": [dropped]})
+        return
+    state.update((views, dropped, deadline_ms))
+    state.setTimeoutTimestamp(deadline_ms)
+
+
+cloudpickle.register_pickle_by_value(_self)
