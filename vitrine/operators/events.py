@@ -43,13 +43,16 @@ def malformed_dates(log: DataFrame) -> DataFrame:
 def assert_valid_dates(log: DataFrame, name: str = "log") -> None:
     """Fail before anything is written if any non-null date is not ISO.
 
-    Runs as its own pass over the date column: a bad row on an inactive
-    advertiser must still stop the run, and a filtered plan could drop such
-    a row before parsing it.
+    Runs as its own single-job pass over the date column: a bad row on an
+    inactive advertiser must still stop the run, and a filtered plan could
+    drop such a row before parsing it.
     """
-    bad = malformed_dates(log.select("date")).limit(1).collect()
-    if bad:
-        raise ValueError(f"{name} holds a malformed date: {bad[0]['date']!r}")
+    bad = log.agg(
+        F.count_if(is_malformed_date("date")).alias("n"),
+        F.min(F.when(is_malformed_date("date"), F.col("date"))).alias("example"),
+    ).first()
+    if bad["n"]:
+        raise ValueError(f"{name} holds {bad['n']} malformed date(s), e.g. {bad['example']!r}")
 
 
 def active_events(
