@@ -125,3 +125,18 @@ def test_top_ctr_plan_is_jvm_only_with_pushdown_and_partial_top_k(spark, sf001):
     assert "LessThan(date,2024-12-16)" in plan
     assert "In(type, [click,impression])" in plan
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_backfill_with_history_keeps_each_days_listed_advertisers(spark):
+    ads, views = ads_df(spark), views_df(spark)
+    membership = spark.createDataFrame(
+        [("a1", dt.date(2024, 11, 30)), ("a1", dt.date(2024, 12, 1)), ("a2", dt.date(2024, 12, 1)), ("a3", dt.date(2024, 11, 30))],
+        "advertiser_id STRING, date DATE",
+    )
+    got = R.backfill_with_allow_list_history(ads, views, membership, "2024-11-30", "2024-12-01")
+    expected = None
+    for adv, day in [(r.advertiser_id, r.date) for r in membership.collect()]:
+        one = spark.createDataFrame([(adv,)], "advertiser_id STRING")
+        part = R.daily_rankings_of(ads, views, one, day)
+        expected = part if expected is None else expected.unionByName(part)
+    assert_same_rows(got, expected.collect())

@@ -204,3 +204,24 @@ def backfill_rankings(
         by=("advertiser_id", "date"),
     )
     return as_rankings(by_views, by_ctr)
+
+
+def backfill_with_allow_list_history(
+    ads: DataFrame,
+    views: DataFrame,
+    membership: DataFrame,
+    start: str | dt.date,
+    end: str | dt.date,
+    k: int = DEFAULT_K,
+) -> DataFrame:
+    """Backfill where each run date uses the allow-list as it stood that day.
+
+    ``membership`` holds (advertiser_id, date) for every day an advertiser
+    was listed. An advertiser's ranking on a day depends only on its own
+    events, so this is the backfill over everyone ever listed, kept where
+    the advertiser was listed on that run date.
+    """
+    ever = membership.select("advertiser_id").distinct()
+    return backfill_rankings(ads, views, ever, start, end, k).join(
+        membership.select("advertiser_id", "date").distinct(), ["advertiser_id", "date"], "left_semi"
+    ).select(*RANKING_COLUMNS)

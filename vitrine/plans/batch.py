@@ -440,3 +440,48 @@ def upsert_cumulative_counts(
         .parquet(_state_path(folder, d))
         .withColumn("as_of", F.lit(d))
     )
+
+
+def allow_list_history(
+    stored_top_products: DataFrame,
+    stored_top_ctr: DataFrame,
+    current: DataFrame,
+    start: str | dt.date,
+    end: str | dt.date,
+) -> DataFrame:
+    """(advertiser_id, date) membership derived from what was published.
+
+    An advertiser counts as listed on every day between its first and last
+    published run date (either table). After the last published run of all,
+    today's allow-list applies. Calendars are ``sequence`` rows bounded by
+    the range of run dates.
+    """
+    start, end = as_date(start), as_date(end)
+    published = R.as_rankings(stored_top_products, stored_top_ctr).select("advertiser_id", "date")
+    last_run = published.select(F.max("date")).scalar()
+    spans = published.groupBy("advertiser_id").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    past = spans.select(
+        "advertiser_id",
+        F.explode(F.sequence(F.greatest("lo", F.lit(start)), F.least("hi", F.lit(end)))).alias("date"),
+    )
+    after = (
+        current.where(F.col("advertiser_id").isNotNull())
+        .select("advertiser_id")
+        .distinct()
+        .select(
+            "advertiser_id",
+            F.explode(F.sequence(F.greatest(F.date_add(last_run, 1), F.lit(start)), F.lit(end))).alias("date"),
+        )
+    )
+    return past.unionByName(after).distinct()
+
+
+def backfill_with_past_allow_lists(
+    spark: SparkSession, root: str, start: str = SCHEDULE_START, end: str = SCHEDULE_END, k: int = R.DEFAULT_K
+) -> DataFrame:
+    """Backfill every run date with that date's allow-list, derived from the
+    published rankings (see :func:`allow_list_history`)."""
+    t = tables(spark, root)
+    ads, views = validated_logs(t)
+    membership = allow_list_history(t.stored_top_products, t.stored_top_ctr, t.advertiser_ids, start, end)
+    return R.backfill_with_allow_list_history(ads, views, membership, start, end, k)
