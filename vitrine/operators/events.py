@@ -47,12 +47,22 @@ def assert_valid_dates(log: DataFrame, name: str = "log") -> None:
     inactive advertiser must still stop the run, and a filtered plan could
     drop such a row before parsing it.
     """
-    bad = log.agg(
-        F.count_if(is_malformed_date("date")).alias("n"),
-        F.min(F.when(is_malformed_date("date"), F.col("date"))).alias("example"),
-    ).first()
-    if bad["n"]:
-        raise ValueError(f"{name} holds {bad['n']} malformed date(s), e.g. {bad['example']!r}")
+    assert_valid_dates_of({name: log})
+
+
+def assert_valid_dates_of(logs: dict[str, DataFrame]) -> None:
+    """:func:`assert_valid_dates` for several logs in one job."""
+    dates = None
+    for name, log in logs.items():
+        part = log.select(F.lit(name).alias("log"), "date")
+        dates = part if dates is None else dates.unionByName(part)
+    bad = dates.select("log", F.when(is_malformed_date("date"), F.col("date")).alias("bad")).where(
+        F.col("bad").isNotNull()
+    )
+    found = bad.groupBy("log").agg(F.count(F.lit(1)).alias("n"), F.min("bad").alias("example")).collect()
+    if found:
+        first = found[0]
+        raise ValueError(f"{first['log']} holds {first['n']} malformed date(s), e.g. {first['example']!r}")
 
 
 def active_events(

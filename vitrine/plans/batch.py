@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.dates import as_date
 from vitrine.operators import counts as C
 from vitrine.operators import rankings as R
-from vitrine.operators.events import EVENT_COLUMNS, active_events, as_event_log, assert_valid_dates
+from vitrine.operators.events import active_events, as_event_log, assert_valid_dates_of
 from vitrine.operators.log_audits import date_problems
 from vitrine.plans.common import REPORT_DATE, SCHEDULE_END, SCHEDULE_START, output_folder, tables, validated_logs
 from vitrine.sources.snapshots import read_snapshot, read_snapshots, write_snapshot, write_snapshots_by_date
@@ -70,13 +70,6 @@ def validate_event_dates(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- one day
 
-def filtered_events(ads: DataFrame, views: DataFrame, advertisers: DataFrame, run_date) -> DataFrame:
-    """Both logs' active events up to the run date, tagged by log."""
-    return as_event_log(active_events(ads, advertisers, run_date), "ads_views").unionByName(
-        as_event_log(active_events(views, advertisers, run_date), "product_views")
-    ).select(*EVENT_COLUMNS)
-
-
 def write_filtered_snapshots(ads, views, advertisers, run_date, out: str) -> DataFrame:
     """Write each filtered log as the run date's snapshot; return both, re-read."""
     spark = ads.sparkSession
@@ -289,8 +282,7 @@ def rankings_as_received(spark: SparkSession, root: str, run_date: str = REPORT_
     cutoff = F.lit(fire_time(run_date)).cast("timestamp")
     ads = t.ads_views.where(F.col("received_at") <= cutoff)
     views = t.product_views.where(F.col("received_at") <= cutoff)
-    assert_valid_dates(ads, "ads_views")
-    assert_valid_dates(views, "product_views")
+    assert_valid_dates_of({"ads_views": ads, "product_views": views})
     return R.daily_rankings_of(ads, views, t.advertiser_ids, run_date)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.operators.events import assert_valid_dates
+from vitrine.operators.events import assert_valid_dates_of
 from vitrine.session import new_run_folder
 from vitrine.sources.tables import Tables
 
@@ -23,10 +23,7 @@ def validated_logs(t: Tables, ads: bool = True, views: bool = True) -> tuple[Dat
     """Load the logs and fail on any malformed date before planning further."""
     a = t.ads_views if ads else None
     v = t.product_views if views else None
-    if a is not None:
-        assert_valid_dates(a, "ads_views")
-    if v is not None:
-        assert_valid_dates(v, "product_views")
+    assert_valid_dates_of({n: df for n, df in (("ads_views", a), ("product_views", v)) if df is not None})
     return a, v
 
 
