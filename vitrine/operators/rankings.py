@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import as_date
-from vitrine.functions.metrics import ctr
 from vitrine.operators.counts import KEYS, click_impression_counts, view_counts, with_ctr
 from vitrine.operators.events import AD_TYPES, CLICK, IMPRESSION, counted_events
 
@@ -133,53 +132,47 @@ def daily_rankings_of(
     return as_rankings(top_products(views, advertisers, run_date, k), top_ctr(ads, advertisers, run_date, k))
 
 
-def cumulative_daily_counts(
-    ads: DataFrame,
-    views: DataFrame,
-    advertisers: DataFrame,
-    start: str | dt.date,
-    end: str | dt.date,
-) -> DataFrame:
-    """Cumulative counts of every pair on every day from ``start`` to ``end``.
+def running_totals(daily: DataFrame, metrics: list[str], end: dt.date) -> DataFrame:
+    """Cumulative ``metrics`` of every pair on every day from its first day to ``end``.
 
-    Events before ``start`` are folded into ``start``. Daily counts get running
-    sums per pair, and each row is repeated until the day before the pair's
-    next change (or ``end``), so a pair keeps its counts on days without
-    events. The log is scanned once and never joined to the calendar.
+    ``daily`` holds one row per (pair, day) with that day's counts. Running
+    sums per pair are repeated until the day before the pair's next change
+    (or ``end``), so a pair keeps its counts on days without events. Rows per
+    pair are bounded by the number of days.
     """
+    pair = Window.partitionBy(*KEYS).orderBy("day")
+    running = pair.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select(
+        *KEYS,
+        "day",
+        *[F.sum(m).over(running).cast("bigint").alias(m) for m in metrics],
+        F.coalesce(F.date_sub(F.lead("day").over(pair), 1), F.lit(end)).alias("until"),
+    ).select(*KEYS, F.explode(F.sequence("day", "until")).alias("date"), *metrics)
+
+
+def cumulative_view_counts(views: DataFrame, advertisers: DataFrame, start, end) -> DataFrame:
+    """Cumulative views per pair and day in ``[start, end]``; earlier events fold into ``start``."""
     start, end = as_date(start), as_date(end)
-    bucket = F.greatest(F.col("event_day"), F.lit(start))
-    viewed = counted_events(views.select(*KEYS, "date"), advertisers, end).select(
-        *KEYS, bucket.alias("day"), F.lit(1).alias("v"), F.lit(0).alias("c"), F.lit(0).alias("i")
-    )
-    shown = (
-        counted_events(ads.select(*KEYS, "type", "date").where(F.col("type").isin(*AD_TYPES)), advertisers, end)
-        .select(
-            *KEYS,
-            bucket.alias("day"),
-            F.lit(0).alias("v"),
-            (F.col("type") == CLICK).cast("int").alias("c"),
-            (F.col("type") == IMPRESSION).cast("int").alias("i"),
-        )
-    )
     daily = (
-        viewed.unionByName(shown)
-        .groupBy(*KEYS, "day")
-        .agg(F.sum("v").alias("v"), F.sum("c").alias("c"), F.sum("i").alias("i"))
+        counted_events(views.select(*KEYS, "date"), advertisers, end)
+        .groupBy(*KEYS, F.greatest(F.col("event_day"), F.lit(start)).alias("day"))
+        .agg(F.count(F.lit(1)).alias("views"))
     )
-    pair = Window.partitionBy(*KEYS).orderBy("day")
-    running = pair.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        daily.select(
-            *KEYS,
-            "day",
-            F.sum("v").over(running).cast("bigint").alias("views"),
-            F.sum("c").over(running).cast("bigint").alias("clicks"),
-            F.sum("i").over(running).cast("bigint").alias("impressions"),
-            F.coalesce(F.date_sub(F.lead("day").over(pair), 1), F.lit(end)).alias("until"),
+    return running_totals(daily, ["views"], end)
+
+
+def cumulative_ad_counts(ads: DataFrame, advertisers: DataFrame, start, end) -> DataFrame:
+    """Cumulative clicks and impressions per pair and day in ``[start, end]``."""
+    start, end = as_date(start), as_date(end)
+    daily = (
+        counted_events(ads.select(*KEYS, "type", "date").where(F.col("type").isin(*AD_TYPES)), advertisers, end)
+        .groupBy(*KEYS, F.greatest(F.col("event_day"), F.lit(start)).alias("day"))
+        .agg(
+            F.count_if(F.col("type") == CLICK).alias("clicks"),
+            F.count_if(F.col("type") == IMPRESSION).alias("impressions"),
         )
-        .select(*KEYS, F.explode(F.sequence("day", "until")).alias("date"), "views", "clicks", "impressions")
     )
+    return running_totals(daily, ["clicks", "impressions"], end)
 
 
 def backfill_rankings(
@@ -192,16 +185,13 @@ def backfill_rankings(
 ) -> DataFrame:
     """Both rankings of every run date from ``start`` to ``end`` in one job.
 
-    Equals the union of :func:`daily_rankings_of` for each date, with one
-    allow-list for all dates.
+    Each log is scanned once and never joined to the calendar; equals the
+    union of :func:`daily_rankings_of` for each date, with one allow-list for
+    all dates.
     """
-    cumulative = cumulative_daily_counts(ads, views, advertisers, start, end)
-    by_views = top_k(cumulative.where(F.col("views") >= 1), "views", k, by=("advertiser_id", "date"))
+    by_views = top_k(cumulative_view_counts(views, advertisers, start, end), "views", k, by=("advertiser_id", "date"))
     by_ctr = top_k(
-        cumulative.where((F.col("clicks") >= 1) & (F.col("impressions") >= 1)).withColumn("ctr", ctr()),
-        "ctr",
-        k,
-        by=("advertiser_id", "date"),
+        with_ctr(cumulative_ad_counts(ads, advertisers, start, end)), "ctr", k, by=("advertiser_id", "date")
     )
     return as_rankings(by_views, by_ctr)
 
