@@ -35,11 +35,6 @@ def keep_listed(events: DataFrame, advertisers: DataFrame) -> DataFrame:
     return events.join(listed_ids(advertisers), "advertiser_id", "left_semi")
 
 
-def malformed_dates(log: DataFrame) -> DataFrame:
-    """Rows whose non-null date is not an ISO day or timestamp."""
-    return log.where(is_malformed_date("date"))
-
-
 def assert_valid_dates(log: DataFrame, name: str = "log") -> None:
     """Fail before anything is written if any non-null date is not ISO.
 

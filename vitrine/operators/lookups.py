@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.dates import format_day
 from vitrine.operators.rankings import MODEL_METRIC, MODELS, TOP_CTR, TOP_PRODUCTS, rank_order
 
 DEFAULT_HISTORY_DAYS = 7
@@ -127,7 +128,7 @@ def history_documents(
             rows,
             ["advertiser_id"],
             [-F.unix_date("date")],
-            [F.col("product_id"), F.col(metric), F.date_format("date", "yyyy-MM-dd").alias("date")],
+            [F.col("product_id"), F.col(metric), format_day("date").alias("date")],
         ).withColumnRenamed("items", name)
 
     views = nested(stored_top_products, TOP_PRODUCTS, "views", "top_products")

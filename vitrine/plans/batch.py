@@ -19,7 +19,7 @@ from vitrine.operators.events import active_events, as_event_log, assert_valid_d
 from vitrine.operators.log_audits import date_problems
 from vitrine.plans.common import REPORT_DATE, SCHEDULE_END, SCHEDULE_START, output_folder, tables, validated_logs
 from vitrine.sources.snapshots import read_snapshot, read_snapshots, write_snapshot, write_snapshots_by_date
-from vitrine.sources.store import RankingStore
+from vitrine.sources.store import RankingTables
 from vitrine.sources.tables import TOP_CTR_SCHEMA, TOP_PRODUCTS_SCHEMA
 
 RANKINGS_SCHEMA = (
@@ -123,7 +123,7 @@ def top_ctr(
 def run_day(
     spark: SparkSession,
     root: str,
-    store: RankingStore,
+    store: RankingTables,
     run_date: str | dt.date,
     k: int = R.DEFAULT_K,
     out: str | None = None,
@@ -176,14 +176,14 @@ def _rank_prefiltered(f_ads, f_views, run_date, folder, k) -> dict:
     }
 
 
-def next_run_date(store: RankingStore) -> dt.date:
+def next_run_date(store: RankingTables) -> dt.date:
     """The first date after the last published run of either table."""
     last = store.read_all().agg(F.max("date")).first()[0]
     return last + dt.timedelta(days=1)
 
 
 def daily_rankings(
-    spark: SparkSession, root: str, store: RankingStore, run_date: str | None = None, out: str | None = None
+    spark: SparkSession, root: str, store: RankingTables, run_date: str | None = None, out: str | None = None
 ) -> DataFrame:
     """Run the next (or the given) day end to end and publish it."""
     day = as_date(run_date) if run_date else next_run_date(store)
@@ -191,7 +191,7 @@ def daily_rankings(
 
 
 def publish_rankings(
-    spark: SparkSession, root: str, store: RankingStore, run_date: str = REPORT_DATE, out: str | None = None
+    spark: SparkSession, root: str, store: RankingTables, run_date: str = REPORT_DATE, out: str | None = None
 ) -> DataFrame:
     """Append one run date's rankings to the store; return the rows appended."""
     t = tables(spark, root)
@@ -202,7 +202,7 @@ def publish_rankings(
 
 
 def rerun_daily_rankings(
-    spark: SparkSession, root: str, store: RankingStore, run_date: str = REPORT_DATE, out: str | None = None
+    spark: SparkSession, root: str, store: RankingTables, run_date: str = REPORT_DATE, out: str | None = None
 ) -> DataFrame:
     """Rerun a published day: replace its snapshots, add only unstored keys.
 
@@ -231,7 +231,7 @@ def backfill_rankings(
     return read_snapshots(spark, folder, "rankings", RANKINGS_SCHEMA).drop("run_date")
 
 
-def missing_run_dates(store: RankingStore, start, end) -> DataFrame:
+def missing_run_dates(store: RankingTables, start, end) -> DataFrame:
     """(model, date) pairs of ``[start, end]`` with no stored row in that model's table."""
     spark = store.spark
     calendar = (
@@ -246,7 +246,7 @@ def missing_run_dates(store: RankingStore, start, end) -> DataFrame:
 def catch_up_missed_runs(
     spark: SparkSession,
     root: str,
-    store: RankingStore,
+    store: RankingTables,
     start: str = SCHEDULE_START,
     end: str = SCHEDULE_END,
     out: str | None = None,

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.dates import as_date, iso_day
+from vitrine.functions.dates import iso_day
 
 
 def snapshot_path(root: str, name: str, run_date: str | dt.date) -> str:
@@ -69,7 +69,3 @@ def read_snapshots(spark: SparkSession, root: str, name: str, schema: str) -> Da
         .option("basePath", f"{root.rstrip('/')}/{name}")
         .parquet(f"{root.rstrip('/')}/{name}")
     )
-
-
-def day_literal(run_date: str | dt.date):
-    return F.lit(as_date(run_date))

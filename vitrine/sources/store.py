@@ -1,4 +1,4 @@
-"""The two append-only ranking tables, kept as Parquet folders by run date.
+"""The two append-only ranking tables: Parquet folders by run date, or JDBC tables.
 
 Publishing is insert-ignore on the key (advertiser_id, product_id, date):
 new rows whose key is already stored are skipped, so the first write wins and
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.dates import as_date
 from vitrine.operators.rankings import TOP_CTR, TOP_PRODUCTS, as_rankings, split_rankings
+from vitrine.sources.jdbc import append_jdbc, read_jdbc
 from vitrine.sources.tables import STORED_TOP_CTR, STORED_TOP_PRODUCTS, TOP_CTR_SCHEMA, TOP_PRODUCTS_SCHEMA
 
 STORE_KEY = ["advertiser_id", "product_id", "date"]
@@ -29,36 +30,30 @@ def insert_ignore(new: DataFrame, stored: DataFrame, key: list[str] = STORE_KEY)
     return new.dropDuplicates(key).join(stored.select(*key), key, "left_anti")
 
 
-class RankingStore:
-    """Ranking tables under ``root``: ``<root>/<table>/date=YYYY-MM-DD/``."""
+def columns_of(model: str) -> list[str]:
+    return [c.split()[0] for c in SCHEMA_OF[model].split(", ")]
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
 
-    def path(self, model: str) -> str:
-        return f"{self.root}/{TABLE_OF[model]}"
+class RankingTables:
+    """The two published ranking tables, wherever they are kept.
+
+    Subclasses say how to read a table and append to it; publishing is the
+    same everywhere.
+    """
+
+    spark: SparkSession
 
     def read(self, model: str) -> DataFrame:
         """The stored rows of one model's table, repeats included."""
-        return self.spark.read.schema(SCHEMA_OF[model]).parquet(self.path(model))
+        raise NotImplementedError
+
+    def append(self, model: str, rows: DataFrame) -> None:
+        raise NotImplementedError
 
     def read_all(self) -> DataFrame:
         """Both tables tagged by model."""
         return as_rankings(self.read(TOP_PRODUCTS), self.read(TOP_CTR))
 
-    def _write(self, model: str, df: DataFrame, mode: str) -> None:
-        cols = [c.split()[0] for c in SCHEMA_OF[model].split(", ")]
-        df.select(*cols).write.mode(mode).partitionBy("date").parquet(self.path(model))
-
-    @classmethod
-    def create(cls, spark: SparkSession, root: str, top_products: DataFrame, top_ctr: DataFrame) -> "RankingStore":
-        """Start a store at ``root`` holding the given rows as stored."""
-        store = cls(spark, root)
-        store._write(TOP_PRODUCTS, top_products, "overwrite")
-        store._write(TOP_CTR, top_ctr, "overwrite")
-        return store
-
     def publish(
         self,
         rankings: DataFrame,
@@ -68,8 +63,9 @@ class RankingStore:
         """Append the unstored rows of model-tagged ``rankings``; return them.
 
         ``dates`` names the run dates the batch holds, so only those stored
-        dates are read for the comparison. ``staging`` receives the batch
-        before it is appended.
+        dates are read for the comparison (partition pruning on Parquet, a
+        pushed-down ``WHERE`` over JDBC). ``staging`` receives the batch
+        before it is appended, so the append never re-reads the table.
         """
         new_views, new_ctr = split_rankings(rankings)
         appended = {}
@@ -80,10 +76,38 @@ class RankingStore:
             batch_path = f"{staging.rstrip('/')}/{TABLE_OF[model]}"
             insert_ignore(new, stored).write.mode("overwrite").parquet(batch_path)
             batch = self.spark.read.schema(SCHEMA_OF[model]).parquet(batch_path)
-            self._write(model, batch, "append")
+            self.append(model, batch)
             appended[model] = batch
         return as_rankings(appended[TOP_PRODUCTS], appended[TOP_CTR])
 
+
+class RankingStore(RankingTables):
+    """Ranking tables as Parquet folders: ``<root>/<table>/date=YYYY-MM-DD/``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def path(self, model: str) -> str:
+        return f"{self.root}/{TABLE_OF[model]}"
+
+    def read(self, model: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMA_OF[model]).parquet(self.path(model))
+
+    def append(self, model: str, rows: DataFrame) -> None:
+        self._write(model, rows, "append")
+
+    def _write(self, model: str, df: DataFrame, mode: str) -> None:
+        df.select(*columns_of(model)).write.mode(mode).partitionBy("date").parquet(self.path(model))
+
+    @classmethod
+    def create(cls, spark: SparkSession, root: str, top_products: DataFrame, top_ctr: DataFrame) -> "RankingStore":
+        """Start a store at ``root`` holding the given rows as stored."""
+        store = cls(spark, root)
+        store._write(TOP_PRODUCTS, top_products, "overwrite")
+        store._write(TOP_CTR, top_ctr, "overwrite")
+        return store
+
     def replace(self, model: str, rows: DataFrame, staging: str) -> DataFrame:
         """Replace one table with ``rows``, staged first so the rewrite never
         reads the folder it overwrites."""
@@ -92,3 +116,35 @@ class RankingStore:
         staged = self.spark.read.schema(SCHEMA_OF[model]).parquet(staged_path)
         self._write(model, staged, "overwrite")
         return self.read(model)
+
+
+class JdbcRankingTables(RankingTables):
+    """Ranking tables in a relational database, read and appended through JDBC.
+
+    Ids are declared as VARCHAR when Spark creates a table, so text ids keep
+    their leading zeros.
+    """
+
+    COLUMN_TYPES = {
+        TOP_PRODUCTS: "advertiser_id VARCHAR(255), product_id VARCHAR(1024)",
+        TOP_CTR: "advertiser_id VARCHAR(255), product_id VARCHAR(1024)",
+    }
+
+    def __init__(self, spark: SparkSession, url: str, properties: dict | None = None, names: dict | None = None):
+        self.spark = spark
+        self.url = url
+        self.properties = properties or {}
+        self.names = names or {TOP_PRODUCTS: "top_products", TOP_CTR: "top_ctr_products"}
+
+    def read(self, model: str) -> DataFrame:
+        df = read_jdbc(self.spark, self.url, self.names[model], self.properties)
+        return df.select(*[F.col(c).cast(t).alias(c) for c, t in (f.split() for f in SCHEMA_OF[model].split(", "))])
+
+    def append(self, model: str, rows: DataFrame) -> None:
+        append_jdbc(
+            rows.select(*columns_of(model)),
+            self.url,
+            self.names[model],
+            self.properties,
+            column_types=self.COLUMN_TYPES[model],
+        )
