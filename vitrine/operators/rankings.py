@@ -52,6 +52,14 @@ def top_k(
     return ranked if position else ranked.drop(name)
 
 
+def sorted_ranking(df: DataFrame, metric: str) -> DataFrame:
+    """A ranking for reading: advertiser ascending, then best first.
+
+    Only for presentation; no operator needs a global order.
+    """
+    return df.orderBy(F.col("advertiser_id").asc(), *rank_order(metric))
+
+
 def top_products(
     views: DataFrame,
     advertisers: DataFrame,
