@@ -15,10 +15,16 @@ from pyspark.sql import functions as F
 from vitrine.functions.dates import as_date
 from vitrine.operators import counts as C
 from vitrine.operators import rankings as R
-from vitrine.operators.events import active_events, as_event_log, assert_valid_dates_of
+from vitrine.operators.events import EVENT_COLUMNS, active_events, as_event_log, assert_valid_dates_of
 from vitrine.operators.log_audits import date_problems
 from vitrine.plans.common import REPORT_DATE, SCHEDULE_END, SCHEDULE_START, output_folder, tables, validated_logs
-from vitrine.sources.snapshots import read_snapshot, read_snapshots, write_snapshot, write_snapshots_by_date
+from vitrine.sources.snapshots import (
+    read_snapshot,
+    read_snapshots,
+    snapshot_path,
+    write_snapshot,
+    write_snapshots_by_date,
+)
 from vitrine.sources.store import RankingTables
 from vitrine.sources.tables import TOP_CTR_SCHEMA, TOP_PRODUCTS_SCHEMA
 
@@ -71,13 +77,18 @@ def validate_event_dates(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- one day
 
 def write_filtered_snapshots(ads, views, advertisers, run_date, out: str) -> DataFrame:
-    """Write each filtered log as the run date's snapshot; return both, re-read."""
+    """Write both filtered logs as the run date's snapshot in one job.
+
+    The snapshot ``filtered_events/run_date=D`` is split by ``log``; it is
+    returned re-read, so later steps start from the written rows.
+    """
     spark = ads.sparkSession
-    for name, log in (("filtered_ads_views", ads), ("filtered_product_views", views)):
-        write_snapshot(as_event_log(active_events(log, advertisers, run_date), name.removeprefix("filtered_")), out, name, run_date)
-    return read_snapshot(spark, out, "filtered_ads_views", run_date, EVENTS_SCHEMA).unionByName(
-        read_snapshot(spark, out, "filtered_product_views", run_date, EVENTS_SCHEMA)
+    both = as_event_log(active_events(ads, advertisers, run_date), "ads_views").unionByName(
+        as_event_log(active_events(views, advertisers, run_date), "product_views")
     )
+    path = snapshot_path(out, "filtered_events", run_date)
+    both.write.mode("overwrite").partitionBy("log").parquet(path)
+    return spark.read.schema(EVENTS_SCHEMA).parquet(path).select(*EVENT_COLUMNS)
 
 
 def filter_active_events(spark: SparkSession, root: str, run_date: str = REPORT_DATE, out: str | None = None) -> DataFrame:
