@@ -190,16 +190,25 @@ def backfill_rankings(
     start: str | dt.date,
     end: str | dt.date,
     k: int = DEFAULT_K,
+    only: dict[str, list] | None = None,
 ) -> DataFrame:
     """Both rankings of every run date from ``start`` to ``end`` in one job.
 
     Each log is scanned once and never joined to the calendar; equals the
     union of :func:`daily_rankings_of` for each date, with one allow-list for
-    all dates.
+    all dates. ``only`` maps a model to the run dates wanted for it, applied
+    before the top-k sort.
     """
-    by_views = top_k(cumulative_view_counts(views, advertisers, start, end), "views", k, by=("advertiser_id", "date"))
+    def keep(df: DataFrame, model: str) -> DataFrame:
+        if only is None:
+            return df
+        return df.where(F.col("date").isin([as_date(d) for d in only.get(model, [])]))
+
+    by_views = top_k(
+        keep(cumulative_view_counts(views, advertisers, start, end), TOP_PRODUCTS), "views", k, by=("advertiser_id", "date")
+    )
     by_ctr = top_k(
-        with_ctr(cumulative_ad_counts(ads, advertisers, start, end)), "ctr", k, by=("advertiser_id", "date")
+        with_ctr(keep(cumulative_ad_counts(ads, advertisers, start, end), TOP_CTR)), "ctr", k, by=("advertiser_id", "date")
     )
     return as_rankings(by_views, by_ctr)
 

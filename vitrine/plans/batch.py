@@ -270,10 +270,11 @@ def catch_up_missed_runs(
     wanted = [(r["model"], r["date"]) for r in missing.collect()]
     if not wanted:
         return store.read_all().where(F.lit(False))
-    missing_df = spark.createDataFrame(wanted, "model STRING, date DATE")
-    rankings = R.backfill_rankings(ads, views, t.advertiser_ids, start, end).join(
-        F.broadcast(missing_df), ["model", "date"], "left_semi"
-    )
+    only: dict[str, list] = {}
+    for model, day in wanted:
+        only.setdefault(model, []).append(day)
+    days = [d for _, d in wanted]
+    rankings = R.backfill_rankings(ads, views, t.advertiser_ids, min(days), max(days), only=only)
     write_snapshots_by_date(rankings, folder, "rankings")
     computed = read_snapshots(spark, folder, "rankings", RANKINGS_SCHEMA).drop("run_date")
     return store.publish(computed, f"{folder}/published", dates=sorted({d for _, d in wanted}))
