@@ -43,29 +43,25 @@ EVENTS_SCHEMA = (
 def product_view_counts(spark: SparkSession, root: str, run_date: str = REPORT_DATE) -> DataFrame:
     """Cumulative views of every active pair up to the run date, before any cut."""
     t = tables(spark, root)
-    _, views = validated_logs(t, ads=False)
-    return C.view_counts(views, t.advertiser_ids, run_date)
+    return C.view_counts(t.product_views, t.advertiser_ids, run_date)
 
 
 def click_impression_counts(spark: SparkSession, root: str, run_date: str = REPORT_DATE) -> DataFrame:
     """Cumulative clicks and impressions per active pair, either side may be 0."""
     t = tables(spark, root)
-    ads, _ = validated_logs(t, views=False)
-    return C.click_impression_counts(ads, t.advertiser_ids, run_date)
+    return C.click_impression_counts(t.ads_views, t.advertiser_ids, run_date)
 
 
 def product_ctr(spark: SparkSession, root: str, run_date: str = REPORT_DATE) -> DataFrame:
     """Cumulative CTR of every active pair with clicks and impressions."""
     t = tables(spark, root)
-    ads, _ = validated_logs(t, views=False)
-    return C.product_ctr(ads, t.advertiser_ids, run_date)
+    return C.product_ctr(t.ads_views, t.advertiser_ids, run_date)
 
 
 def daily_event_counts(spark: SparkSession, root: str) -> DataFrame:
     """Views, clicks and impressions per active pair and event day, all days."""
     t = tables(spark, root)
-    ads, views = validated_logs(t)
-    return C.daily_event_counts(ads, views, t.advertiser_ids)
+    return C.daily_event_counts(t.ads_views, t.product_views, t.advertiser_ids)
 
 
 def validate_event_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -288,12 +284,15 @@ def fire_time(run_date: str | dt.date, hour: int = 23) -> dt.datetime:
     return dt.datetime.combine(day + dt.timedelta(days=1), dt.time(hour))
 
 
+def arrived_by(log: DataFrame, run_date: str | dt.date) -> DataFrame:
+    """Rows that had arrived when the run of ``run_date`` fired."""
+    return log.where(F.col("received_at") <= F.lit(fire_time(run_date)).cast("timestamp"))
+
+
 def rankings_as_received(spark: SparkSession, root: str, run_date: str = REPORT_DATE) -> DataFrame:
     """The day's rankings from only the rows that had arrived when its run fired."""
     t = tables(spark, root)
-    cutoff = F.lit(fire_time(run_date)).cast("timestamp")
-    ads = t.ads_views.where(F.col("received_at") <= cutoff)
-    views = t.product_views.where(F.col("received_at") <= cutoff)
+    ads, views = arrived_by(t.ads_views, run_date), arrived_by(t.product_views, run_date)
     assert_valid_dates_of({"ads_views": ads, "product_views": views})
     return R.daily_rankings_of(ads, views, t.advertiser_ids, run_date)
 
@@ -326,7 +325,7 @@ def restated_rankings(spark: SparkSession, root: str, run_date: str = REPORT_DAT
     t = tables(spark, root)
     ads, views = validated_logs(t)
     now = R.daily_rankings_of(ads, views, t.advertiser_ids, run_date)
-    seen = rankings_as_received(spark, root, run_date)
+    seen = R.daily_rankings_of(arrived_by(ads, run_date), arrived_by(views, run_date), t.advertiser_ids, run_date)
     return compare_rankings(seen, now).select(
         "model", *C.KEYS, "status", F.col("b").alias("seen_metric"), F.col("a").alias("now_metric")
     )
@@ -425,7 +424,7 @@ def upsert_cumulative_counts(
     previous day. The result always equals the cumulative counts up to ``day``.
     """
     t = tables(spark, root)
-    ads, views = validated_logs(t)
+    ads, views = t.ads_views, t.product_views
     folder = output_folder(spark, "cumulative_counts", state)
     d = as_date(day)
     prev = _latest_state_before(spark, folder, d)

@@ -1,11 +1,15 @@
-"""Reports over the raw logs, for the people who run the daily job."""
+"""Reports over the raw logs, for the people who run the daily job.
+
+Reports count only ISO-dated rows and never stop on a malformed date;
+``batch.validate_event_dates`` lists those.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import log_audits as A
-from vitrine.plans.common import REPORT_DATE, tables, validated_logs
+from vitrine.plans.common import REPORT_DATE, tables
 
 
 def dropped_events_report(spark: SparkSession, root: str, run_date: str = REPORT_DATE) -> DataFrame:
@@ -46,8 +50,7 @@ def allow_list_coverage(spark: SparkSession, root: str) -> DataFrame:
 def advertiser_activity_summary(spark: SparkSession, root: str, run_date: str = REPORT_DATE) -> DataFrame:
     """Cumulative activity of every listed advertiser up to the run date."""
     t = tables(spark, root)
-    ads, views = validated_logs(t)
-    return A.advertiser_activity_summary(ads, views, t.advertiser_ids, run_date)
+    return A.advertiser_activity_summary(t.ads_views, t.product_views, t.advertiser_ids, run_date)
 
 
 def first_seen_products(spark: SparkSession, root: str) -> DataFrame:
@@ -65,14 +68,12 @@ def daily_advertiser_ctr(spark: SparkSession, root: str) -> DataFrame:
 def ctr_anomalies(spark: SparkSession, root: str, run_date: str = REPORT_DATE) -> DataFrame:
     """Active pairs whose counts make CTR misleading or undefined."""
     t = tables(spark, root)
-    ads, _ = validated_logs(t, views=False)
-    return A.ctr_anomalies(ads, t.advertiser_ids, run_date)
+    return A.ctr_anomalies(t.ads_views, t.advertiser_ids, run_date)
 
 
 def unranked_active_advertisers(spark: SparkSession, root: str, run_date: str = REPORT_DATE) -> DataFrame:
     """Listed advertisers with counted events but no stored ranking in a table."""
     t = tables(spark, root)
-    ads, views = validated_logs(t)
     return A.unranked_active_advertisers(
-        ads, views, t.advertiser_ids, t.stored_top_products, t.stored_top_ctr, run_date
+        t.ads_views, t.product_views, t.advertiser_ids, t.stored_top_products, t.stored_top_ctr, run_date
     )

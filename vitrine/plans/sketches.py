@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import sketches as K
-from vitrine.plans.common import REPORT_DATE, tables, validated_logs
+from vitrine.plans.common import REPORT_DATE, tables
 
 
 def approx_advertiser_count(spark: SparkSession, root: str) -> DataFrame:
@@ -17,19 +17,16 @@ def approx_advertiser_count(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_products(spark: SparkSession, root: str, run_date: str = REPORT_DATE) -> DataFrame:
     """Estimated distinct viewed products per active advertiser up to the run date."""
     t = tables(spark, root)
-    _, views = validated_logs(t, ads=False)
-    return K.approx_distinct_products(views, t.advertiser_ids, run_date)
+    return K.approx_distinct_products(t.product_views, t.advertiser_ids, run_date)
 
 
 def approx_top_products(spark: SparkSession, root: str, run_date: str = REPORT_DATE) -> DataFrame:
     """Approximate 20 most viewed products per active advertiser."""
     t = tables(spark, root)
-    _, views = validated_logs(t, ads=False)
-    return K.approx_top_products(views, t.advertiser_ids, run_date)
+    return K.approx_top_products(t.product_views, t.advertiser_ids, run_date)
 
 
 def approx_views_quantiles(spark: SparkSession, root: str, run_date: str = REPORT_DATE) -> DataFrame:
     """Approximate p50, p90 and p99 of product views per active advertiser."""
     t = tables(spark, root)
-    _, views = validated_logs(t, ads=False)
-    return K.approx_views_quantiles(views, t.advertiser_ids, run_date)
+    return K.approx_views_quantiles(t.product_views, t.advertiser_ids, run_date)
