@@ -215,11 +215,17 @@ def stream_daily_views_with_lateness(
     from vitrine.streaming.state import finalise_days
 
     deadline = F.date_add(F.col("event_day"), allowance_days).cast("timestamp")
+    listed = advertisers.select("advertiser_id").where(F.col("advertiser_id").isNotNull()).distinct()
+    clocked = views.withWatermark("received_at", "0 seconds").join(
+        listed.withColumn("listed", F.lit(True)), "advertiser_id", "left"
+    )
+    counts = F.coalesce(F.col("listed"), F.lit(False)) & F.col("product_id").isNotNull() & event_day("date").isNotNull()
+    # Every arriving row must move the stream's clock, counted or not. A
+    # condition that reads received_at is kept above the watermark by the
+    # optimizer, so rows are filtered only after the clock has seen them.
     rows = (
-        keep_listed(views.withWatermark("received_at", "0 seconds"), advertisers)
-        .where(F.col("product_id").isNotNull())
+        clocked.where(F.when(F.col("received_at").isNotNull(), counts).otherwise(F.lit(False)))
         .withColumn("event_day", event_day("date"))
-        .where(F.col("event_day").isNotNull())
         .select(
             "advertiser_id",
             "event_day",
