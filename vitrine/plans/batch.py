@@ -95,7 +95,7 @@ def filter_active_events(spark: SparkSession, root: str, run_date: str = REPORT_
     return write_filtered_snapshots(ads, views, t.advertiser_ids, run_date, folder)
 
 
-def _rank_and_snapshot(ads, views, advertisers, run_date, folder, k, which=("views", "ctr")) -> DataFrame:
+def _rank_and_snapshot(ads, views, advertisers, run_date, folder, k, which=("views", "ctr")) -> dict[str, DataFrame]:
     spark = (ads if ads is not None else views).sparkSession
     parts = {}
     if "views" in which:
@@ -143,13 +143,13 @@ def run_day(
     """
     t = tables(spark, root)
     ads, views = validated_logs(t)
-    folder = output_folder(spark, "daily_rankings", out)
+    folder = snapshot_folder(spark, store, "daily_rankings", out)
     filtered = write_filtered_snapshots(ads, views, t.advertiser_ids, run_date, folder)
     f_ads = filtered.where(F.col("log") == "ads_views")
     f_views = filtered.where(F.col("log") == "product_views")
     parts = _rank_prefiltered(f_ads, f_views, run_date, folder, k)
     rankings = R.as_rankings(parts["views"], parts["ctr"])
-    store.publish(rankings, f"{folder}/published", dates=[run_date])
+    store.publish(rankings, staging_folder(spark, folder), dates=[run_date])
     return rankings
 
 
@@ -183,6 +183,23 @@ def _rank_prefiltered(f_ads, f_views, run_date, folder, k) -> dict:
     }
 
 
+def snapshot_folder(spark: SparkSession, store: RankingTables, job: str, out: str | None) -> str:
+    """Where a store's jobs keep dated snapshots: ``out``, else beside a
+    Parquet store (so a rerun replaces the same date), else a fresh folder."""
+    if out:
+        return out.rstrip("/")
+    root = getattr(store, "root", None)
+    return f"{root}/snapshots" if root else output_folder(spark, job, None)
+
+
+def staging_folder(spark: SparkSession, folder: str) -> str:
+    """A new folder for one publish batch, so concurrent or repeated runs never
+    share staged rows."""
+    import uuid
+
+    return f"{folder}/_staging/{uuid.uuid4().hex}"
+
+
 def next_run_date(store: RankingTables) -> dt.date:
     """The first date after the last published run of either table."""
     last = store.read_all().agg(F.max("date")).first()[0]
@@ -203,9 +220,9 @@ def publish_rankings(
     """Append one run date's rankings to the store; return the rows appended."""
     t = tables(spark, root)
     ads, views = validated_logs(t)
-    folder = output_folder(spark, "publish_rankings", out)
+    folder = snapshot_folder(spark, store, "publish_rankings", out)
     rankings = R.daily_rankings_of(ads, views, t.advertiser_ids, run_date)
-    return store.publish(rankings, f"{folder}/published", dates=[run_date])
+    return store.publish(rankings, staging_folder(spark, folder), dates=[run_date])
 
 
 def rerun_daily_rankings(
@@ -261,7 +278,7 @@ def catch_up_missed_runs(
     """Compute and append the rankings of exactly the dates a table is missing."""
     t = tables(spark, root)
     ads, views = validated_logs(t)
-    folder = output_folder(spark, "catch_up_missed_runs", out)
+    folder = snapshot_folder(spark, store, "catch_up_missed_runs", out)
     missing = missing_run_dates(store, start, end)
     wanted = [(r["model"], r["date"]) for r in missing.collect()]
     if not wanted:
@@ -273,7 +290,7 @@ def catch_up_missed_runs(
     rankings = R.backfill_rankings(ads, views, t.advertiser_ids, min(days), max(days), only=only)
     write_snapshots_by_date(rankings, folder, "rankings")
     computed = read_snapshots(spark, folder, "rankings", RANKINGS_SCHEMA).drop("run_date")
-    return store.publish(computed, f"{folder}/published", dates=sorted({d for _, d in wanted}))
+    return store.publish(computed, staging_folder(spark, folder), dates=sorted(set(days)))
 
 
 # ---------------------------------------------------------------- late data
