@@ -64,3 +64,14 @@ def on_or_before(c: str | Column, run_date: str | dt.date) -> Column:
 def format_day(c: str | Column) -> Column:
     """Render a date column as ``YYYY-MM-DD`` text."""
     return F.date_format(_col(c), "yyyy-MM-dd")
+
+
+def utc_instant(day: Column, hours: int = 0) -> Column:
+    """The instant ``day`` 00:00 UTC plus ``hours``, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86400 + hours * 3600)
+
+
+def utc_literal(value: dt.datetime) -> Column:
+    """A naive datetime read as UTC, as an absolute timestamp."""
+    aware = value.replace(tzinfo=dt.timezone.utc) if value.tzinfo is None else value
+    return F.timestamp_micros(F.lit(int(aware.timestamp() * 1_000_000)))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.dates import as_date, event_day, is_malformed_date
+from vitrine.functions.dates import as_date, event_day, is_malformed_date, utc_instant
 from vitrine.functions.ids import normal_form
 from vitrine.functions.metrics import ctr
 from vitrine.operators.counts import KEYS, click_impression_counts, daily_event_counts
@@ -128,7 +128,7 @@ def event_type_values(ads: DataFrame) -> DataFrame:
 
 def late_arrivals(ads: DataFrame, views: DataFrame, fire_hour: int = 23) -> DataFrame:
     """Rows per event day that arrived after that day's run fired (D+1 at 23:00 UTC)."""
-    fired = F.timestamp_add("HOUR", F.lit(24 + fire_hour), F.col("event_day").cast("timestamp"))
+    fired = utc_instant(F.col("event_day"), 24 + fire_hour)
     delay_hours = (F.unix_micros("received_at") - F.unix_micros(fired)).cast("double") / 3.6e9
     late = F.col("received_at") > fired
     return (

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.dates import as_date
+from vitrine.functions.dates import as_date, utc_literal
 from vitrine.operators import counts as C
 from vitrine.operators import rankings as R
 from vitrine.operators.events import EVENT_COLUMNS, active_events, as_event_log, assert_valid_dates_of
@@ -303,7 +303,7 @@ def fire_time(run_date: str | dt.date, hour: int = 23) -> dt.datetime:
 
 def arrived_by(log: DataFrame, run_date: str | dt.date) -> DataFrame:
     """Rows that had arrived when the run of ``run_date`` fired."""
-    return log.where(F.col("received_at") <= F.lit(fire_time(run_date)).cast("timestamp"))
+    return log.where(F.col("received_at") <= utc_literal(fire_time(run_date)))
 
 
 def rankings_as_received(spark: SparkSession, root: str, run_date: str = REPORT_DATE) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vitrine.functions.dates import event_day, is_malformed_date
+from vitrine.functions.dates import event_day, is_malformed_date, utc_instant
 from vitrine.operators.counts import KEYS, with_ctr
 from vitrine.operators.events import AD_TYPES, CLICK, IMPRESSION, keep_listed
 from vitrine.operators.rankings import DEFAULT_K, top_k
@@ -214,7 +214,7 @@ def stream_daily_views_with_lateness(
 
     from vitrine.streaming.state import finalise_days
 
-    deadline = F.date_add(F.col("event_day"), allowance_days).cast("timestamp")
+    deadline = utc_instant(F.col("event_day"), 24 * allowance_days)
     listed = advertisers.select("advertiser_id").where(F.col("advertiser_id").isNotNull()).distinct()
     clocked = views.withWatermark("received_at", "0 seconds").join(
         listed.withColumn("listed", F.lit(True)), "advertiser_id", "left"
