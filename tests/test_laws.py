@@ -140,3 +140,12 @@ def test_backfill_with_history_keeps_each_days_listed_advertisers(spark):
         part = R.daily_rankings_of(ads, views, one, day)
         expected = part if expected is None else expected.unionByName(part)
     assert_same_rows(got, expected.collect())
+
+
+def test_incremental_as_received_continues_a_stored_state(spark, sf001):
+    state = new_run_folder(spark, "test-received")
+    batch.incremental_rankings_as_received(spark, sf001, run_date="2024-12-05", start="2024-12-01", state=state)
+    continued = batch.incremental_rankings_as_received(spark, sf001, run_date="2024-12-08", start="2024-12-01", state=state)
+    assert_same_rows(continued, batch.rankings_as_received(spark, sf001, run_date="2024-12-08").collect())
+    again = batch.incremental_rankings_as_received(spark, sf001, run_date="2024-12-08", state=state)
+    assert_same_rows(again, continued.collect())

@@ -17,6 +17,7 @@ JOBS = {
     "filter_active_events": batch.filter_active_events,
     "backfill_rankings": batch.backfill_rankings,
     "rankings_as_received": batch.rankings_as_received,
+    "incremental_rankings_as_received": batch.incremental_rankings_as_received,
     "restated_rankings": batch.restated_rankings,
     "verify_published_rankings": batch.verify_published_rankings,
     "upsert_cumulative_counts": batch.upsert_cumulative_counts,

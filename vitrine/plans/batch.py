@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.dates import as_date, utc_literal
+from vitrine.functions.dates import as_date, event_day, utc_literal
 from vitrine.operators import counts as C
 from vitrine.operators import rankings as R
 from vitrine.operators.events import EVENT_COLUMNS, active_events, as_event_log, assert_valid_dates_of
@@ -417,15 +417,20 @@ def merge_day(state: DataFrame, day_counts: DataFrame) -> DataFrame:
     )
 
 
-def _state_path(folder: str, as_of: dt.date) -> str:
-    return f"{folder}/cumulative_counts/as_of={as_of.isoformat()}"
+def _state_path(folder: str, as_of: dt.date, table: str = "cumulative_counts") -> str:
+    return f"{folder}/{table}/as_of={as_of.isoformat()}"
 
 
-def _latest_state_before(spark: SparkSession, folder: str, day: dt.date) -> dt.date | None:
+def _latest_state_before(
+    spark: SparkSession, folder: str, day: dt.date, table: str = "cumulative_counts"
+) -> dt.date | None:
+    """Newest stored version before ``day``; None when the table has none yet."""
     try:
-        versions = spark.read.parquet(f"{folder}/cumulative_counts").select("as_of").distinct()
-    except Exception:
-        return None
+        versions = spark.read.parquet(f"{folder}/{table}").select("as_of").distinct()
+    except Exception as missing:
+        if "PATH_NOT_FOUND" in str(missing) or "UNABLE_TO_INFER_SCHEMA" in str(missing):
+            return None
+        raise
     row = versions.where(F.col("as_of") < F.lit(day)).agg(F.max("as_of")).first()
     return row[0] if row else None
 
@@ -505,3 +510,81 @@ def backfill_with_past_allow_lists(
     ads, views = validated_logs(t)
     membership = allow_list_history(t.stored_top_products, t.stored_top_ctr, t.advertiser_ids, start, end)
     return R.backfill_with_allow_list_history(ads, views, membership, start, end, k)
+
+
+# ---------------------------------------------------------------- incremental, as received
+
+def arrived_for(log: DataFrame, day: dt.date, first: bool) -> DataFrame:
+    """Rows that the run of ``day`` sees for the first time.
+
+    The first run of a chain sees every row with event day up to ``day``
+    that arrived before it fired. Each later run adds the rows that arrived
+    since the previous run fired (for earlier days) and the rows of its own
+    day that arrived before it fired. Every row then counts exactly once, in
+    the first run that saw it, so each day reads only about two days of
+    arrivals.
+    """
+    fired, before = utc_literal(fire_time(day)), utc_literal(fire_time(day - dt.timedelta(days=1)))
+    parsed = event_day("date")
+    seen = F.col("received_at") <= fired
+    if first:
+        return log.where(seen & (parsed <= F.lit(day)))
+    late = (parsed <= F.lit(day - dt.timedelta(days=1))) & (F.col("received_at") > before)
+    return log.where(seen & (late | (parsed == F.lit(day))))
+
+
+def arrival_counts(ads: DataFrame, views: DataFrame, advertisers: DataFrame) -> DataFrame:
+    """Views, clicks and impressions per pair of the given log rows."""
+    daily = C.daily_event_counts(ads, views, advertisers)
+    return daily.groupBy(*C.KEYS).agg(*[F.sum(c).cast("bigint").alias(c) for c in ("views", "clicks", "impressions")])
+
+
+def rank_cumulative(state: DataFrame, run_date: str | dt.date, k: int = R.DEFAULT_K) -> DataFrame:
+    """Both rankings of ``run_date`` from cumulative per-pair counts."""
+    day = as_date(run_date)
+    by_views = R.top_k(state.where(F.col("views") >= 1), "views", k).withColumn("date", F.lit(day))
+    by_ctr = R.top_k(C.with_ctr(state), "ctr", k).withColumn("date", F.lit(day))
+    return R.as_rankings(by_views, by_ctr)
+
+
+def incremental_rankings_as_received(
+    spark: SparkSession,
+    root: str,
+    run_date: str = REPORT_DATE,
+    start: str = SCHEDULE_START,
+    state: str | None = None,
+    k: int = R.DEFAULT_K,
+) -> DataFrame:
+    """The scheduled run's rankings of ``run_date`` from a stored cumulative state.
+
+    ``state`` keeps one version of the per-pair counts per run date
+    (``as_of=D``). The job starts from the newest version before
+    ``run_date`` (or from ``start``), adds each following day's newly seen
+    rows, writes each new version and ranks the last. Each run reads about
+    two days of arrivals plus the previous state, instead of all history,
+    and equals :func:`rankings_as_received`.
+    """
+    t = tables(spark, root)
+    ads, views = t.ads_views, t.product_views
+    folder = output_folder(spark, "received_counts", state)
+    end, first_day = as_date(run_date), as_date(start)
+    prev = _latest_state_before(spark, folder, end + dt.timedelta(days=1), "received_counts")
+    if prev is not None and prev >= end:
+        current = spark.read.schema(CUMULATIVE_SCHEMA).parquet(_state_path(folder, end, "received_counts"))
+        return rank_cumulative(current, end, k)
+    if prev is None or prev < first_day:
+        day, current = first_day, None
+    else:
+        day = prev + dt.timedelta(days=1)
+        current = spark.read.schema(CUMULATIVE_SCHEMA).parquet(_state_path(folder, prev, "received_counts"))
+    while day <= end:
+        first = current is None
+        new_ads, new_views = arrived_for(ads, day, first), arrived_for(views, day, first)
+        assert_valid_dates_of({"ads_views": new_ads, "product_views": new_views})
+        delta = arrival_counts(new_ads, new_views, t.advertiser_ids)
+        merged = delta if first else merge_day(current, delta)
+        path = _state_path(folder, day, "received_counts")
+        merged.write.mode("overwrite").parquet(path)
+        current = spark.read.schema(CUMULATIVE_SCHEMA).parquet(path)
+        day += dt.timedelta(days=1)
+    return rank_cumulative(current, end, k)
