@@ -51,13 +51,11 @@ def assert_valid_dates_of(logs: dict[str, DataFrame]) -> None:
     for name, log in logs.items():
         part = log.select(F.lit(name).alias("log"), "date")
         dates = part if dates is None else dates.unionByName(part)
-    bad = dates.select("log", F.when(is_malformed_date("date"), F.col("date")).alias("bad")).where(
-        F.col("bad").isNotNull()
-    )
-    found = bad.groupBy("log").agg(F.count(F.lit(1)).alias("n"), F.min("bad").alias("example")).collect()
-    if found:
-        first = found[0]
-        raise ValueError(f"{first['log']} holds {first['n']} malformed date(s), e.g. {first['example']!r}")
+    bad = F.when(is_malformed_date("date"), F.struct(F.col("date").alias("date"), F.col("log").alias("log")))
+    found = dates.select(bad.alias("bad")).agg(F.count("bad").alias("n"), F.min("bad").alias("first")).first()
+    if found["n"]:
+        first = found["first"]
+        raise ValueError(f"{first['log']} holds malformed dates ({found['n']} rows), e.g. {first['date']!r}")
 
 
 def active_events(
