@@ -149,3 +149,19 @@ def test_incremental_as_received_continues_a_stored_state(spark, sf001):
     assert_same_rows(continued, batch.rankings_as_received(spark, sf001, run_date="2024-12-08").collect())
     again = batch.incremental_rankings_as_received(spark, sf001, run_date="2024-12-08", state=state)
     assert_same_rows(again, continued.collect())
+
+
+def test_large_k_uses_exact_salted_top_k(spark, sf001):
+    from vitrine.operators.counts import view_counts
+
+    t = batch.tables(spark, sf001)
+    counts = view_counts(t.product_views, t.advertiser_ids, "2024-12-15")
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "5")
+    try:
+        salted = R.top_k(counts, "views", 30, position="position")
+        assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
+        salted_rows = salted.collect()
+    finally:
+        spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
+    plain = R.top_k(counts, "views", 30, position="position")
+    assert_same_rows(spark.createDataFrame(salted_rows, plain.schema), plain.collect())

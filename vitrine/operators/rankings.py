@@ -35,6 +35,16 @@ def rank_order(metric: str) -> list[Column]:
     return [F.col(metric).desc(), F.col("product_id").asc()]
 
 
+# Salt buckets of the two-phase top-k used when k is above Spark's own
+# partial-limit threshold.
+TOP_K_SALTS = 64
+
+
+def _partial_limit_threshold(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000")
+    return int(value)
+
+
 def top_k(
     df: DataFrame,
     metric: str,
@@ -44,10 +54,20 @@ def top_k(
 ) -> DataFrame:
     """First ``k`` rows per ``by`` group by ``metric`` desc, then product_id asc.
 
-    With ``position`` set, the 1-based rank is kept under that name.
+    With ``position`` set, the 1-based rank is kept under that name. For
+    ``k`` above Spark's partial-limit threshold the ranking is done in two
+    phases: first within ``TOP_K_SALTS`` buckets of each group (by a hash of
+    product_id), then over those candidates, so no group's whole input
+    reaches one task. The result is exact, since a group's top ``k`` lies in
+    the union of its buckets' top ``k``.
     """
-    w = Window.partitionBy(*by).orderBy(*rank_order(metric))
     name = position or "_position"
+    order = rank_order(metric)
+    if k > _partial_limit_threshold(df):
+        salted = df.withColumn("_salt", F.pmod(F.xxhash64("product_id"), F.lit(TOP_K_SALTS)))
+        first = Window.partitionBy(*by, "_salt").orderBy(*order)
+        df = salted.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k).drop("_salt", "_r")
+    w = Window.partitionBy(*by).orderBy(*order)
     ranked = df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= k)
     return ranked if position else ranked.drop(name)
 
