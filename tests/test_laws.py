@@ -165,3 +165,18 @@ def test_large_k_uses_exact_salted_top_k(spark, sf001):
         spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
     plain = R.top_k(counts, "views", 30, position="position")
     assert_same_rows(spark.createDataFrame(salted_rows, plain.schema), plain.collect())
+
+
+def test_daily_run_without_filtered_snapshot_gives_the_same_rankings(spark, sf001):
+    t = batch.tables(spark, sf001)
+    results = []
+    for flag in (True, False):
+        store = RankingStore.create(spark, new_run_folder(spark, "test-daily"), t.stored_top_products, t.stored_top_ctr)
+        results.append(batch.daily_rankings(spark, sf001, store, "2024-12-21", filtered_snapshot=flag).collect())
+    assert_same_rows(_df(spark, results[1]), results[0])
+
+
+def _df(spark, rows):
+    from vitrine.plans.batch import RANKINGS_SCHEMA
+
+    return spark.createDataFrame(rows, RANKINGS_SCHEMA)

@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--start", default=SCHEDULE_START)
         p.add_argument("--end", default=SCHEDULE_END)
         p.add_argument("--out", help="output folder for snapshots and staged batches")
+        p.add_argument("--no-filtered-snapshot", action="store_true", help="daily: skip writing the filtered logs")
     args = parser.parse_args(argv)
 
     spark = _session()
@@ -47,7 +48,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.command in ("daily", "rerun", "publish", "catch-up", "dedupe") and store is None:
         parser.error(f"{args.command} needs --store")
     if args.command == "daily":
-        result = batch.daily_rankings(spark, args.root, store, args.run_date, out=args.out)
+        result = batch.daily_rankings(
+            spark, args.root, store, args.run_date, out=args.out, filtered_snapshot=not args.no_filtered_snapshot
+        )
     elif args.command == "rerun":
         result = batch.rerun_daily_rankings(spark, args.root, store, args.run_date or REPORT_DATE, out=args.out)
     elif args.command == "publish":

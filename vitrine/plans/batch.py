@@ -134,20 +134,28 @@ def run_day(
     run_date: str | dt.date,
     k: int = R.DEFAULT_K,
     out: str | None = None,
+    filtered_snapshot: bool = True,
 ) -> DataFrame:
     """One day end to end; returns both rankings of the day, tagged by model.
 
-    The rankings are computed from the written filtered snapshot, as the
-    scheduled tasks hand data to each other, so the semi join and date
-    filter run once.
+    With ``filtered_snapshot`` the filtered logs are written as the day's
+    snapshot and the rankings are computed from it, as the scheduled tasks
+    hand data to each other, so the semi join and date filter run once.
+    That snapshot holds every event up to the run date, so on very large
+    logs pass ``filtered_snapshot=False``: the rankings then read the logs
+    directly, with the filters pushed into the scan, and nothing but the
+    rankings is written.
     """
     t = tables(spark, root)
     ads, views = validated_logs(t)
     folder = snapshot_folder(spark, store, "daily_rankings", out)
-    filtered = write_filtered_snapshots(ads, views, t.advertiser_ids, run_date, folder)
-    f_ads = filtered.where(F.col("log") == "ads_views")
-    f_views = filtered.where(F.col("log") == "product_views")
-    parts = _rank_prefiltered(f_ads, f_views, run_date, folder, k)
+    if filtered_snapshot:
+        filtered = write_filtered_snapshots(ads, views, t.advertiser_ids, run_date, folder)
+        f_ads = filtered.where(F.col("log") == "ads_views")
+        f_views = filtered.where(F.col("log") == "product_views")
+        parts = _rank_prefiltered(f_ads, f_views, run_date, folder, k)
+    else:
+        parts = _rank_and_snapshot(ads, views, t.advertiser_ids, run_date, folder, k)
     rankings = R.as_rankings(parts["views"], parts["ctr"])
     store.publish(rankings, staging_folder(spark, folder), dates=[run_date])
     return rankings
@@ -207,11 +215,16 @@ def next_run_date(store: RankingTables) -> dt.date:
 
 
 def daily_rankings(
-    spark: SparkSession, root: str, store: RankingTables, run_date: str | None = None, out: str | None = None
+    spark: SparkSession,
+    root: str,
+    store: RankingTables,
+    run_date: str | None = None,
+    out: str | None = None,
+    filtered_snapshot: bool = True,
 ) -> DataFrame:
     """Run the next (or the given) day end to end and publish it."""
     day = as_date(run_date) if run_date else next_run_date(store)
-    return run_day(spark, root, store, day, out=out)
+    return run_day(spark, root, store, day, out=out, filtered_snapshot=filtered_snapshot)
 
 
 def publish_rankings(
