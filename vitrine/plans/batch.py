@@ -25,13 +25,9 @@ from vitrine.sources.snapshots import (
     write_snapshot,
     write_snapshots_by_date,
 )
-from vitrine.sources.store import RankingTables
+from vitrine.sources.store import RANKINGS_SCHEMA, RankingTables
 from vitrine.sources.tables import TOP_CTR_SCHEMA, TOP_PRODUCTS_SCHEMA
 
-RANKINGS_SCHEMA = (
-    "model STRING, advertiser_id STRING, product_id STRING, views BIGINT, clicks BIGINT, "
-    "impressions BIGINT, ctr DOUBLE, date DATE"
-)
 EVENTS_SCHEMA = (
     "log STRING, advertiser_id STRING, product_id STRING, type STRING, date STRING, "
     "received_at TIMESTAMP, event_day DATE"

@@ -16,13 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import as_date
-from vitrine.operators.rankings import TOP_CTR, TOP_PRODUCTS, as_rankings, split_rankings
+from vitrine.operators.rankings import RANKING_COLUMNS, TOP_CTR, TOP_PRODUCTS, as_rankings, split_rankings
 from vitrine.sources.jdbc import append_jdbc, read_jdbc
 from vitrine.sources.tables import STORED_TOP_CTR, STORED_TOP_PRODUCTS, TOP_CTR_SCHEMA, TOP_PRODUCTS_SCHEMA
 
 STORE_KEY = ["advertiser_id", "product_id", "date"]
 TABLE_OF = {TOP_PRODUCTS: STORED_TOP_PRODUCTS, TOP_CTR: STORED_TOP_CTR}
 SCHEMA_OF = {TOP_PRODUCTS: TOP_PRODUCTS_SCHEMA, TOP_CTR: TOP_CTR_SCHEMA}
+RANKINGS_SCHEMA = (
+    "model STRING, advertiser_id STRING, product_id STRING, views BIGINT, clicks BIGINT, "
+    "impressions BIGINT, ctr DOUBLE, date DATE"
+)
 
 
 def insert_ignore(new: DataFrame, stored: DataFrame, key: list[str] = STORE_KEY) -> DataFrame:
@@ -64,21 +68,24 @@ class RankingTables:
 
         ``dates`` names the run dates the batch holds, so only those stored
         dates are read for the comparison (partition pruning on Parquet, a
-        pushed-down ``WHERE`` over JDBC). ``staging`` receives the batch
-        before it is appended, so the append never re-reads the table.
+        pushed-down ``WHERE`` over JDBC). ``staging`` receives both models'
+        new rows in one job before they are appended, so the append never
+        re-reads the table.
         """
-        new_views, new_ctr = split_rankings(rankings)
-        appended = {}
-        for model, new in ((TOP_PRODUCTS, new_views), (TOP_CTR, new_ctr)):
-            stored = self.read(model)
-            if dates is not None:
-                stored = stored.where(F.col("date").isin([as_date(d) for d in dates]))
-            batch_path = f"{staging.rstrip('/')}/{TABLE_OF[model]}"
-            insert_ignore(new, stored).write.mode("overwrite").parquet(batch_path)
-            batch = self.spark.read.schema(SCHEMA_OF[model]).parquet(batch_path)
-            self.append(model, batch)
-            appended[model] = batch
-        return as_rankings(appended[TOP_PRODUCTS], appended[TOP_CTR])
+        key = ["model", *STORE_KEY]
+        day_filter = None if dates is None else F.col("date").isin([as_date(d) for d in dates])
+        stored = self.read_all().select(*key)
+        if day_filter is not None:
+            stored = stored.where(day_filter)
+        batch_path = staging.rstrip("/")
+        insert_ignore(rankings.select(*RANKING_COLUMNS), stored, key).write.mode("overwrite").partitionBy(
+            "model"
+        ).parquet(batch_path)
+        batch = self.spark.read.schema(RANKINGS_SCHEMA).parquet(batch_path).select(*RANKING_COLUMNS)
+        new_views, new_ctr = split_rankings(batch)
+        self.append(TOP_PRODUCTS, new_views)
+        self.append(TOP_CTR, new_ctr)
+        return batch
 
 
 class RankingStore(RankingTables):
