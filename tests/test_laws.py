@@ -180,3 +180,10 @@ def _df(spark, rows):
     from vitrine.plans.batch import RANKINGS_SCHEMA
 
     return spark.createDataFrame(rows, RANKINGS_SCHEMA)
+
+
+def test_upload_with_short_path_is_rejected_not_an_error(spark):
+    # Made-up upload lines for the test.
+    df = spark.createDataFrame([("loose.csv", 1, "advertiser_id"), ("loose.csv", 2, "a1")], "file_name STRING, line_no BIGINT, line STRING")
+    _, status = classify_files(df)
+    assert [(r.kind, r.status, r.reason) for r in status.collect()] == [(None, "rejected", "missing_column")]

@@ -61,7 +61,8 @@ def history(
     days: int = DEFAULT_HISTORY_DAYS,
 ) -> DataFrame:
     """One winner per stored day in the ``days`` days ending at the advertiser's
-    latest date; days without rows stay missing. Newest date first."""
+    latest date; days without rows stay missing. Unordered; the history jobs
+    sort it newest date first."""
     metric = MODEL_METRIC[check_model(model)]
     latest = F.max("date").over(Window.partitionBy("advertiser_id"))
     recent = (

@@ -45,8 +45,8 @@ def split_fields(text: Column) -> Column:
 
 
 def upload_kind(file_name: Column) -> Column:
-    """Kind of upload: the third-to-last path segment."""
-    return F.element_at(F.split(file_name, "/"), -3)
+    """Kind of upload: the third-to-last path segment (null for shorter paths)."""
+    return F.try_element_at(F.split(file_name, "/"), F.lit(-3))
 
 
 def parsed_lines(upload_lines: DataFrame) -> DataFrame:
