@@ -187,3 +187,12 @@ def test_upload_with_short_path_is_rejected_not_an_error(spark):
     df = spark.createDataFrame([("loose.csv", 1, "advertiser_id"), ("loose.csv", 2, "a1")], "file_name STRING, line_no BIGINT, line STRING")
     _, status = classify_files(df)
     assert [(r.kind, r.status, r.reason) for r in status.collect()] == [(None, "rejected", "missing_column")]
+
+
+def test_allow_list_history_outside_the_published_span(spark, sf001):
+    t = batch.tables(spark, sf001)
+    early = batch.allow_list_history(t.stored_top_products, t.stored_top_ctr, t.advertiser_ids, "2024-11-01", "2024-11-10")
+    assert early.count() == 0
+    late = batch.allow_list_history(t.stored_top_products, t.stored_top_ctr, t.advertiser_ids, "2024-12-25", "2024-12-26")
+    listed = t.advertiser_ids.where("advertiser_id IS NOT NULL").select("advertiser_id").distinct().count()
+    assert late.count() == 2 * listed

@@ -493,19 +493,20 @@ def allow_list_history(
     start, end = as_date(start), as_date(end)
     published = R.as_rankings(stored_top_products, stored_top_ctr).select("advertiser_id", "date")
     last_run = published.select(F.max("date")).scalar()
-    spans = published.groupBy("advertiser_id").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    past = spans.select(
-        "advertiser_id",
-        F.explode(F.sequence(F.greatest("lo", F.lit(start)), F.least("hi", F.lit(end)))).alias("date"),
+    spans = (
+        published.groupBy("advertiser_id")
+        .agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+        .select("advertiser_id", F.greatest("lo", F.lit(start)).alias("lo"), F.least("hi", F.lit(end)).alias("hi"))
+        .where(F.col("lo") <= F.col("hi"))
     )
+    past = spans.select("advertiser_id", F.explode(F.sequence("lo", "hi")).alias("date"))
+    first_after = F.greatest(F.date_add(last_run, 1), F.lit(start))
     after = (
         current.where(F.col("advertiser_id").isNotNull())
         .select("advertiser_id")
         .distinct()
-        .select(
-            "advertiser_id",
-            F.explode(F.sequence(F.greatest(F.date_add(last_run, 1), F.lit(start)), F.lit(end))).alias("date"),
-        )
+        .where(first_after <= F.lit(end))
+        .select("advertiser_id", F.explode(F.sequence(first_after, F.lit(end))).alias("date"))
     )
     return past.unionByName(after).distinct()
 
