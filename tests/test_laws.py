@@ -196,3 +196,10 @@ def test_allow_list_history_outside_the_published_span(spark, sf001):
     late = batch.allow_list_history(t.stored_top_products, t.stored_top_ctr, t.advertiser_ids, "2024-12-25", "2024-12-26")
     listed = t.advertiser_ids.where("advertiser_id IS NOT NULL").select("advertiser_id").distinct().count()
     assert late.count() == 2 * listed
+
+
+def test_empty_backfill_range_is_an_error(spark):
+    import pytest
+
+    with pytest.raises(ValueError):
+        R.backfill_rankings(ads_df(spark), views_df(spark), allow_df(spark), "2024-12-05", "2024-12-01")

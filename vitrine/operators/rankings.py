@@ -219,6 +219,9 @@ def backfill_rankings(
     all dates. ``only`` maps a model to the run dates wanted for it, applied
     before the top-k sort.
     """
+    if as_date(start) > as_date(end):
+        raise ValueError(f"backfill range is empty: {start} is after {end}")
+
     def keep(df: DataFrame, model: str) -> DataFrame:
         if only is None:
             return df

@@ -266,6 +266,8 @@ def backfill_rankings(
 
 def missing_run_dates(store: RankingTables, start, end) -> DataFrame:
     """(model, date) pairs of ``[start, end]`` with no stored row in that model's table."""
+    if as_date(start) > as_date(end):
+        raise ValueError(f"date range is empty: {start} is after {end}")
     spark = store.spark
     calendar = (
         spark.range(1)
