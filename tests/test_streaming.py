@@ -139,9 +139,17 @@ def test_uploads_offered_twice_load_once(spark):
     q().awaitTermination()
     land(spark, f"{folder}/in", first[:2], schema)
     q().awaitTermination()
+    second = [(f.replace("-x", "-z"), n, line) for f, n, line in first[:2]]
+    land(spark, f"{folder}/in", second, schema)
+    land(spark, f"{folder}/in", second, schema)
+    jobs.stream_ingest_uploads(
+        jobs.read_upload_stream(spark, f"{folder}/in", files_per_trigger=2), f"{folder}/out", f"{folder}/ckpt"
+    ).awaitTermination()
+    first = first + second
     got = jobs.read_ingested(spark, f"{folder}/out")
     data, status = classify_files(spark.createDataFrame(first, schema))
     assert_same_rows(got, accepted_rows(data, status).collect())
     rejected = spark.read.parquet(f"{folder}/out/quarantine").select("file_name", "reason").collect()
     assert [(r.file_name.split("/")[-1], r.reason) for r in rejected] == [("product_views-y.csv", "missing_column")]
-    assert got.where(F.col("product_id") == "007").count() == 1
+    assert got.where(F.col("product_id") == "007").groupBy("file_name").count().where("count > 1").count() == 0
+    assert got.where(F.col("product_id") == "007").count() == 2

@@ -161,6 +161,8 @@ def stream_ingest_uploads(lines: DataFrame, out: str, checkpoint: str, once: boo
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # A file offered twice within one micro-batch counts once.
+        batch = batch.dropDuplicates(["file_name", "line_no"])
         try:
             handled = (
                 spark.read.schema("file_name STRING, batch_id INT")
