@@ -1,6 +1,6 @@
 """Command line for the scheduled jobs, for use with ``spark-submit``.
 
-    spark-submit --py-files vitrine.zip -m vitrine daily --root s3a://logs --store s3a://rankings
+    spark-submit --py-files vitrine.zip vitrine/__main__.py daily --root s3a://logs --store s3a://rankings
     python -m vitrine backfill --root /data/ads --start 2024-11-29 --end 2024-12-31 --out /data/backfill
 
 Each command runs one job of :mod:`vitrine.plans` on the session that
