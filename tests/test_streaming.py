@@ -46,6 +46,7 @@ def test_view_counts_and_top_products_survive_a_restart(spark):
     for b in batches[:2]:
         land(spark, landing, b, VIEWS)
     jobs.stream_view_counts(jobs.read_log_stream(spark, landing, "product_views"), allow(spark), out, ckpt).awaitTermination()
+    assert jobs.compact_counts(spark, out, ("views",)) == 1
     land(spark, landing, batches[2], VIEWS)
     jobs.stream_view_counts(jobs.read_log_stream(spark, landing, "product_views"), allow(spark), out, ckpt).awaitTermination()
     everything = spark.createDataFrame([r for b in batches for r in b], VIEWS)

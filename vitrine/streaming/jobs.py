@@ -110,14 +110,56 @@ def stream_click_impression_counts(
     return _running(agg, out, checkpoint, once)
 
 
-def current_counts(spark: SparkSession, out: str, metrics: tuple[str, ...]) -> DataFrame:
-    """The counts table now: each key's row from the latest batch that changed it."""
-    schema = ", ".join([f"{k} STRING" for k in KEYS] + [f"{m} BIGINT" for m in metrics] + ["batch_id INT"])
-    changes = spark.read.schema(schema).parquet(f"{out}/changes")
+def _counts_schema(metrics: tuple[str, ...]) -> str:
+    return ", ".join([f"{k} STRING" for k in KEYS] + [f"{m} BIGINT" for m in metrics])
+
+
+def _latest_base(spark: SparkSession, out: str) -> int | None:
+    try:
+        bases = spark.read.parquet(f"{out}/base").select("upto").distinct()
+    except Exception as missing:
+        if "PATH_NOT_FOUND" in str(missing) or "UNABLE_TO_INFER_SCHEMA" in str(missing):
+            return None
+        raise
+    return bases.agg(F.max("upto")).first()[0]
+
+
+def current_counts(
+    spark: SparkSession, out: str, metrics: tuple[str, ...], through_batch: int | None = None
+) -> DataFrame:
+    """The counts table now: each key's row from the latest batch that changed it.
+
+    Reads the newest compacted base (if any) and only the batches after it;
+    older batch folders are pruned by their ``batch_id``. ``through_batch``
+    stops at that batch.
+    """
+    schema = _counts_schema(metrics)
+    changes = spark.read.schema(f"{schema}, batch_id INT").parquet(f"{out}/changes")
+    if through_batch is not None:
+        changes = changes.where(F.col("batch_id") <= through_batch)
+    upto = _latest_base(spark, out)
+    if upto is not None:
+        base = spark.read.schema(schema).parquet(f"{out}/base/upto={upto}").withColumn("batch_id", F.lit(upto))
+        changes = changes.where(F.col("batch_id") > upto).unionByName(base)
     latest = F.max_by(F.struct(*metrics), "batch_id")
     return changes.groupBy(*KEYS).agg(latest.alias("m")).select(*KEYS, *[F.col(f"m.{m}").alias(m) for m in metrics])
 
 
+def compact_counts(spark: SparkSession, out: str, metrics: tuple[str, ...]) -> int | None:
+    """Fold every batch written so far into a new base ``<out>/base/upto=N``.
+
+    Safe to run while the stream runs: batches after ``N`` stay in the
+    changelog and are read on top of the base. Returns ``N``.
+    """
+    ids = spark.read.schema(f"{_counts_schema(metrics)}, batch_id INT").parquet(f"{out}/changes")
+    last = ids.agg(F.max("batch_id")).first()[0]
+    upto = _latest_base(spark, out)
+    if last is None or (upto is not None and upto >= last):
+        return upto
+    current_counts(spark, out, metrics, through_batch=last).write.mode("overwrite").parquet(f"{out}/base/upto={last}")
+    return last
+
+
 def current_view_counts(spark: SparkSession, out: str) -> DataFrame:
     return current_counts(spark, out, ("views",))
 
