@@ -203,3 +203,36 @@ def test_empty_backfill_range_is_an_error(spark):
 
     with pytest.raises(ValueError):
         R.backfill_rankings(ads_df(spark), views_df(spark), allow_df(spark), "2024-12-05", "2024-12-01")
+
+
+def test_publish_works_on_any_ranking_tables(spark):
+    from vitrine.sources.store import RankingTables
+
+    class MemoryTables(RankingTables):
+        """Ranking tables kept as in-session DataFrames, standing in for a database."""
+
+        def __init__(self, views, ctrs):
+            self.spark = spark
+            self.tables = {"TopProducts": views, "TopCTR": ctrs}
+
+        def read(self, model):
+            return self.tables[model]
+
+        def append(self, model, rows):
+            self.tables[model] = self.tables[model].unionByName(spark.createDataFrame(rows.collect(), rows.schema))
+
+    v, c = stored(spark)
+    tables = MemoryTables(v, c)
+    new = R.as_rankings(
+        spark.createDataFrame([("a1", "p1", 99, dt.date(2024, 12, 10)), ("a1", "p7", 1, dt.date(2024, 12, 10))], TOP_PRODUCTS_SCHEMA),
+        spark.createDataFrame(
+            [("a1", "p2", 1, 2, 0.5, dt.date(2024, 12, 8)), ("a3", "p1", 2, 4, 0.5, dt.date(2024, 12, 8))],
+            "advertiser_id STRING, product_id STRING, clicks BIGINT, impressions BIGINT, ctr DOUBLE, date DATE",
+        ),
+    )
+    appended = tables.publish(new, new_run_folder(spark, "test-memory-publish"))
+    assert sorted((r.model, r.advertiser_id, r.product_id) for r in appended.collect()) == [
+        ("TopCTR", "a3", "p1"),
+        ("TopProducts", "a1", "p7"),
+    ]
+    assert tables.publish(new, new_run_folder(spark, "test-memory-publish")).count() == 0
