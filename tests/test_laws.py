@@ -236,3 +236,18 @@ def test_publish_works_on_any_ranking_tables(spark):
         ("TopProducts", "a1", "p7"),
     ]
     assert tables.publish(new, new_run_folder(spark, "test-memory-publish")).count() == 0
+
+
+def test_backfill_rerun_replaces_dates_that_became_empty(spark):
+    from vitrine.sources.snapshots import write_snapshots_by_date
+
+    root = new_run_folder(spark, "test-by-date")
+    v, _ = stored(spark)
+    write_snapshots_by_date(v, root, "rankings", dates=[dt.date(2024, 12, 4), dt.date(2024, 12, 10)])
+    write_snapshots_by_date(
+        v.where(F.col("date") == dt.date(2024, 12, 10)), root, "rankings",
+        dates=[dt.date(2024, 12, 4), dt.date(2024, 12, 10)],
+    )
+    back = read_snapshot(spark, root, "rankings", "2024-12-04", TOP_PRODUCTS_SCHEMA)
+    assert back.count() == 0
+    assert read_snapshot(spark, root, "rankings", "2024-12-10", TOP_PRODUCTS_SCHEMA).count() == 2

@@ -260,7 +260,9 @@ def backfill_rankings(
     ads, views = validated_logs(t)
     folder = output_folder(spark, "backfill_rankings", out)
     rankings = R.backfill_rankings(ads, views, t.advertiser_ids, start, end, k)
-    write_snapshots_by_date(rankings, folder, "rankings")
+    first, last = as_date(start), as_date(end)
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    write_snapshots_by_date(rankings, folder, "rankings", dates=days)
     return read_snapshots(spark, folder, "rankings", RANKINGS_SCHEMA).drop("run_date")
 
 
@@ -299,7 +301,7 @@ def catch_up_missed_runs(
         only.setdefault(model, []).append(day)
     days = [d for _, d in wanted]
     rankings = R.backfill_rankings(ads, views, t.advertiser_ids, min(days), max(days), only=only)
-    write_snapshots_by_date(rankings, folder, "rankings")
+    write_snapshots_by_date(rankings, folder, "rankings", dates=sorted(set(days)))
     computed = read_snapshots(spark, folder, "rankings", RANKINGS_SCHEMA).drop("run_date")
     return store.publish(computed, staging_folder(spark, folder), dates=sorted(set(days)))
 

@@ -35,12 +35,21 @@ def write_snapshot(df: DataFrame, root: str, name: str, run_date: str | dt.date,
     return path
 
 
-def write_snapshots_by_date(df: DataFrame, root: str, name: str, date_col: str = "date") -> str:
+def write_snapshots_by_date(
+    df: DataFrame, root: str, name: str, date_col: str = "date", dates: list | None = None
+) -> str:
     """Write one snapshot folder per distinct ``date_col`` value in one job.
 
-    Dates present in ``df`` replace their folders; other dates stay.
+    Dates present in ``df`` replace their folders; other dates stay. When
+    ``dates`` lists every run date the job covers, dates without rows get an
+    empty snapshot, so an earlier snapshot of such a date is replaced too.
+    ``df`` is then persisted while its dates are listed and written, so it is
+    computed once; use this for results of bounded size such as rankings.
     """
     path = f"{root.rstrip('/')}/{name}"
+    if dates:
+        df = df.persist()
+        present = {r[0] for r in df.select(F.date_format(date_col, "yyyy-MM-dd")).distinct().collect()}
     (
         df.withColumn("run_date", F.date_format(date_col, "yyyy-MM-dd"))
         .write.mode("overwrite")
@@ -48,6 +57,10 @@ def write_snapshots_by_date(df: DataFrame, root: str, name: str, date_col: str =
         .partitionBy("run_date")
         .parquet(path)
     )
+    if dates:
+        for day in sorted({iso_day(d) for d in dates} - present):
+            write_snapshot(df.where(F.lit(False)), root, name, day)
+        df.unpersist()
     return path
 
 
