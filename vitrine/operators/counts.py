@@ -57,16 +57,16 @@ def product_ctr(ads: DataFrame, advertisers: DataFrame, run_date: str | dt.date
     return with_ctr(click_impression_counts(ads, advertisers, run_date))
 
 
-def daily_event_counts(
+def counted_rows(
     ads: DataFrame,
     views: DataFrame,
     advertisers: DataFrame,
     run_date: str | dt.date | None = None,
 ) -> DataFrame:
-    """Views, clicks and impressions per (advertiser, product, event_day).
+    """Counted rows of both logs on one narrow schema, before any aggregate.
 
-    Both logs are unioned onto one narrow schema and counted in one
-    aggregate, so the two logs share a single shuffle.
+    Each row is (advertiser_id, product_id, event_day) with 0/1 columns
+    ``v``, ``c`` and ``i`` for a view, a click and an impression.
     """
     viewed = counted_events(views.select("advertiser_id", "product_id", "date"), advertisers, run_date).select(
         *KEYS, "event_day", F.lit(1).alias("v"), F.lit(0).alias("c"), F.lit(0).alias("i")
@@ -78,12 +78,27 @@ def daily_event_counts(
         (F.col("type") == CLICK).cast("int").alias("c"),
         (F.col("type") == IMPRESSION).cast("int").alias("i"),
     )
-    return (
-        viewed.unionByName(shown)
-        .groupBy(*KEYS, "event_day")
-        .agg(
-            F.sum("v").cast("bigint").alias("views"),
-            F.sum("c").cast("bigint").alias("clicks"),
-            F.sum("i").cast("bigint").alias("impressions"),
-        )
+    return viewed.unionByName(shown)
+
+
+def summed(rows: DataFrame, *keys: str) -> DataFrame:
+    """Views, clicks and impressions of :func:`counted_rows` summed per ``keys``."""
+    return rows.groupBy(*keys).agg(
+        F.sum("v").cast("bigint").alias("views"),
+        F.sum("c").cast("bigint").alias("clicks"),
+        F.sum("i").cast("bigint").alias("impressions"),
     )
+
+
+def daily_event_counts(
+    ads: DataFrame,
+    views: DataFrame,
+    advertisers: DataFrame,
+    run_date: str | dt.date | None = None,
+) -> DataFrame:
+    """Views, clicks and impressions per (advertiser, product, event_day).
+
+    Both logs are unioned onto one narrow schema and counted in one
+    aggregate, so the two logs share a single shuffle.
+    """
+    return summed(counted_rows(ads, views, advertisers, run_date), *KEYS, "event_day")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.dates import as_date, event_day, is_malformed_date, utc_instant
 from vitrine.functions.ids import normal_form
 from vitrine.functions.metrics import ctr
-from vitrine.operators.counts import KEYS, click_impression_counts, daily_event_counts
+from vitrine.operators.counts import KEYS, click_impression_counts, counted_rows
 from vitrine.operators.events import AD_TYPES, CLICK, IMPRESSION, as_event_log, counted_events, listed_ids
 
 ADS_LOG = "ads_views"
@@ -173,14 +173,14 @@ def advertiser_activity_summary(
 ) -> DataFrame:
     """Cumulative activity of every listed advertiser up to ``run_date``.
 
-    Per-pair totals are formed first, so the per-advertiser aggregate sees
-    one row per product, and listed advertisers without activity get zeros.
+    Per-pair totals are formed first (one shuffle), so the per-advertiser
+    aggregate sees one row per product, and listed advertisers without
+    activity get zeros.
     """
-    daily = daily_event_counts(ads, views, advertisers, run_date)
-    per_pair = daily.groupBy(*KEYS).agg(
-        F.sum("views").alias("views"),
-        F.sum("clicks").alias("clicks"),
-        F.sum("impressions").alias("impressions"),
+    per_pair = counted_rows(ads, views, advertisers, run_date).groupBy(*KEYS).agg(
+        F.sum("v").alias("views"),
+        F.sum("c").alias("clicks"),
+        F.sum("i").alias("impressions"),
         F.min("event_day").alias("first_day"),
         F.max("event_day").alias("last_day"),
     )

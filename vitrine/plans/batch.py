@@ -414,20 +414,17 @@ def verify_published_rankings(spark: SparkSession, root: str, run_date: str = RE
 CUMULATIVE_SCHEMA = "advertiser_id STRING, product_id STRING, views BIGINT, clicks BIGINT, impressions BIGINT"
 
 
-def merge_day(state: DataFrame, day_counts: DataFrame) -> DataFrame:
-    """Add one day's per-pair counts into a cumulative state.
+def merge_day(state: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add new counted rows (see ``counts.counted_rows``) into a cumulative state.
 
-    A union followed by one aggregate: existing pairs add the day's counts,
-    new pairs are inserted, untouched pairs stay, and map-side partial
-    aggregation keeps hot pairs cheap.
+    The state is unioned with the raw rows and summed once: existing pairs
+    add the new counts, new pairs are inserted, untouched pairs stay, and
+    map-side partial aggregation keeps hot pairs cheap.
     """
-    cols = ["views", "clicks", "impressions"]
-    return (
-        state.select(*C.KEYS, *cols)
-        .unionByName(day_counts.select(*C.KEYS, *cols))
-        .groupBy(*C.KEYS)
-        .agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
+    as_rows = state.select(
+        *C.KEYS, F.col("views").alias("v"), F.col("clicks").alias("c"), F.col("impressions").alias("i")
     )
+    return C.summed(as_rows.unionByName(rows.select(*C.KEYS, "v", "c", "i")), *C.KEYS)
 
 
 def _state_path(folder: str, as_of: dt.date, table: str = "cumulative_counts") -> str:
@@ -463,16 +460,15 @@ def upsert_cumulative_counts(
     folder = output_folder(spark, "cumulative_counts", state)
     d = as_date(day)
     prev = _latest_state_before(spark, folder, d)
-    daily = C.daily_event_counts(ads, views, t.advertiser_ids)
+    rows = C.counted_rows(ads, views, t.advertiser_ids)
     if prev is None:
         prev = d - dt.timedelta(days=1)
-        start = merge_day(
-            spark.createDataFrame([], CUMULATIVE_SCHEMA), daily.where(F.col("event_day") <= F.lit(prev))
+        C.summed(rows.where(F.col("event_day") <= F.lit(prev)), *C.KEYS).write.mode("overwrite").parquet(
+            _state_path(folder, prev)
         )
-        start.write.mode("overwrite").parquet(_state_path(folder, prev))
     current = spark.read.schema(CUMULATIVE_SCHEMA).parquet(_state_path(folder, prev))
-    new_days = daily.where((F.col("event_day") > F.lit(prev)) & (F.col("event_day") <= F.lit(d)))
-    merge_day(current, new_days).write.mode("overwrite").parquet(_state_path(folder, d))
+    new_rows = rows.where((F.col("event_day") > F.lit(prev)) & (F.col("event_day") <= F.lit(d)))
+    merge_day(current, new_rows).write.mode("overwrite").parquet(_state_path(folder, d))
     return (
         spark.read.schema(CUMULATIVE_SCHEMA)
         .parquet(_state_path(folder, d))
@@ -547,12 +543,6 @@ def arrived_for(log: DataFrame, day: dt.date, first: bool) -> DataFrame:
     return log.where(seen & (late | (parsed == F.lit(day))))
 
 
-def arrival_counts(ads: DataFrame, views: DataFrame, advertisers: DataFrame) -> DataFrame:
-    """Views, clicks and impressions per pair of the given log rows."""
-    daily = C.daily_event_counts(ads, views, advertisers)
-    return daily.groupBy(*C.KEYS).agg(*[F.sum(c).cast("bigint").alias(c) for c in ("views", "clicks", "impressions")])
-
-
 def rank_cumulative(state: DataFrame, run_date: str | dt.date, k: int = R.DEFAULT_K) -> DataFrame:
     """Both rankings of ``run_date`` from cumulative per-pair counts."""
     day = as_date(run_date)
@@ -595,8 +585,8 @@ def incremental_rankings_as_received(
         first = current is None
         new_ads, new_views = arrived_for(ads, day, first), arrived_for(views, day, first)
         assert_valid_dates_of({"ads_views": new_ads, "product_views": new_views})
-        delta = arrival_counts(new_ads, new_views, t.advertiser_ids)
-        merged = delta if first else merge_day(current, delta)
+        rows = C.counted_rows(new_ads, new_views, t.advertiser_ids)
+        merged = C.summed(rows, *C.KEYS) if first else merge_day(current, rows)
         path = _state_path(folder, day, "received_counts")
         merged.write.mode("overwrite").parquet(path)
         current = spark.read.schema(CUMULATIVE_SCHEMA).parquet(path)
