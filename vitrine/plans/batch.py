@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.dates import as_date, event_day, utc_literal
 from vitrine.operators import counts as C
 from vitrine.operators import rankings as R
-from vitrine.operators.events import EVENT_COLUMNS, active_events, as_event_log, assert_valid_dates_of
+from vitrine.operators.events import EVENT_COLUMNS, active_events, as_event_log, assert_valid_dates_of, counted_events
 from vitrine.operators.log_audits import date_problems
 from vitrine.plans.common import REPORT_DATE, SCHEDULE_END, SCHEDULE_START, output_folder, tables, validated_logs
 from vitrine.sources.snapshots import (
@@ -327,37 +327,72 @@ def rankings_as_received(spark: SparkSession, root: str, run_date: str = REPORT_
     return R.daily_rankings_of(ads, views, t.advertiser_ids, run_date)
 
 
-def compare_rankings(before: DataFrame, after: DataFrame, names=("entered", "left", "changed")) -> DataFrame:
-    """Rows of two model-tagged rankings that differ, matched by model and pair.
+def restated_rankings(spark: SparkSession, root: str, run_date: str = REPORT_DATE) -> DataFrame:
+    """How late events changed a day's rankings: as received vs. on all data now.
 
-    The compared metric is views for TopProducts and ctr for TopCTR.
+    One plan per log: each pair's counts are taken with and without the
+    arrival cutoff in a single aggregate, exploded into a 'seen' and a 'now'
+    row, ranked per (variant, advertiser), and compared per pair with a
+    group-by rather than a self-join, so each log is scanned once.
     """
-    def metric(df):
-        return df.select(
-            "model",
-            *C.KEYS,
-            F.when(F.col("model") == R.TOP_PRODUCTS, F.col("views").cast("double")).otherwise(F.col("ctr")).alias("m"),
+    t = tables(spark, root)
+    ads, views = validated_logs(t)
+    day = as_date(run_date)
+    seen = F.col("received_at") <= utc_literal(fire_time(day))
+
+    def variants(*pairs: tuple[str, F.Column, F.Column | None]) -> F.Column:
+        return F.explode(
+            F.array(*[F.struct(F.lit(name).alias("variant"), a.alias("x"), b.alias("y")) for name, a, b in pairs])
         )
 
-    b = metric(before).withColumnRenamed("m", "b")
-    a = metric(after).withColumnRenamed("m", "a")
-    joined = b.join(a, ["model", *C.KEYS], "full_outer")
+    view_counts = counted_events(views.select(*C.KEYS, "date", "received_at"), t.advertiser_ids, day).groupBy(*C.KEYS).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(seen).alias("n_seen")
+    )
+    by_views = (
+        view_counts.select(*C.KEYS, variants(("now", F.col("n"), F.lit(0)), ("seen", F.col("n_seen"), F.lit(0))).alias("v"))
+        .select(*C.KEYS, "v.variant", F.col("v.x").alias("views"))
+        .where(F.col("views") >= 1)
+    )
+    top_views = R.top_k(by_views, "views", by=("variant", "advertiser_id")).select(
+        F.lit(R.TOP_PRODUCTS).alias("model"), "variant", *C.KEYS, F.col("views").cast("double").alias("m")
+    )
+    clicks, shows = F.col("type") == "click", F.col("type") == "impression"
+    ad_counts = (
+        counted_events(
+            ads.select(*C.KEYS, "type", "date", "received_at").where(F.col("type").isin("click", "impression")),
+            t.advertiser_ids,
+            day,
+        )
+        .groupBy(*C.KEYS)
+        .agg(
+            F.count_if(clicks).alias("c"),
+            F.count_if(shows).alias("i"),
+            F.count_if(seen & clicks).alias("c_seen"),
+            F.count_if(seen & shows).alias("i_seen"),
+        )
+    )
+    by_ctr = C.with_ctr(
+        ad_counts.select(*C.KEYS, variants(("now", F.col("c"), F.col("i")), ("seen", F.col("c_seen"), F.col("i_seen"))).alias("v"))
+        .select(*C.KEYS, "v.variant", F.col("v.x").alias("clicks"), F.col("v.y").alias("impressions"))
+    )
+    top_ctr = R.top_k(by_ctr, "ctr", by=("variant", "advertiser_id")).select(
+        F.lit(R.TOP_CTR).alias("model"), "variant", *C.KEYS, F.col("ctr").alias("m")
+    )
+    compared = (
+        top_views.unionByName(top_ctr)
+        .groupBy("model", *C.KEYS)
+        .agg(
+            F.max(F.when(F.col("variant") == "seen", F.col("m"))).alias("seen_metric"),
+            F.max(F.when(F.col("variant") == "now", F.col("m"))).alias("now_metric"),
+        )
+    )
     status = (
-        F.when(F.col("b").isNull(), names[0])
-        .when(F.col("a").isNull(), names[1])
-        .when(F.col("a") != F.col("b"), names[2])
+        F.when(F.col("seen_metric").isNull(), "entered")
+        .when(F.col("now_metric").isNull(), "left")
+        .when(F.col("seen_metric") != F.col("now_metric"), "changed")
     )
-    return joined.withColumn("status", status).where(F.col("status").isNotNull())
-
-
-def restated_rankings(spark: SparkSession, root: str, run_date: str = REPORT_DATE) -> DataFrame:
-    """How late events changed a day's rankings: as received vs. on all data now."""
-    t = tables(spark, root)
-    ads, views = validated_logs(t)
-    now = R.daily_rankings_of(ads, views, t.advertiser_ids, run_date)
-    seen = R.daily_rankings_of(arrived_by(ads, run_date), arrived_by(views, run_date), t.advertiser_ids, run_date)
-    return compare_rankings(seen, now).select(
-        "model", *C.KEYS, "status", F.col("b").alias("seen_metric"), F.col("a").alias("now_metric")
+    return compared.withColumn("status", status).where(F.col("status").isNotNull()).select(
+        "model", *C.KEYS, "status", "seen_metric", "now_metric"
     )
 
 
