@@ -78,16 +78,21 @@ def duplicate_event_rows(ads: DataFrame, views: DataFrame) -> DataFrame:
 def near_duplicate_ids(ads: DataFrame, views: DataFrame, advertisers: DataFrame) -> DataFrame:
     """Ids whose spellings differ only in case or surrounding white space.
 
-    Raw spellings are counted first, so a hot id becomes one row before it is
-    grouped under its normal form.
+    Each log is scanned once: rows are counted per raw (advertiser, product)
+    pair, and both groupings are derived from those counts, so a hot id is
+    one row before it is grouped under its normal form.
     """
+    pairs = (
+        ads.select(*KEYS)
+        .unionByName(views.select(*KEYS))
+        .groupBy(*KEYS)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     adv_rows = (
-        ads.select("advertiser_id")
-        .unionByName(views.select("advertiser_id"))
-        .unionByName(advertisers.select("advertiser_id"))
-        .where(F.col("advertiser_id").isNotNull())
+        pairs.select("advertiser_id", "n")
+        .unionByName(advertisers.select("advertiser_id", F.lit(1).cast("bigint").alias("n")))
         .groupBy("advertiser_id")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
     adv = (
         adv_rows.groupBy(normal_form("advertiser_id").alias("advertiser_norm"))
@@ -98,21 +103,23 @@ def near_duplicate_ids(ads: DataFrame, views: DataFrame, advertisers: DataFrame)
             "advertiser_norm",
             F.lit(None).cast("string").alias("product_norm"),
             "spellings",
-            "rows",
+            F.col("rows").cast("bigint").alias("rows"),
         )
     )
-    prod_rows = (
-        ads.select(*KEYS)
-        .unionByName(views.select(*KEYS))
-        .where(F.col("product_id").isNotNull())
-        .groupBy(normal_form("advertiser_id").alias("advertiser_norm"), "product_id")
-        .agg(F.count(F.lit(1)).alias("n"))
+    # Null ids form groups whose spelling list is empty (collect_list skips
+    # nulls), so they never qualify; filtering them out early would keep the
+    # two groupings from sharing one scan of each log.
+    prod_rows = pairs.groupBy(normal_form("advertiser_id").alias("advertiser_norm"), "product_id").agg(
+        F.sum("n").alias("n")
     )
     prod = (
         prod_rows.groupBy("advertiser_norm", normal_form("product_id").alias("product_norm"))
         .agg(F.array_sort(F.collect_list("product_id")).alias("spellings"), F.sum("n").alias("rows"))
         .where(F.size("spellings") >= 2)
-        .select(F.lit("product").alias("kind"), "advertiser_norm", "product_norm", "spellings", "rows")
+        .select(
+            F.lit("product").alias("kind"), "advertiser_norm", "product_norm", "spellings",
+            F.col("rows").cast("bigint").alias("rows"),
+        )
     )
     return adv.unionByName(prod)
 
