@@ -157,7 +157,7 @@ def run_day(
     return rankings
 
 
-def _rank_prefiltered(f_ads, f_views, run_date, folder, k) -> dict:
+def _rank_prefiltered(f_ads, f_views, run_date, folder, k) -> dict[str, DataFrame]:
     """Rank from the filtered snapshot, which already holds only listed
     advertisers' ISO-dated rows up to the run date."""
     spark = f_ads.sparkSession
@@ -511,6 +511,8 @@ def upsert_cumulative_counts(
     )
 
 
+# ---------------------------------------------------------------- past allow-lists
+
 def allow_list_history(
     stored_top_products: DataFrame,
     stored_top_ctr: DataFrame,
