@@ -139,7 +139,7 @@ def _blocks(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     up, down = powers(len(data))
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((data + np.uint64(1)) * up, out=total[1:])
-    return least[start], start, windows, offset, (total[start + windows + length - 1] - total[start]) * down[start]
+    return mix(least[start]), start, windows, offset, (total[start + windows + length - 1] - total[start]) * down[start]
 
 
 def _bucket(keys: np.ndarray, parts: int) -> np.ndarray:
