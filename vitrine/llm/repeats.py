@@ -24,11 +24,11 @@ from vitrine.sources.tables import table_path
 
 LENGTH = 50
 # Text per task group, and how many of them may share a gram before its windows are dealt out singly.
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 COMMON_PARTS = 1000
 
 _GRAM = 16
-_PIECE = 1 << 20
+_PIECE = 1 << 17
 _LAST = (1 << 63) - 1
 
 
@@ -89,18 +89,22 @@ class Blocks:
 
     def __init__(self, table: pa.Table, length: int):
         copy = np.array(table["text"].is_null())
-        refs = table["ref"].to_numpy()
-        self.copies = set(refs[copy].tolist())
+        self.copies = set(table["ref"].to_numpy()[copy].tolist())
         self.table = table.filter(pa.array(~copy))
         self.texts = list(utf8(self.table["text"].cast(pa.large_binary())))
         self.refs, docs = self.table["ref"].to_numpy(), self.table["doc"].to_numpy()
-        found = [(i, at, _blocks(t[at : at + _PIECE + length - 1], length)) for i, t in enumerate(self.texts) if int(self.refs[i]) not in self.copies for at in range(0, max(0, len(t) - length + 1), _PIECE)]
-        count = [len(b[0]) for _, _, b in found]
-        join = lambda k, kind: np.concatenate([b[k] for _, _, b in found]) if found else np.zeros(0, dtype=kind)
-        self.text = np.repeat(np.array([i for i, _, _ in found], dtype=np.int64), count)
-        self.start = join(1, np.int64) + np.repeat(np.array([at for _, at, _ in found], dtype=np.int64), count)
+        # The texts that are no copies, end to end; no window crosses from one to the next.
+        own = np.array([i for i, r in enumerate(self.refs.tolist()) if r not in self.copies], dtype=np.int64)
+        self.data = np.concatenate([np.zeros(0, dtype=np.uint8), *(self.texts[i] for i in own)])
+        edge = np.cumsum([0, *(len(self.texts[i]) for i in own)])
+        found = [_blocks(self.data[at : at + _PIECE + length - 1], length, edge - at) for at in range(0, len(self.data) - length + 1, _PIECE)]
+        count = [len(x[0]) for x in found]
+        join = lambda k, kind: np.concatenate([np.zeros(0, dtype=kind), *(x[k] for x in found)])
         self.key, self.windows, self.offset, self.hash = join(0, np.uint64), join(2, np.int64), join(3, np.int64), join(4, np.uint64)
-        self.doc, self.ref = docs[self.text], self.refs[self.text]
+        self.at = join(1, np.int64) + np.repeat(np.arange(len(found)) * _PIECE, count)
+        within = np.searchsorted(edge, self.at, side="right") - 1
+        self.start = self.at - edge[within]
+        self.doc, self.ref = docs[own][within], self.refs[own][within]
 
     def first(self) -> tuple[np.ndarray, np.ndarray]:
         """Of equal blocks in the part, those in the earliest document, and those in later ones."""
@@ -115,8 +119,11 @@ class Blocks:
         return order[~late], order[late]
 
 
-def _blocks(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Anchor hash, first window, number of windows, anchor offset and content hash of each block of a text."""
+def _blocks(data: np.ndarray, length: int, edge: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Anchor hash, first window, number of windows, anchor offset and content hash of each block.
+
+    ``edge`` holds the places where texts begin and, at last, end; they may lie outside ``data``.
+    """
     n = len(data) - length + 1
     eight = np.ndarray((len(data) - 7,), dtype="<u8", buffer=data, strides=(1,))
     grams = eight[:-8] * np.uint64(0x9FB21C651E98DF25)
@@ -132,16 +139,22 @@ def _blocks(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
         wide += step
     new = np.ones(n, dtype=bool)
     new[1:] = (least[1:] != least[:-1]) | (grams[: n - 1] == least[:-1])
+    new[edge[(edge >= 0) & (edge < n)]] = True
     start = np.flatnonzero(new)
-    near = np.lib.stride_tricks.sliding_window_view(grams, span)[start]
-    offset = (near == least[start][:, None]).argmax(axis=1)
-    windows = np.diff(np.append(start, n))
+    end = np.minimum(np.append(start[1:], n), edge[np.searchsorted(edge, start, side="right")] - length + 1)
+    start, windows = start[end > start], (end - start)[end > start]
+    offset = (grams[start[:, None] + np.arange(span)] == least[start][:, None]).argmax(axis=1)
     up, down = powers(len(data))
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((data + np.uint64(1)) * up, out=total[1:])
     return mix(least[start]), start, windows, offset, (total[start + windows + length - 1] - total[start]) * down[start]
 
 
+def _spread(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, ``count`` of them, end to end."""
+    return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
 def _bucket(keys: np.ndarray, parts: int) -> np.ndarray:
     return (((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int32)
 
@@ -198,24 +211,22 @@ def _deal_blocks(length: int, parts: int):
         first, _ = blocks.first()
         pick = first[(listed["grams"] | (count[inverse] > 1))[first]]
         single = listed["common"][pick]
-        key, offset, windows, start, text = (x[pick] for x in (blocks.key, blocks.offset, blocks.windows, blocks.start, blocks.text))
+        columns = [x[pick] for x in (blocks.key, blocks.offset, blocks.windows, blocks.at, blocks.start, blocks.ref, blocks.doc)]
         if single.any():
             # A gram that most parts have would gather in one task; its windows go their own ways instead.
-            n = np.where(single, windows, 1)
-            step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            key, offset, windows, start, text, single = (np.repeat(x, n) for x in (key, offset, windows, start, text, single))
-            start, windows, offset = start + step, np.where(single, 1, windows), np.where(single, 0, offset)
-            own = [np.frombuffer(blocks.texts[t][s : s + length].tobytes().ljust(-(-length // 8) * 8, b"\0"), dtype=np.uint64) for t, s in zip(text[single], start[single])]
-            mixed = np.zeros(len(own), dtype=np.uint64)
-            for word in np.stack(own).T:
-                mixed = mix(mixed * np.uint64(31) + word)
-            key = key.copy()
-            key[single] = mixed
-        bucket = _bucket(key, parts)
+            count = np.where(single, columns[2], 1)
+            step = _spread(np.zeros(len(count), dtype=np.int64), count)
+            key, offset, windows, at, start, ref, doc = (np.repeat(x, count) for x in columns)
+            single = np.repeat(single, count)
+            at, start, windows, offset = at + step, start + step, np.where(single, 1, windows), np.where(single, 0, offset)
+            key[single] = mix(Suffixes(blocks.data, length).hash(at[single], length))
+            columns = [key, offset, windows, at, start, ref, doc]
+        bucket = _bucket(columns[0], parts)
         order = np.argsort(bucket, kind="stable")
-        key, offset, windows, start, text, bucket = (x[order] for x in (key, offset, windows, start, text, bucket))
+        bucket = bucket[order]
+        key, offset, windows, at, start, ref, doc = (x[order] for x in columns)
         size = windows + length - 1
-        docs = blocks.table["doc"].to_numpy()[text]
+        text, ends = blocks.data[_spread(at, size)], np.cumsum(size)
         a, b = _runs(bucket)
         pack = lambda x: pa.array([x[i:j].tobytes() for i, j in zip(a, b)], pa.binary())
         return pa.table({
@@ -224,10 +235,10 @@ def _deal_blocks(length: int, parts: int):
             "keys": pack(key),
             "offsets": pack(offset.astype(np.int32)),
             "sizes": pack(size.astype(np.int32)),
-            "refs": pack(blocks.refs[text]),
-            "docs": pack(docs),
+            "refs": pack(ref),
+            "docs": pack(doc),
             "starts": pack(start),
-            "text": pa.array([b"".join(blocks.texts[t][s : s + n].tobytes() for t, s, n in zip(text[i:j], start[i:j], size[i:j])) for i, j in zip(a, b)], pa.binary()),
+            "text": pa.array([text[i:j].tobytes() for i, j in zip((ends - size)[a], ends[b - 1])], pa.binary()),
         })
 
     return run
@@ -242,7 +253,7 @@ class Suffixes:
         self.total = np.zeros(len(text) + 1, dtype=np.uint64)
         np.cumsum((text + np.uint64(1)) * up[:-1], out=self.total[1:])
 
-    def hash(self, at: np.ndarray, size: int) -> np.ndarray:
+    def hash(self, at: np.ndarray, size: int | np.ndarray) -> np.ndarray:
         return (self.total[at + size] - self.total[at]) * self.down[at]
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -305,22 +316,38 @@ def _sort_blocks(length: int):
         ref, doc, start = read("refs", np.int64), read("docs", np.int64), read("starts", np.int64)
         part = np.repeat(table["part"].to_numpy(), [len(x.as_py()) // 8 for x in table["keys"]])
         suffixes = Suffixes(read("text", np.uint8), length)
-        windows = size - length + 1
-        block = np.repeat(np.arange(len(key)), windows)
-        step = np.arange(len(block)) - np.repeat(np.cumsum(windows) - windows, windows)
-        at = (np.cumsum(size) - size)[block] + step
+        windows, place = size - length + 1, np.cumsum(size) - size
+        # Equal blocks are sorted as one, and not at all if their anchor has no other.
+        content = mix(suffixes.hash(place, size)) + size.astype(np.uint64)
+        order = np.lexsort((doc, content, key))
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = (content[order[1:]] != content[order[:-1]]) | (key[order[1:]] != key[order[:-1]])
+        kind = np.empty(len(order), dtype=np.int64)
+        kind[order] = np.cumsum(new) - 1
+        model = order[new]
+        a, b = _runs(key[model])
+        several = np.repeat(b - a > 1, b - a)
+        late = np.zeros(windows[model].sum(), dtype=bool)
+        base = np.cumsum(windows[model]) - windows[model]
+        pick = model[several]
+        block = np.repeat(pick, windows[pick])
+        step = _spread(np.zeros(len(pick), dtype=np.int64), windows[pick])
+        at = place[block] + step
         # Equal windows have their anchor at the same place, so each such group is sorted by itself.
         group = mix(key[block] + (offset[block] - step).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         order = np.argsort(group, kind="stable")
         order = order[suffixes.sort(at[order], group[order])]
         new = np.ones(len(order), dtype=bool)
         new[1:] = (group[order[1:]] != group[order[:-1]]) | ~suffixes.equal(at[order[1:]], at[order[:-1]])
-        heads = np.flatnonzero(new)
         owner = doc[block[order]]
-        least = np.repeat(np.minimum.reduceat(owner, heads), np.diff(np.append(heads, len(order)))) if len(heads) else owner
-        late = np.zeros(len(order) + 1, dtype=bool)
-        late[order[owner > least]] = True
-        hit = np.flatnonzero(late)
+        heads, ends = np.flatnonzero(new), np.append(np.flatnonzero(new)[1:], len(order))[: new.sum()]
+        least = np.repeat(np.minimum.reduceat(owner, heads), ends - heads) if len(heads) else owner
+        behind = order[owner > least]
+        late[base[kind[block[behind]]] + step[behind]] = True
+        # Back to all blocks: those of later documents than their model's go whole.
+        block = np.repeat(np.arange(len(key)), windows)
+        step = _spread(np.zeros(len(key), dtype=np.int64), windows)
+        hit = np.flatnonzero(late[base[kind[block]] + step] | (doc > doc[model][kind])[block])
         joined = np.zeros(len(hit), dtype=bool)
         joined[1:] = (hit[1:] == hit[:-1] + 1) & (block[hit[1:]] == block[hit[:-1]])
         begin = np.flatnonzero(~joined)
