@@ -185,13 +185,15 @@ def _find_shared(common_parts: int):
 
     def run(table: pa.Table) -> pa.Table:
         held = [np.frombuffer(x.as_py(), dtype=np.uint32) for x in table["grams"]]
-        grams, count = np.unique(np.concatenate(held), return_counts=True)
-        shared, common = grams[count > 1], grams[count > common_parts]
+        grams = np.concatenate(held)
+        _, inverse, count = np.unique(grams, return_inverse=True, return_counts=True)
+        count, ends = count[inverse], np.cumsum([0, *(len(x) for x in held)])
+        over = lambda n: pa.array([grams[i:j][count[i:j] > n].tobytes() for i, j in zip(ends, ends[1:])], pa.binary())
         return pa.table({
             "part": table["part"],
             "bucket": table["bucket"],
-            "grams": pa.array([np.intersect1d(x, shared).tobytes() for x in held], pa.binary()),
-            "common": pa.array([np.intersect1d(x, common).tobytes() for x in held], pa.binary()),
+            "grams": over(1),
+            "common": over(common_parts),
         })
 
     return run
@@ -267,14 +269,10 @@ class Suffixes:
             step >>= 1
         return shared
 
-    def compare(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """-1, 0 or 1 as a suffix comes before another, equals it, or comes after it."""
-        out = np.zeros(len(a), dtype=np.int8)
-        apart = np.flatnonzero(self.hash(a, self.length) != self.hash(b, self.length))
-        a, b = a[apart], b[apart]
+    def after(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether a suffix comes after another one that differs from it."""
         at = np.minimum(self.common(a, b), self.length - 1)
-        out[apart] = np.where(self.text[a + at] > self.text[b + at], 1, -1)
-        return out
+        return self.text[a + at] > self.text[b + at]
 
     def equal(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether suffixes agree, by hash and then by their bytes."""
@@ -289,6 +287,7 @@ class Suffixes:
         a, b = _runs(group)
         base, size = np.repeat(a, b - a), np.repeat(b - a, b - a)
         order, place, width = np.arange(len(at)), np.arange(len(at)) - base, 1
+        whole = self.hash(at, self.length)
         while width < size.max(initial=0):
             live = np.flatnonzero(size > width)
             run, start, most = place[live] // width, base[live], size[live]
@@ -297,8 +296,11 @@ class Suffixes:
             low, high = begin.copy(), start + np.minimum(((run ^ 1) + 1) * width, most)
             while len(todo := np.flatnonzero(low < high)):
                 middle = (low[todo] + high[todo]) // 2
-                sign = self.compare(at[order[live[todo]]], at[order[middle]])
-                after = np.where(left[todo], sign > 0, sign >= 0)
+                one, other = order[live[todo]], order[middle]
+                # Of equal suffixes, the one in the left run stays first.
+                after = ~left[todo]
+                apart = np.flatnonzero(whole[one] != whole[other])
+                after[apart] = self.after(at[one[apart]], at[other[apart]])
                 low[todo] = np.where(after, middle + 1, low[todo])
                 high[todo] = np.where(after, high[todo], middle)
             merged = order.copy()
