@@ -13,4 +13,6 @@ def normal_form(c: str | Column) -> Column:
     used to report spellings that a person would read as the same id.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    bare = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    # Letters whose case folding is another letter than their lower case.
+    return F.lower(F.translate(bare, "ſς", "sσ"))

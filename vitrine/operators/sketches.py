@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.counts import view_counts
@@ -23,6 +23,8 @@ from vitrine.operators.lookups import tagged
 DISTINCT_RSD = 0.01
 # Items the frequent-items sketch tracks per group.
 TRACKED_ITEMS = 4096
+# Hash buckets that each offer one product, for advertisers without frequent ones.
+FILLER_BUCKETS = 256
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 QUANTILES = (0.5, 0.9, 0.99)
@@ -55,11 +57,20 @@ def approx_top_products(
     """
     rows = counted_events(views.select("advertiser_id", "product_id", "date"), advertisers, run_date)
     top = rows.groupBy("advertiser_id").agg(F.expr(f"approx_top_k(product_id, {int(k)}, {int(tracked)})").alias("top"))
-    return top.select("advertiser_id", F.explode("top").alias("t")).select(
+    frequent = top.select("advertiser_id", F.explode("top").alias("t")).select(
         "advertiser_id",
         F.col("t.item").alias("product_id"),
         F.col("t.count").cast("bigint").alias("views_estimate"),
     )
+    # In a large flat catalog no product is frequent; any of them then fills the list.
+    any_product = (
+        rows.groupBy("advertiser_id", F.pmod(F.xxhash64("product_id"), F.lit(FILLER_BUCKETS)).alias("bucket"))
+        .agg(F.min("product_id").alias("product_id"))
+        .select("advertiser_id", "product_id", F.lit(0).cast("bigint").alias("views_estimate"))
+    )
+    estimates = frequent.unionByName(any_product).groupBy("advertiser_id", "product_id").agg(F.max("views_estimate").alias("views_estimate"))
+    best = Window.partitionBy("advertiser_id").orderBy(F.desc("views_estimate"), "product_id")
+    return estimates.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k).drop("position")
 
 
 def approx_views_quantiles(views: DataFrame, advertisers: DataFrame, run_date: str | dt.date) -> DataFrame:

@@ -27,8 +27,9 @@ REQUIRED_BY_KIND = {
     "advertiser_ids": ("advertiser_id",),
 }
 OUTPUT_FIELDS = ("advertiser_id", "product_id", "type", "date")
-# One CSV field after a comma: quoted (with "" for a quote) or plain.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,"]*)'
+# One CSV field after a comma: quoted (with "" for a quote) or plain. The quoted
+# form never gives back what it took, so that long fields need no deep stack.
+FIELD_PATTERN = r',("(?:[^"]|"")*+"|[^,]*)'
 REASONS = ("missing_column", "too_many_fields", "bad_date")
 
 
@@ -65,7 +66,8 @@ def _required_present(header: Column, kind: Column) -> Column:
     for k, cols in REQUIRED_BY_KIND.items():
         ok = F.lit(True)
         for c in cols:
-            ok = ok & F.array_contains(header, c)
+            # An unnamed column makes the answer null where the name is missing.
+            ok = ok & F.coalesce(F.array_contains(header, c), F.lit(False))
         checks = F.when(kind == k, ok) if checks is None else checks.when(kind == k, ok)
     return checks.otherwise(F.lit(False))
 

@@ -263,7 +263,12 @@ def backfill_rankings(
     first, last = as_date(start), as_date(end)
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     write_snapshots_by_date(rankings, folder, "rankings", dates=days)
-    return read_snapshots(spark, folder, "rankings", RANKINGS_SCHEMA).drop("run_date")
+    return _computed(spark, folder, days)
+
+
+def _computed(spark: SparkSession, folder: str, days: list[dt.date]) -> DataFrame:
+    """The ranking snapshots of ``days``; the folder may hold those of earlier runs too."""
+    return read_snapshots(spark, folder, "rankings", RANKINGS_SCHEMA).where(F.col("run_date").isin(days)).drop("run_date")
 
 
 def missing_run_dates(store: RankingTables, start, end) -> DataFrame:
@@ -302,8 +307,7 @@ def catch_up_missed_runs(
     days = [d for _, d in wanted]
     rankings = R.backfill_rankings(ads, views, t.advertiser_ids, min(days), max(days), only=only)
     write_snapshots_by_date(rankings, folder, "rankings", dates=sorted(set(days)))
-    computed = read_snapshots(spark, folder, "rankings", RANKINGS_SCHEMA).drop("run_date")
-    return store.publish(computed, staging_folder(spark, folder), dates=sorted(set(days)))
+    return store.publish(_computed(spark, folder, days), staging_folder(spark, folder), dates=sorted(set(days)))
 
 
 # ---------------------------------------------------------------- late data

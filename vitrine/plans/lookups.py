@@ -10,7 +10,7 @@ from vitrine.operators import lookups as L
 from vitrine.operators import store_audits as S
 from vitrine.operators.rankings import TOP_CTR, TOP_PRODUCTS, as_rankings
 from vitrine.plans.common import output_folder, tables
-from vitrine.sources.csv import read_csv
+from vitrine.sources.csv import WRITE_OPTIONS, read_csv
 from vitrine.sources.store import RankingStore
 from vitrine.sources.tables import TOP_CTR_SCHEMA, TOP_PRODUCTS_SCHEMA
 
@@ -135,8 +135,7 @@ def export_rankings_csv(spark: SparkSession, root: str, out: str | None = None)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_date")
-            .option("header", True)
-            .option("escape", '"')
+            .options(**WRITE_OPTIONS)
             .csv(path)
         )
         read_back[name] = read_csv(spark, path, schema).drop("run_date")

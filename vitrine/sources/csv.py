@@ -14,6 +14,14 @@ from pyspark.sql.types import StructType
 
 from vitrine.sources.tables import require_columns
 
+# Spark trims the outer spaces of values it writes unless told otherwise.
+WRITE_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def read_csv(
     spark: SparkSession,
@@ -24,6 +32,7 @@ def read_csv(
     """Read headed CSV at ``path``; cast the columns named in ``schema``."""
     df = (
         spark.read.option("header", True)
+        .option("multiLine", True)
         .option("escape", '"')
         .option("inferSchema", False)
         .option("nullValue", "")
@@ -41,5 +50,5 @@ def read_csv(
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write headed CSV without an index column. Doubles use their shortest
     exact text form, so they read back to the same value."""
-    df.write.mode(mode).option("header", True).option("escape", '"').option("emptyValue", "").csv(path)
+    df.write.mode(mode).options(**WRITE_OPTIONS).option("emptyValue", "").csv(path)
     return path

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,8 +67,8 @@ class RankingTables:
     ) -> DataFrame:
         """Append the unstored rows of model-tagged ``rankings``; return them.
 
-        ``dates`` names the run dates the batch holds, so only those stored
-        dates are read for the comparison (partition pruning on Parquet, a
+        ``dates`` names the run dates to publish, rows of others are left out,
+        so only those stored dates are read for the comparison (partition pruning on Parquet, a
         pushed-down ``WHERE`` over JDBC). ``staging`` receives both models'
         new rows in one job before they are appended, so the append never
         re-reads the table.
@@ -76,7 +77,7 @@ class RankingTables:
         day_filter = None if dates is None else F.col("date").isin([as_date(d) for d in dates])
         stored = self.read_all().select(*key)
         if day_filter is not None:
-            stored = stored.where(day_filter)
+            stored, rankings = stored.where(day_filter), rankings.where(day_filter)
         batch_path = staging.rstrip("/")
         insert_ignore(rankings.select(*RANKING_COLUMNS), stored, key).write.mode("overwrite").partitionBy(
             "model"
@@ -99,7 +100,13 @@ class RankingStore(RankingTables):
         return f"{self.root}/{TABLE_OF[model]}"
 
     def read(self, model: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMA_OF[model]).parquet(self.path(model))
+        """The stored rows; none if nothing was ever appended."""
+        try:
+            return self.spark.read.schema(SCHEMA_OF[model]).parquet(self.path(model))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], SCHEMA_OF[model])
 
     def append(self, model: str, rows: DataFrame) -> None:
         self._write(model, rows, "append")
