@@ -36,6 +36,7 @@ _KINDS = (
     b"|<>{}[]\\/`",
     bytes(range(128, 256)),
 )
+_WIDTH = len(_KINDS) + 5
 _KIND = np.zeros((256, len(_KINDS)))
 for _i, _bytes in enumerate(_KINDS):
     _KIND[list(_bytes), _i] = 1
@@ -81,13 +82,13 @@ class Ranking:
 def fit(sample: DataFrame, pairs: int = PAIRS) -> Ranking:
     """Learn a ranking from ``sample (text, label)``; without both labels every document scores one half."""
     rows = sample.mapInArrow(_features("label"), "label INT, features ARRAY<DOUBLE>").collect()
-    x = np.array([r.features for r in rows], dtype=np.float64).reshape(len(rows), -1)
+    x = np.array([r.features for r in rows], dtype=np.float64).reshape(len(rows), _WIDTH)
     y = np.array([r.label for r in rows], dtype=int)
     order = np.lexsort((*x.T, y)) if len(y) else []
     x, y = x[order], y[order]
     good, bad = x[y == 1], x[y == 0]
     if not len(good) or not len(bad):
-        return Ranking(np.zeros(len(describe(None))), np.zeros(len(describe(None))), 0.0)
+        return Ranking(np.zeros(_WIDTH), np.zeros(_WIDTH), 0.0)
     centre, spread = x.mean(axis=0), x.std(axis=0) + 1e-6
     draw = np.random.default_rng(0)
     ahead = (good[draw.integers(len(good), size=pairs)] - bad[draw.integers(len(bad), size=pairs)]) / spread
@@ -134,7 +135,7 @@ def score(docs: DataFrame, model: Ranking) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text = utf8(batch.column(at).cast(pa.large_binary()))
-            scores = model.score(np.array([describe(t) for t in text]).reshape(batch.num_rows, -1))
+            scores = model.score(np.array([describe(t) for t in text]).reshape(batch.num_rows, _WIDTH))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, "score"])
 
     return docs.mapInArrow(run, docs.withColumn("score", F.lit(0.0)).schema)
