@@ -24,7 +24,7 @@ from vitrine.sources.tables import table_path
 
 LENGTH = 50
 # Text per task group, and how many of them may share a gram before its windows are dealt out singly.
-PART_BYTES = 4 << 20
+PART_BYTES = 2 << 20
 COMMON_PARTS = 1000
 
 _GRAM = 16
@@ -228,7 +228,6 @@ def _deal_blocks(length: int, parts: int):
         bucket = bucket[order]
         key, offset, windows, at, start, ref, doc = (x[order] for x in columns)
         size = windows + length - 1
-        text, ends = blocks.data[_spread(at, size)], np.cumsum(size)
         a, b = _runs(bucket)
         pack = lambda x: pa.array([x[i:j].tobytes() for i, j in zip(a, b)], pa.binary())
         return pa.table({
@@ -240,7 +239,7 @@ def _deal_blocks(length: int, parts: int):
             "refs": pack(ref),
             "docs": pack(doc),
             "starts": pack(start),
-            "text": pa.array([text[i:j].tobytes() for i, j in zip((ends - size)[a], ends[b - 1])], pa.binary()),
+            "text": pa.array([blocks.data[_spread(at[i:j], size[i:j])].tobytes() for i, j in zip(a, b)], pa.binary()),
         })
 
     return run
