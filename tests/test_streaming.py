@@ -45,10 +45,10 @@ def test_view_counts_and_top_products_survive_a_restart(spark):
     batches = view_batches()
     for b in batches[:2]:
         land(spark, landing, b, VIEWS)
-    jobs.stream_view_counts(jobs.read_log_stream(spark, landing, "product_views"), allow(spark), out, ckpt).awaitTermination()
+    jobs.stream_view_counts(jobs.read_log_stream(spark, landing, "product_views", files_per_trigger=1), allow(spark), out, ckpt).awaitTermination()
     assert jobs.compact_counts(spark, out, ("views",)) == 1
     land(spark, landing, batches[2], VIEWS)
-    jobs.stream_view_counts(jobs.read_log_stream(spark, landing, "product_views"), allow(spark), out, ckpt).awaitTermination()
+    jobs.stream_view_counts(jobs.read_log_stream(spark, landing, "product_views", files_per_trigger=1), allow(spark), out, ckpt).awaitTermination()
     everything = spark.createDataFrame([r for b in batches for r in b], VIEWS)
     assert_same_rows(jobs.current_view_counts(spark, out), view_counts(everything, allow(spark), None).collect())
     expected = R.top_k(view_counts(everything, allow(spark), None), "views", 2, position="position")
@@ -87,8 +87,8 @@ def test_active_events_quarantine_malformed_dates(spark):
     land(spark, f"{folder}/views", views, VIEWS)
     land(spark, f"{folder}/ads", ads, ADS)
     jobs.stream_active_events(
-        jobs.read_log_stream(spark, f"{folder}/ads", "ads_views"),
-        jobs.read_log_stream(spark, f"{folder}/views", "product_views"),
+        jobs.read_log_stream(spark, f"{folder}/ads", "ads_views", files_per_trigger=1),
+        jobs.read_log_stream(spark, f"{folder}/views", "product_views", files_per_trigger=1),
         allow(spark),
         f"{folder}/out",
         f"{folder}/ckpt",
@@ -115,7 +115,7 @@ def test_daily_views_emit_after_allowance_and_count_late_rows(spark):
     for rows in arrivals:
         land(spark, f"{folder}/in", rows, VIEWS)
     jobs.stream_daily_views_with_lateness(
-        jobs.read_log_stream(spark, f"{folder}/in", "product_views"), allow(spark), f"{folder}/out", f"{folder}/ckpt"
+        jobs.read_log_stream(spark, f"{folder}/in", "product_views", files_per_trigger=1), allow(spark), f"{folder}/out", f"{folder}/ckpt"
     ).awaitTermination()
     got = sorted(tuple(r) for r in jobs.read_daily_views(spark, f"{folder}/out").collect())
     assert got == [
@@ -125,6 +125,29 @@ def test_daily_views_emit_after_allowance_and_count_late_rows(spark):
     ]
 
 
+def test_daily_views_keep_rows_of_files_that_come_out_of_order(spark):
+    folder = new_run_folder(spark, "test-stream-disorder")
+    row = lambda day, hour: ("a1", "p1", "2024-12-01", ts(day, hour))
+    arrivals = [
+        [row("2024-12-01", 12)], [row("2024-12-01", 13)], [row("2024-12-01", 14)],
+        [row("2024-12-01", 11), row("2024-12-01", 15)],
+        [(None, None, None, ts("2025-02-01"))],
+        # After the day was emitted: one row that had arrived in time, one that had not.
+        [row("2024-12-02", 9), row("2024-12-09", 9)],
+    ]
+    for i, rows in enumerate(arrivals):
+        land(spark, f"{folder}/in", rows, VIEWS)
+        if i == 4:
+            run = lambda: jobs.stream_daily_views_with_lateness(
+                jobs.read_log_stream(spark, f"{folder}/in", "product_views"), allow(spark), f"{folder}/out", f"{folder}/ckpt"
+            ).awaitTermination()
+            run()
+            assert [tuple(r) for r in jobs.read_daily_views(spark, f"{folder}/out").collect()] == [("a1", dt.date(2024, 12, 1), 5, 0)]
+            assert spark.read.parquet(f"{folder}/out/counts").select("batch_id").distinct().count() == 1
+    run()
+    assert [tuple(r) for r in jobs.read_daily_views(spark, f"{folder}/out").collect()] == [("a1", dt.date(2024, 12, 1), 6, 1)]
+
+
 def test_uploads_offered_twice_load_once(spark):
     folder = new_run_folder(spark, "test-stream-uploads")
     # Made-up upload files for the test.

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from vitrine.functions.dates import event_day, is_malformed_date, utc_instant
 from vitrine.operators.counts import KEYS, with_ctr
@@ -23,13 +24,17 @@ EVENTS_SCHEMA = (
 )
 
 
-def read_log_stream(spark: SparkSession, folder: str, log: str, files_per_trigger: int = 1) -> DataFrame:
-    """A log folder as a stream of its Parquet files, oldest file first."""
-    return (
-        spark.readStream.schema(LOG_SCHEMA[log])
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+def read_log_stream(spark: SparkSession, folder: str, log: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A log folder as a stream of its Parquet files, oldest file first.
+
+    A micro-batch takes all files that have arrived, or ``files_per_trigger`` at most.
+    """
+    return _file_stream(spark, LOG_SCHEMA[log], files_per_trigger).parquet(folder)
+
+
+def _file_stream(spark: SparkSession, schema: str, files_per_trigger: int | None) -> DataStreamReader:
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader
 
 
 def _start(df: DataFrame, checkpoint: str, sink: Callable, mode: str = "append", once: bool = True) -> StreamingQuery:
@@ -187,9 +192,9 @@ def current_top_ctr(spark: SparkSession, out: str, k: int = DEFAULT_K) -> DataFr
 UPLOAD_LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 
 
-def read_upload_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+def read_upload_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """Arriving upload files, each Parquet file holding whole uploads' lines."""
-    return spark.readStream.schema(UPLOAD_LINES_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
+    return _file_stream(spark, UPLOAD_LINES_SCHEMA, files_per_trigger).parquet(folder)
 
 
 def stream_ingest_uploads(lines: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -237,7 +242,6 @@ def read_ingested(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- lateness
 
 LATENESS_OUTPUT = "advertiser_id STRING, event_day DATE, views BIGINT, dropped BIGINT"
-LATENESS_STATE = "views BIGINT, dropped BIGINT, deadline_ms BIGINT"
 
 
 def stream_daily_views_with_lateness(
@@ -251,44 +255,63 @@ def stream_daily_views_with_lateness(
     """Views per active advertiser and event day, emitted once the day's
     allowance (``event_day + allowance_days`` at 00:00 UTC) has passed.
 
-    Stream time is arrival time (received_at). A row counts when it arrives
-    within the allowance, else it is reported as dropped.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    from vitrine.streaming.state import finalise_days
+    Stream time is the latest arrival (received_at) seen so far. A row counts
+    when it arrived within the allowance, else it is reported as dropped.
+    Files may come in any order: rows of a day that was already emitted
+    follow as a further row of that day, which :func:`read_daily_views` adds.
 
+    Each micro-batch keeps only its counts per advertiser and day, under
+    ``<out>/counts``, so a repeated batch overwrites its own.
+    """
     deadline = utc_instant(F.col("event_day"), 24 * allowance_days)
     listed = advertisers.select("advertiser_id").where(F.col("advertiser_id").isNotNull()).distinct()
-    clocked = views.withWatermark("received_at", "0 seconds").join(
-        listed.withColumn("listed", F.lit(True)), "advertiser_id", "left"
+    counts = (
+        F.col("listed").isNotNull()
+        & F.col("product_id").isNotNull()
+        & F.col("received_at").isNotNull()
+        & event_day("date").isNotNull()
     )
-    counts = F.coalesce(F.col("listed"), F.lit(False)) & F.col("product_id").isNotNull() & event_day("date").isNotNull()
-    # Every arriving row must move the stream's clock, counted or not. A
-    # condition that reads received_at is kept above the watermark by the
-    # optimizer, so rows are filtered only after the clock has seen them.
-    rows = (
-        clocked.where(F.when(F.col("received_at").isNotNull(), counts).otherwise(F.lit(False)))
-        .withColumn("event_day", event_day("date"))
-        .select(
-            "advertiser_id",
-            "event_day",
-            "received_at",
-            (F.col("received_at") <= deadline).alias("counted"),
-            F.unix_millis(deadline).alias("deadline_ms"),
-        )
+    # Rows that don't count share one group without a key: they still move the clock.
+    rows = views.join(listed.withColumn("listed", F.lit(True)), "advertiser_id", "left").select(
+        F.when(counts, F.col("advertiser_id")).alias("advertiser_id"),
+        F.when(counts, event_day("date")).alias("event_day"),
+        "received_at",
     )
-    days = rows.groupBy("advertiser_id", "event_day").applyInPandasWithState(
-        finalise_days, LATENESS_OUTPUT, LATENESS_STATE, "append", GroupStateTimeout.EventTimeTimeout
+
+    def last_due(clock: int | None) -> Column:
+        """The last event day whose allowance had passed at ``clock`` (microseconds)."""
+        if clock is None:
+            return F.lit(None).cast("date")
+        return F.lit((dt.datetime(1970, 1, 1) + dt.timedelta(days=-allowance_days, microseconds=clock - 1)).date())
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        _batch_writer(f"{out}/counts")(
+            batch.groupBy("advertiser_id", "event_day").agg(
+                F.count_if(F.col("received_at") <= deadline).alias("views"),
+                F.count_if(F.col("received_at") > deadline).alias("dropped"),
+                F.unix_micros(F.max("received_at")).alias("arrived"),
+            ),
+            batch_id,
+        )
+        seen = batch.sparkSession.read.schema(f"{LATENESS_OUTPUT}, arrived BIGINT, batch_id INT").parquet(f"{out}/counts")
+        seen = seen.where(F.col("batch_id") <= batch_id)
+        earlier = F.when(F.col("batch_id") < batch_id, F.col("arrived"))
+        before, now = seen.agg(F.max(earlier), F.max("arrived")).first()
+        due = seen.where(
+            (F.col("event_day") <= last_due(now))
+            & ((F.col("event_day") > last_due(before)) | (F.col("batch_id") == batch_id))
+        )
+        _batch_writer(f"{out}/days")(_added_up(due), batch_id)
+
+    return _start(rows, checkpoint, sink, once=once)
+
+
+def _added_up(days: DataFrame) -> DataFrame:
+    return days.groupBy("advertiser_id", "event_day").agg(
+        F.sum("views").cast("bigint").alias("views"), F.sum("dropped").cast("bigint").alias("dropped")
     )
-    return _start(days, checkpoint, _batch_writer(f"{out}/days"), mode="append", once=once)
 
 
 def read_daily_views(spark: SparkSession, out: str) -> DataFrame:
-    """Emitted days, with any drops reported after a day was emitted added in."""
-    return (
-        spark.read.schema(LATENESS_OUTPUT)
-        .parquet(f"{out}/days")
-        .groupBy("advertiser_id", "event_day")
-        .agg(F.sum("views").cast("bigint").alias("views"), F.sum("dropped").cast("bigint").alias("dropped"))
-    )
+    """Emitted days, with rows that came after a day was emitted added in."""
+    return _added_up(spark.read.schema(LATENESS_OUTPUT).parquet(f"{out}/days"))
