@@ -66,8 +66,11 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
         .groupBy("part")
         .applyInArrow(_shared_segments, "segment LONG, doc_id LONG")
     )
+    # Texts that share one segment mostly share many; a group of documents is compared once, not once per segment.
     near = (
-        shared.join(firsts.select("doc_id", "n_shingles", "dense"), "doc_id")
+        shared.repartition("doc_id")
+        .distinct()
+        .join(firsts.select("doc_id", "n_shingles", "dense"), "doc_id")
         .withColumn("part", F.pmod("segment", F.lit(parts)))
         .groupBy("part")
         .applyInArrow(_screener(percent), "a LONG, b LONG")
@@ -191,8 +194,10 @@ def _segmenter(size: int, percent: int, parts: int):
 
 
 def _shared_segments(table: pa.Table) -> pa.Table:
-    """Documents of every segment that several have; very large groups are cut into pairs of blocks."""
-    part = np.uint64(table["part"][0].as_py())
+    """Documents of every segment that several have; very large groups are cut into pairs of blocks.
+
+    A segment is named for the documents that have it, so segments of the same documents become one.
+    """
     keys = np.concatenate([np.frombuffer(x.as_py(), dtype=np.uint32) for x in table["keys"]])
     ids = np.concatenate([np.frombuffer(x.as_py(), dtype=np.int64) for x in table["ids"]])
     order = np.lexsort((ids, keys))
@@ -202,14 +207,19 @@ def _shared_segments(table: pa.Table) -> pa.Table:
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
     count = np.diff(np.append(first, len(keys)))
     many = np.repeat(count, count)
-    name = mix(keys.astype(np.uint64) + (part << np.uint64(32)))
+    name = np.repeat(mix(np.add.reduceat(mix(ids.view(np.uint64)), first)), count)
     some = (many > 1) & (many <= BLOCK)
     segments, docs = [name[some]], [ids[some]]
     for at, n in zip(first[count > BLOCK], count[count > BLOCK]):
         for cell, members in block_pairs(n):
             segments.append(np.full(len(members), mix(name[at : at + 1] + np.uint64(cell + 1))[0]))
             docs.append(ids[at + members])
-    return pa.table({"segment": np.concatenate(segments).view(np.int64), "doc_id": np.concatenate(docs)})
+    segment, doc = np.concatenate(segments).view(np.int64), np.concatenate(docs)
+    order = np.lexsort((doc, segment))
+    segment, doc = segment[order], doc[order]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (segment[1:] != segment[:-1]) | (doc[1:] != doc[:-1])
+    return pa.table({"segment": segment[new], "doc_id": doc[new]})
 
 
 def block_pairs(n: int) -> Iterator[tuple[int, np.ndarray]]:
