@@ -34,10 +34,10 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
     for name in ("daily", "rerun", "publish", "catch-up", "backfill", "ingest", "dedupe"):
         p = sub.add_parser(name)
-        p.add_argument("--root", required=True, help="folder holding <table>.parquet inputs")
+        p.add_argument("--root", required=True, help="folder holding <table>.parquet or <table>.csv inputs")
         p.add_argument("--store", help="ranking store folder (daily, rerun, publish, catch-up, dedupe)")
         p.add_argument("--run-date", help="run date YYYY-MM-DD (daily, rerun, publish)")
-        p.add_argument("--start", default=SCHEDULE_START)
+        p.add_argument("--start", default=SCHEDULE_START, help="first date of a range, or of an empty store (daily)")
         p.add_argument("--end", default=SCHEDULE_END)
         p.add_argument("--out", help="output folder for snapshots and staged batches")
         p.add_argument("--no-filtered-snapshot", action="store_true", help="daily: skip writing the filtered logs")
@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"{args.command} needs --store")
     if args.command == "daily":
         result = batch.daily_rankings(
-            spark, args.root, store, args.run_date, out=args.out, filtered_snapshot=not args.no_filtered_snapshot
+            spark, args.root, store, args.run_date, out=args.out, filtered_snapshot=not args.no_filtered_snapshot, first=args.start
         )
     elif args.command == "rerun":
         result = batch.rerun_daily_rankings(spark, args.root, store, args.run_date or REPORT_DATE, out=args.out)

@@ -61,6 +61,12 @@ def on_or_before(c: str | Column, run_date: str | dt.date) -> Column:
     return (c < F.lit(next_day)) & (event_day(c) <= F.lit(day))
 
 
+def text_between(c: str | Column, first: str | dt.date, last: str | dt.date) -> Column:
+    """Date text from ``first`` to ``last``: every ISO text of those days, in a form that Parquet can prune by."""
+    c = _col(c)
+    return (c >= F.lit(iso_day(first))) & (c < F.lit((as_date(last) + dt.timedelta(days=1)).isoformat()))
+
+
 def format_day(c: str | Column) -> Column:
     """Render a date column as ``YYYY-MM-DD`` text."""
     return F.date_format(_col(c), "yyyy-MM-dd")

@@ -86,12 +86,13 @@ def counted_events(
 def as_event_log(log: DataFrame, name: str) -> DataFrame:
     """Project a log onto the combined event schema, tagged with its name."""
     type_col = F.col("type") if "type" in log.columns else F.lit(None).cast("string")
+    received = F.col("received_at") if "received_at" in log.columns else F.lit(None).cast("timestamp")
     return log.select(
         F.lit(name).alias("log"),
         "advertiser_id",
         "product_id",
         type_col.alias("type"),
         "date",
-        "received_at",
+        received.alias("received_at"),
         *(["event_day"] if "event_day" in log.columns else []),
     )

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.dates import as_date, event_day, utc_literal
+from vitrine.functions.dates import as_date, event_day, text_between, utc_literal
 from vitrine.operators import counts as C
 from vitrine.operators import rankings as R
 from vitrine.operators.events import EVENT_COLUMNS, active_events, as_event_log, assert_valid_dates_of, counted_events
@@ -25,7 +25,7 @@ from vitrine.sources.snapshots import (
     write_snapshot,
     write_snapshots_by_date,
 )
-from vitrine.sources.store import RANKINGS_SCHEMA, RankingTables
+from vitrine.sources.store import RANKINGS_SCHEMA, RankingStore, RankingTables
 from vitrine.sources.tables import TOP_CTR_SCHEMA, TOP_PRODUCTS_SCHEMA
 
 EVENTS_SCHEMA = (
@@ -204,10 +204,10 @@ def staging_folder(spark: SparkSession, folder: str) -> str:
     return f"{folder}/_staging/{uuid.uuid4().hex}"
 
 
-def next_run_date(store: RankingTables) -> dt.date:
-    """The first date after the last published run of either table."""
+def next_run_date(store: RankingTables, first: str | dt.date = SCHEDULE_START) -> dt.date:
+    """The date after the last published run of either table; ``first`` for an empty store."""
     last = store.read_all().agg(F.max("date")).first()[0]
-    return last + dt.timedelta(days=1)
+    return last + dt.timedelta(days=1) if last else as_date(first)
 
 
 def daily_rankings(
@@ -217,9 +217,10 @@ def daily_rankings(
     run_date: str | None = None,
     out: str | None = None,
     filtered_snapshot: bool = True,
+    first: str = SCHEDULE_START,
 ) -> DataFrame:
-    """Run the next (or the given) day end to end and publish it."""
-    day = as_date(run_date) if run_date else next_run_date(store)
+    """Run the next (or the given) day end to end and publish it; an empty store starts at ``first``."""
+    day = as_date(run_date) if run_date else next_run_date(store, first)
     return run_day(spark, root, store, day, out=out, filtered_snapshot=filtered_snapshot)
 
 
@@ -400,9 +401,12 @@ def restated_rankings(spark: SparkSession, root: str, run_date: str = REPORT_DAT
     )
 
 
-def verify_published_rankings(spark: SparkSession, root: str, run_date: str = REPORT_DATE) -> DataFrame:
+def verify_published_rankings(
+    spark: SparkSession, root: str, run_date: str = REPORT_DATE, store: RankingTables | None = None
+) -> DataFrame:
     """Every difference between a published day and a fresh computation.
 
+    The published tables are those of ``store``, or else those in ``root``.
     Stored rows are collapsed to distinct rows; a key stored with several
     values is 'changed' if any of them differs.
     """
@@ -410,9 +414,7 @@ def verify_published_rankings(spark: SparkSession, root: str, run_date: str = RE
     ads, views = validated_logs(t)
     day = as_date(run_date)
     expected = R.daily_rankings_of(ads, views, t.advertiser_ids, day)
-    stored = (
-        R.as_rankings(t.stored_top_products, t.stored_top_ctr).where(F.col("date") == F.lit(day)).distinct()
-    )
+    stored = (store or RankingStore(spark, root)).read_all().where(F.col("date") == F.lit(day)).distinct()
     metric = F.when(F.col("model") == R.TOP_PRODUCTS, F.col("views").cast("double")).otherwise(F.col("ctr"))
     e = expected.select("model", *C.KEYS, F.col("views").alias("ev"), F.col("clicks").alias("ec"),
                         F.col("impressions").alias("ei"), metric.alias("expected_metric"))
@@ -499,14 +501,15 @@ def upsert_cumulative_counts(
     folder = output_folder(spark, "cumulative_counts", state)
     d = as_date(day)
     prev = _latest_state_before(spark, folder, d)
-    rows = C.counted_rows(ads, views, t.advertiser_ids)
     if prev is None:
         prev = d - dt.timedelta(days=1)
+        rows = C.counted_rows(ads, views, t.advertiser_ids)
         C.summed(rows.where(F.col("event_day") <= F.lit(prev)), *C.KEYS).write.mode("overwrite").parquet(
             _state_path(folder, prev)
         )
     current = spark.read.schema(CUMULATIVE_SCHEMA).parquet(_state_path(folder, prev))
-    new_rows = rows.where((F.col("event_day") > F.lit(prev)) & (F.col("event_day") <= F.lit(d)))
+    new = text_between("date", prev + dt.timedelta(days=1), d)
+    new_rows = C.counted_rows(ads.where(new), views.where(new), t.advertiser_ids)
     merge_day(current, new_rows).write.mode("overwrite").parquet(_state_path(folder, d))
     return (
         spark.read.schema(CUMULATIVE_SCHEMA)
@@ -572,8 +575,8 @@ def arrived_for(log: DataFrame, day: dt.date, first: bool) -> DataFrame:
     that arrived before it fired. Each later run adds the rows that arrived
     since the previous run fired (for earlier days) and the rows of its own
     day that arrived before it fired. Every row then counts exactly once, in
-    the first run that saw it, so each day reads only about two days of
-    arrivals.
+    the first run that saw it. The plain bounds on date text and arrival let
+    the scan skip files and row groups of older days.
     """
     fired, before = utc_literal(fire_time(day)), utc_literal(fire_time(day - dt.timedelta(days=1)))
     parsed = event_day("date")
@@ -581,7 +584,15 @@ def arrived_for(log: DataFrame, day: dt.date, first: bool) -> DataFrame:
     if first:
         return log.where(seen & (parsed <= F.lit(day)))
     late = (parsed <= F.lit(day - dt.timedelta(days=1))) & (F.col("received_at") > before)
-    return log.where(seen & (late | (parsed == F.lit(day))))
+    recent = (F.col("received_at") > before) | (F.col("date") >= F.lit(day.isoformat()))
+    upto = F.col("date") < F.lit((day + dt.timedelta(days=1)).isoformat())
+    return log.where(seen & recent & upto & (late | (parsed == F.lit(day))))
+
+
+def arrived_since(log: DataFrame, day: dt.date, first: bool) -> DataFrame:
+    """Rows that arrived since the run before that of ``day`` fired, whatever their date."""
+    arrived = arrived_by(log, day)
+    return arrived if first else arrived.where(F.col("received_at") > utc_literal(fire_time(day - dt.timedelta(days=1))))
 
 
 def rank_cumulative(state: DataFrame, run_date: str | dt.date, k: int = R.DEFAULT_K) -> DataFrame:
@@ -625,7 +636,7 @@ def incremental_rankings_as_received(
     while day <= end:
         first = current is None
         new_ads, new_views = arrived_for(ads, day, first), arrived_for(views, day, first)
-        assert_valid_dates_of({"ads_views": new_ads, "product_views": new_views})
+        assert_valid_dates_of({"ads_views": arrived_since(ads, day, first), "product_views": arrived_since(views, day, first)})
         rows = C.counted_rows(new_ads, new_views, t.advertiser_ids)
         merged = C.summed(rows, *C.KEYS) if first else merge_day(current, rows)
         path = _state_path(folder, day, "received_counts")

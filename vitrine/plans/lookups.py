@@ -1,5 +1,11 @@
 """Jobs over the stored ranking tables: what the recommendation service
-serves, and checks on what has been published."""
+serves, and checks on what has been published.
+
+``root`` is the folder of the stored tables, such as that of a
+:class:`~vitrine.sources.store.RankingStore`; tables never written are empty.
+Jobs that also need the allow-list take the store's folder as ``store``, if it
+isn't the same.
+"""
 
 from __future__ import annotations
 
@@ -16,8 +22,8 @@ from vitrine.sources.tables import TOP_CTR_SCHEMA, TOP_PRODUCTS_SCHEMA
 
 
 def _stored(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    t = tables(spark, root)
-    return t.stored_top_products, t.stored_top_ctr
+    store = RankingStore(spark, root)
+    return store.read(TOP_PRODUCTS), store.read(TOP_CTR)
 
 
 def recommendations_top_products(spark: SparkSession, root: str, advertiser: str | None = None) -> DataFrame:
@@ -92,16 +98,14 @@ def advertiser_count_by_day(spark: SparkSession, root: str) -> DataFrame:
     return L.advertiser_count_by_day(*_stored(spark, root))
 
 
-def latest_snapshot_dates(spark: SparkSession, root: str) -> DataFrame:
+def latest_snapshot_dates(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Latest stored date per table and listing status of every known advertiser."""
-    t = tables(spark, root)
-    return S.latest_snapshot_dates(t.stored_top_products, t.stored_top_ctr, t.advertiser_ids)
+    return S.latest_snapshot_dates(*_stored(spark, store or root), tables(spark, root).advertiser_ids)
 
 
-def stale_advertisers(spark: SparkSession, root: str) -> DataFrame:
+def stale_advertisers(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Advertisers whose latest ranking lags their table's latest run date."""
-    t = tables(spark, root)
-    return S.stale_advertisers(t.stored_top_products, t.stored_top_ctr, t.advertiser_ids)
+    return S.stale_advertisers(*_stored(spark, store or root), tables(spark, root).advertiser_ids)
 
 
 def missing_snapshot_days(spark: SparkSession, root: str) -> DataFrame:
@@ -148,5 +152,3 @@ def dedupe_published_rankings(spark: SparkSession, root: str, store: RankingStor
     views = store.replace(TOP_PRODUCTS, S.dedupe_rows(store.read(TOP_PRODUCTS)), f"{folder}/views")
     ctrs = store.replace(TOP_CTR, S.dedupe_rows(store.read(TOP_CTR)), f"{folder}/ctr")
     return as_rankings(views, ctrs)
-
-

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.dates import as_date
 from vitrine.operators.rankings import RANKING_COLUMNS, TOP_CTR, TOP_PRODUCTS, as_rankings, split_rankings
 from vitrine.sources.jdbc import append_jdbc, read_jdbc
-from vitrine.sources.tables import STORED_TOP_CTR, STORED_TOP_PRODUCTS, TOP_CTR_SCHEMA, TOP_PRODUCTS_SCHEMA
+from vitrine.sources.tables import STORED_TOP_CTR, STORED_TOP_PRODUCTS, TOP_CTR_SCHEMA, TOP_PRODUCTS_SCHEMA, table_path
 
 STORE_KEY = ["advertiser_id", "product_id", "date"]
 TABLE_OF = {TOP_PRODUCTS: STORED_TOP_PRODUCTS, TOP_CTR: STORED_TOP_CTR}
@@ -90,14 +90,18 @@ class RankingTables:
 
 
 class RankingStore(RankingTables):
-    """Ranking tables as Parquet folders: ``<root>/<table>/date=YYYY-MM-DD/``."""
+    """Ranking tables as Parquet folders: ``<root>/<table>.parquet/date=YYYY-MM-DD/``.
+
+    The lookup and audit jobs read the same paths, so they take a store's
+    folder as their root.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def path(self, model: str) -> str:
-        return f"{self.root}/{TABLE_OF[model]}"
+        return table_path(self.root, TABLE_OF[model])
 
     def read(self, model: str) -> DataFrame:
         """The stored rows; none if nothing was ever appended."""

@@ -1,13 +1,18 @@
 """The job's input tables and their expected columns.
 
-Inputs are read by column name; extra columns pass through. Each log must
-carry the columns a job needs, checked before any plan is built.
+A table lies in its folder as ``<name>.parquet`` or, where there is none, as
+headed CSV in ``<name>.csv``. Inputs are read by column name; extra columns pass
+through. Each log must carry the columns a job needs, checked before any plan
+is built.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.sources.csv import read_csv, require_columns
+
 ADS_VIEWS = "ads_views"
 PRODUCT_VIEWS = "product_views"
 ADVERTISER_IDS = "advertiser_ids"
@@ -28,13 +33,14 @@ TOP_CTR_SCHEMA = (
     "advertiser_id STRING, product_id STRING, clicks BIGINT, impressions BIGINT, ctr DOUBLE, date DATE"
 )
 
-
-def require_columns(df: DataFrame, columns: tuple[str, ...] | list[str], table: str = "input") -> DataFrame:
-    """Raise ``ValueError`` if ``df`` lacks any of ``columns``; return ``df``."""
-    missing = [c for c in columns if c not in df.columns]
-    if missing:
-        raise ValueError(f"{table} is missing required column(s): {', '.join(missing)}")
-    return df
+# Types of the columns that aren't text, for tables kept as CSV.
+CSV_TYPES = {
+    ADS_VIEWS: "received_at TIMESTAMP",
+    PRODUCT_VIEWS: "received_at TIMESTAMP",
+    STORED_TOP_PRODUCTS: TOP_PRODUCTS_SCHEMA,
+    STORED_TOP_CTR: TOP_CTR_SCHEMA,
+    UPLOAD_LINES: "line_no BIGINT",
+}
 
 
 def table_path(root: str, name: str) -> str:
@@ -42,8 +48,14 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet``; required columns are checked for the logs."""
-    df = spark.read.parquet(table_path(root, name))
+    """Read a table of the folder, Parquet before CSV; required columns are checked for the logs."""
+    path = table_path(root, name)
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        df = read_csv(spark, f"{path.removesuffix('.parquet')}.csv", CSV_TYPES.get(name))
     if name in REQUIRED_COLUMNS:
         require_columns(df, REQUIRED_COLUMNS[name], name)
     return df
