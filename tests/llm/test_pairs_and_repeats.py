@@ -4,9 +4,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from vitrine.llm import repeats
+from vitrine.llm import jaccard, repeats
 from vitrine.llm.graph import components
 from vitrine.llm.jaccard import similar_groups
 
@@ -69,6 +70,33 @@ def test_rows_without_ids_and_repeated_rows(spark):
     assert kept == [(0, 0), (3, len(text)), (3, len(text)), (5, 0)]
 
 
+def test_copies_send_their_segments_once():
+    text = " ".join(f"w{i}" for i in range(300))
+    sent = []
+    for n in (1, 3000):
+        batch = pa.RecordBatch.from_pydict({"doc_id": list(range(n)), "text": [text.encode()] * n})
+        sent.append(sum(len(x) for out in jaccard._segmenter(5, 80, 4)(iter([batch])) for x in out["ids"].to_pylist()))
+    assert sent[0] == sent[1] > 0
+
+
+def test_large_groups_leave_a_task_without_their_pairs():
+    sets = np.arange(5000, dtype=np.int64)
+    shared = jaccard._shared_segments(pa.table({"keys": [np.full(5000, 7, np.uint32).tobytes()], "ids": [sets.tobytes()]}))
+    assert shared.num_rows == 5000 and set(shared["members"].to_pylist()) == {5000}
+
+
+def test_large_group_of_near_copies_and_of_copies(spark):
+    common = " ".join(f"w{i}" for i in range(60))
+    rows = [(i, f"{common} end{i}") for i in range(10, 2510)] + [(i, common) for i in range(3000, 5500)] + [(1, "something else")]
+    got = similar_groups(spark.createDataFrame(rows, "doc_id LONG, text STRING")).collect()
+    assert len(got) == len(rows) and {(r.doc_id == 1, r.component_id) for r in got} == {(True, 1), (False, 10)}
+
+
+def test_texts_of_one_id_are_one_document(spark):
+    rows = [(1, "a first made up text"), (3, "quite another one, made up too"), (3, "a first made up text")]
+    assert {r.component_id for r in similar_groups(spark.createDataFrame(rows, "doc_id LONG, text STRING")).collect()} == {1}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id LONG, text STRING")
     assert similar_groups(docs).isEmpty() and repeats.without_repeats(docs).isEmpty()

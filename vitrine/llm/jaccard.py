@@ -55,29 +55,31 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     same = (
         sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("n_shingles", "key")
-        .agg(F.min("doc_id").alias("first_id"))
+        .agg(F.min("doc_id").alias("first_id"), F.first("set_id").alias("set_id"), F.first("dense").alias("dense"))
     )
-    firsts = sketches.join(same.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
 
     parts = 1 + int(sketches.agg(F.sum("n_shingles")).first()[0] or 0) * 8 // GROUP_BYTES
     shared = (
         texts.where("doc_id IS NOT NULL")
         .mapInArrow(_segmenter(size, percent, parts), "part INT, keys BINARY, ids BINARY")
         .groupBy("part")
-        .applyInArrow(_shared_segments, "segment LONG, doc_id LONG")
+        .applyInArrow(_shared_segments, "segment LONG, set_id LONG, members LONG")
     )
     # Texts that share one segment mostly share many; a group of documents is compared once, not once per segment.
+    # A large group is cut into cells only after its members are spread over tasks.
     near = (
-        shared.repartition("doc_id")
-        .distinct()
-        .join(firsts.select("doc_id", "n_shingles", "dense"), "doc_id")
-        .withColumn("part", F.pmod("segment", F.lit(parts)))
+        _cells(
+            shared.repartition("set_id").distinct().join(same.select("set_id", F.col("first_id").alias("doc_id"), "n_shingles", "dense"), "set_id"),
+            "segment",
+            "set_id",
+        )
+        .select(F.col("cell").alias("segment"), "doc_id", "n_shingles", "dense", F.pmod("cell", F.lit(parts) * F.col("blocks")).alias("part"))
         .groupBy("part")
         .applyInArrow(_screener(percent), "a LONG, b LONG")
     )
     clusters = components(near)
-    links = _verified(texts, clusters, firsts.select("doc_id", "n_shingles"), size, percent)
-    groups = components(links)
+    links = _verified(texts, clusters, size, percent)
+    groups = components(links.union(_several_texts(sketches, same)))
     of_set = (
         same.join(groups.select(F.col("node").alias("first_id"), "component"), "first_id", "left")
         .select("n_shingles", "key", F.coalesce("component", "first_id").alias("component"))
@@ -88,26 +90,67 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     )
 
 
-_SKETCHES = "doc_id LONG, n_shingles LONG, key BINARY, dense BINARY"
+_SKETCHES = "doc_id LONG, n_shingles LONG, key BINARY, set_id LONG, dense BINARY"
+
+
+def _several_texts(sketches: DataFrame, same: DataFrame) -> DataFrame:
+    """Links from a document that stands for one of its texts to those that stand for its other texts."""
+    firsts = same.select(F.col("first_id").alias("doc_id")).distinct()
+    return (
+        sketches.select("doc_id", "n_shingles", "key")
+        .join(firsts, "doc_id", "left_semi")
+        .join(same.select("n_shingles", "key", "first_id"), ["n_shingles", "key"])
+        .where("doc_id <> first_id")
+        .select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
+    )
+
+
+def _cells(rows: DataFrame, group: str, member: str) -> DataFrame:
+    """Add the ``cell`` in which members of a group are compared; ``members`` is the group's size.
+
+    A large group is cut into blocks, and a row is repeated for each other
+    block, so that any two members meet in a cell of bounded size.
+    """
+    blocks = F.when(F.col("members") <= BLOCK, 1).otherwise(F.ceil(F.col("members") / F.lit(BLOCK // 2))).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: (F.col("blocks") == 1) | (x != F.col("block")))
+    pair = F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other"))
+    return (
+        rows.withColumn("blocks", blocks)
+        .withColumn("block", F.pmod(F.xxhash64(member), "blocks").cast("int"))
+        .withColumn("other", F.explode(others))
+        .withColumn("cell", F.when(F.col("blocks") == 1, F.col(group)).otherwise(pair))
+    )
 
 
 def _sketcher(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, keys, dense = [], [], []
+            n, keys, names, dense = [], [], [], []
             for text in utf8(batch["text"]):
                 s = shingle_set(words(text, NONSPACE)[0], size)
                 n.append(len(s))
-                keys.append(np.array([np.bitwise_xor.reduce(s), mix(s).sum(dtype=np.uint64)], dtype=np.uint64).tobytes())
+                key = set_key(s)
+                keys.append(key.tobytes())
+                names.append(set_name(key))
                 dense.append(parity_bits(s, dense_width(len(s))).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(n, pa.int64()), pa.array(keys, pa.binary()), pa.array(dense, pa.binary())],
-                ["doc_id", "n_shingles", "key", "dense"],
+                [batch["doc_id"], pa.array(n, pa.int64()), pa.array(keys, pa.binary()), pa.array(names, pa.int64()), pa.array(dense, pa.binary())],
+                ["doc_id", "n_shingles", "key", "set_id", "dense"],
             )
 
     return run
 
 
+def set_key(shingles: np.ndarray) -> np.ndarray:
+    """Two hashes of a whole set."""
+    return np.array([np.bitwise_xor.reduce(shingles), mix(shingles).sum(dtype=np.uint64)], dtype=np.uint64)
+
+
+def set_name(key: np.ndarray) -> int:
+    """One number for a set, the same for all its copies."""
+    return int(mix(key[:1] + mix(key[1:])).view(np.int64)[0])
+
+
 def dense_width(n: int) -> int:
     """Bits of the dense sketch of ``n`` shingles: a power of two from ``n`` up."""
     return max(_DENSE_BITS, 1 << max(0, n - 1).bit_length())
@@ -154,7 +197,10 @@ def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _segmenter(size: int, percent: int, parts: int):
-    """Deal segment keys to parts: one row for each part that a slice of documents has keys of."""
+    """Deal segment keys to parts: one row for each part that a slice of documents has keys of.
+
+    Keys go with the name of their set, and a slice sends those of equal sets once.
+    """
 
     def deal(keys: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
         k, i = np.concatenate(keys), np.concatenate(ids)
@@ -174,19 +220,21 @@ def _segmenter(size: int, percent: int, parts: int):
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, ids, held = [], [], 0
+        keys, ids, held, seen = [], [], 0, set()
         for batch in batches:
-            for doc, text in zip(batch["doc_id"].to_numpy(), utf8(batch["text"])):
+            for text in utf8(batch["text"]):
                 s = shingle_set(words(text, NONSPACE)[0], size)
-                if not len(s):
+                name = set_name(set_key(s))
+                if not len(s) or name in seen:
                     continue
+                seen.add(name)
                 k = segment_keys(s, percent)
                 keys.append(k)
-                ids.append(np.full(len(k), doc, dtype=np.int64))
+                ids.append(np.full(len(k), name, dtype=np.int64))
                 held += len(k)
                 if held >= 2_000_000:
                     yield deal(keys, ids)
-                    keys, ids, held = [], [], 0
+                    keys, ids, held, seen = [], [], 0, set()
         if keys:
             yield deal(keys, ids)
 
@@ -194,9 +242,9 @@ def _segmenter(size: int, percent: int, parts: int):
 
 
 def _shared_segments(table: pa.Table) -> pa.Table:
-    """Documents of every segment that several have; very large groups are cut into pairs of blocks.
+    """Sets of every segment that several have, and how many have it.
 
-    A segment is named for the documents that have it, so segments of the same documents become one.
+    A segment is named for the sets that have it, so segments of the same sets become one.
     """
     keys = np.concatenate([np.frombuffer(x.as_py(), dtype=np.uint32) for x in table["keys"]])
     ids = np.concatenate([np.frombuffer(x.as_py(), dtype=np.int64) for x in table["ids"]])
@@ -208,26 +256,13 @@ def _shared_segments(table: pa.Table) -> pa.Table:
     count = np.diff(np.append(first, len(keys)))
     many = np.repeat(count, count)
     name = np.repeat(mix(np.add.reduceat(mix(ids.view(np.uint64)), first)), count)
-    some = (many > 1) & (many <= BLOCK)
-    segments, docs = [name[some]], [ids[some]]
-    for at, n in zip(first[count > BLOCK], count[count > BLOCK]):
-        for cell, members in block_pairs(n):
-            segments.append(np.full(len(members), mix(name[at : at + 1] + np.uint64(cell + 1))[0]))
-            docs.append(ids[at + members])
-    segment, doc = np.concatenate(segments).view(np.int64), np.concatenate(docs)
-    order = np.lexsort((doc, segment))
-    segment, doc = segment[order], doc[order]
+    some = many > 1
+    segment, ids, many = name[some].view(np.int64), ids[some], many[some]
+    order = np.lexsort((ids, segment))
+    segment, ids, many = segment[order], ids[order], many[order]
     new = np.ones(len(order), dtype=bool)
-    new[1:] = (segment[1:] != segment[:-1]) | (doc[1:] != doc[:-1])
-    return pa.table({"segment": segment[new], "doc_id": doc[new]})
-
-
-def block_pairs(n: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Cut ``n`` members into blocks and name every pair of blocks, so that any two members meet."""
-    blocks = np.array_split(np.arange(n), -(-n // (BLOCK // 2)))
-    for i, left in enumerate(blocks):
-        for j in range(i + 1, len(blocks)):
-            yield i * len(blocks) + j, np.concatenate((left, blocks[j]))
+    new[1:] = (segment[1:] != segment[:-1]) | (ids[1:] != ids[:-1])
+    return pa.table({"segment": segment[new], "set_id": ids[new], "members": many[new]})
 
 
 def _screener(percent: int):
@@ -275,21 +310,10 @@ def fold(sketch: np.ndarray, size: int) -> np.ndarray:
     return bits
 
 
-def _verified(texts: DataFrame, clusters: DataFrame, sizes: DataFrame, size: int, percent: int) -> DataFrame:
+def _verified(texts: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between documents of a cluster whose whole sets are similar enough."""
-    members = clusters.select(F.col("node").alias("doc_id"), "component").join(sizes.distinct(), "doc_id")
-    count = members.groupBy("component").agg(F.count("*").alias("members"))
-    blocks = F.ceil(F.col("members") / F.lit(BLOCK // 2)).cast("int")
-    placed = (
-        members.join(count, "component")
-        .withColumn("blocks", F.when(F.col("members") <= BLOCK, 1).otherwise(blocks))
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "doc_id",
-            F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
-        )
-    )
+    count = clusters.groupBy("component").agg(F.count("*").alias("members"))
+    placed = _cells(clusters.withColumnRenamed("node", "doc_id").join(count, "component"), "component", "doc_id").select("doc_id", "cell")
 
     def run(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_numpy()
