@@ -76,6 +76,20 @@ def test_licence_rules_give_way_to_wider_ones(spark):
     assert (two.n_words, two.labels, two.score) == (0, "", 0.0) and three.n_base == 0
 
 
+def found_labels(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING")
+    return [r.labels for r in sorted(licenses.detect(docs).collect(), key=lambda r: r.doc_id)]
+
+
+def test_licence_names_without_the_word_licence(spark):
+    expected = {
+        "Released under GPLv3": "gpl", "Apache 2.0": "apache", "MPL-2.0": "mpl", "CC0 1.0": "cc0", "GPL-3.0": "gpl", "LGPL-3.0": "lgpl",
+        "AGPL-3.0": "agpl", "the Expat License": "mit", "X11 license": "mit", "CC BY-SA 4.0": "cc-by-sa", "CC BY 4.0": "cc-by",
+        "runs on Python 2.0 and PHP 3.0": "", "a text about success": "",
+    }
+    assert dict(zip(expected, found_labels(spark, expected))) == expected
+
+
 @pytest.mark.parametrize(
     "job,label,least", [(quality.quality_scores, "quality", 0.97), (toxicity.toxicity_scores, "toxic", 0.85), (language.document_languages, None, 0.97)]
 )

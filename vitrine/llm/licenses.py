@@ -1,7 +1,7 @@
 """Licence mentions in texts, by an ordered list of signature rules.
 
-A cheap keyword test picks the texts that can hold a mention at all. A rule
-runs only where its own keyword stands. Where detections overlap, one that
+One test per keyword tells which rules can match a text at all; the others
+don't run. Where detections overlap, one that
 lies inside another gives way, and of two with the same place the rule with
 the higher priority wins. Everything is a column expression.
 """
@@ -22,14 +22,16 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 
 # Licence families: label, keyword, pattern of the name, versions.
 NAMES = (
-    ("mit", "mit", r"MIT|Expat|X11", ()),
+    ("mit", "mit", r"MIT", ()),
+    ("mit", "expat", r"Expat", ()),
+    ("mit", "x11", r"X11", ()),
     ("apache", "apache", r"Apache(?: Software)?", ("1.0", "1.1", "2.0")),
-    ("gpl", "gnu", r"GNU General Public|GNU GPL", ("1", "2", "3")),
-    ("gpl", "gpl", r"GPL", ("1", "2", "3")),
-    ("lgpl", "gnu", r"GNU (?:Lesser|Library) General Public|GNU LGPL", ("2", "2.1", "3")),
-    ("lgpl", "lgpl", r"LGPL", ("2", "2.1", "3")),
-    ("agpl", "affero", r"(?:GNU )?Affero General Public", ("1", "3")),
-    ("agpl", "agpl", r"AGPL", ("1", "3")),
+    ("gpl", "gnu", r"GNU General Public|GNU GPL", ("1", "1.0", "2", "2.0", "3", "3.0")),
+    ("gpl", "gpl", r"GPL", ("1", "1.0", "2", "2.0", "3", "3.0")),
+    ("lgpl", "gnu", r"GNU (?:Lesser|Library) General Public|GNU LGPL", ("2", "2.0", "2.1", "3", "3.0")),
+    ("lgpl", "lgpl", r"LGPL", ("2", "2.0", "2.1", "3", "3.0")),
+    ("agpl", "affero", r"(?:GNU )?Affero General Public", ("1", "1.0", "3", "3.0")),
+    ("agpl", "agpl", r"(?:GNU )?AGPL", ("1", "1.0", "3", "3.0")),
     ("gfdl", "gnu", r"GNU Free Documentation", ("1.1", "1.2", "1.3")),
     ("bsd", "bsd", r"(?:New |Simplified |Revised |Modified )?BSD", ("0", "2", "3", "4")),
     ("mpl", "mozilla", r"Mozilla Public", ("1.0", "1.1", "2.0")),
@@ -66,15 +68,19 @@ NAMES = (
     ("sspl", "sspl", r"SSPL", ("1",)),
     ("elastic", "elastic", r"Elastic", ("2.0",)),
     ("cc0", "cc0", r"CC0", ("1.0",)),
-    ("cc-by-nc-nd", "cc", r"CC[ -]BY-NC-ND", ("2.0", "3.0", "4.0")),
-    ("cc-by-nc-sa", "cc", r"CC[ -]BY-NC-SA", ("2.0", "3.0", "4.0")),
-    ("cc-by-nc", "cc", r"CC[ -]BY-NC", ("2.0", "3.0", "4.0")),
-    ("cc-by-nd", "cc", r"CC[ -]BY-ND", ("2.0", "3.0", "4.0")),
-    ("cc-by-sa", "cc", r"CC[ -]BY-SA", ("2.0", "3.0", "4.0")),
-    ("cc-by", "cc", r"CC[ -]BY", ("2.0", "3.0", "4.0")),
+    ("cc-by-nc-nd", "by-nc-nd", r"CC[ -]BY-NC-ND", ("2.0", "3.0", "4.0")),
+    ("cc-by-nc-sa", "by-nc-sa", r"CC[ -]BY-NC-SA", ("2.0", "3.0", "4.0")),
+    ("cc-by-nc", "by-nc", r"CC[ -]BY-NC", ("2.0", "3.0", "4.0")),
+    ("cc-by-nd", "by-nd", r"CC[ -]BY-ND", ("2.0", "3.0", "4.0")),
+    ("cc-by-sa", "by-sa", r"CC[ -]BY-SA", ("2.0", "3.0", "4.0")),
+    ("cc-by", "cc-by", r"CC-BY", ("2.0", "3.0", "4.0")),
+    ("cc-by", "cc by", r"CC BY", ("2.0", "3.0", "4.0")),
     ("creative-commons", "creative", r"Creative Commons(?: Attribution)?(?:[ -](?:NonCommercial|ShareAlike|NoDerivatives))*", ("2.0", "3.0", "4.0")),
 )
 
+# Names of programs too: a version of one is a licence only in a text that speaks of licences.
+PROGRAMS = {"python", "php", "perl", "elastic"}
+
 # Statements that name no licence family.
 STATEMENTS = (
     ("proprietary", "all rights", r"\bAll rights reserved\b"),
@@ -84,18 +90,24 @@ STATEMENTS = (
     ("spdx", "spdx", r"\bSPDX-License-Identifier: ?[\w.+-]+"),
 )
 
-_ANY = r"(?i)licen[cs]e|\bcc[ -]by|copyright|all rights|proprietary|public domain|spdx"
 
+def rules() -> list[tuple[int, str, str, str, str]]:
+    """Priority, label, two keywords and pattern of every rule: the more exact its form, the higher it ranks.
 
-def rules() -> list[tuple[int, str, str, str]]:
-    """Priority, label, keyword and pattern of every rule: the more exact its form, the higher it ranks."""
+    Whatever a pattern matches contains the first keyword. The second one has
+    to stand somewhere in the text; it may be empty.
+    """
     found = []
     for label, keyword, name, versions in NAMES:
         name = f"(?:{name})"
         forms = [(3, rf"\b{name} Licen[cs]e\b"), (2, rf"\blicen[cs]ed under (?:the )?{name}\b"), (1, rf"\b{name}[ -]licen[cs]ed\b")]
-        forms += [(5, rf"\b{name}(?: Licen[cs]e)?,? ?-?(?:version |v\.? ?)?{v.replace('.', '[.]')}(?![\w.]*\d)") for v in versions]
-        found += [(priority, label, keyword, "(?i)" + form) for priority, form in forms]
-    return found + [(0, label, keyword, "(?i)" + form) for label, keyword, form in STATEMENTS]
+        found += [(priority, label, keyword, "licen", form) for priority, form in forms]
+        if versions:
+            version = "|".join(v.replace(".", "[.]") for v in versions)
+            form = rf"\b{name}(?: Licen[cs]e)?,? ?-?(?:version |v\.? ?)?(?:{version})(?![\w.]*\d)"
+            found.append((5, label, keyword, "licen" if label in PROGRAMS else "", form))
+    found += [(0, label, keyword, "", form) for label, keyword, form in STATEMENTS]
+    return [(*rule, "(?i)" + form) for *rule, form in found]
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
@@ -130,7 +142,7 @@ def detect(docs: DataFrame) -> DataFrame:
         F.when(some, words(before("?"))).alias("first_word"),
         F.when(some, words(before(""))).alias("last_word"),
         base.alias("base"),
-        F.when(text.rlike(_ANY), _detections(text)).alias("found"),
+        _detections(text).alias("found"),
     )
     return _suppress(counted)
 
@@ -141,10 +153,10 @@ def _label(place: Column) -> Column:
 
 
 def _detections(text: Column) -> Column:
-    """All places of the rules whose keyword the text has, as structs."""
-    known = F.array(*(F.struct(F.lit(p).alias("priority"), F.lit(label).alias("label"), F.lit(k).alias("keyword"), F.lit(r).alias("pattern")) for p, label, k, r in rules()))
-    low = F.lower(text)
-    able = F.filter(known, lambda r: F.contains(low, r["keyword"]))
+    """All places of the rules whose keywords the text has, as structs."""
+    names = ("priority", "label", "keyword", "context", "pattern")
+    known = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in zip(names, rule))) for rule in rules()))
+    keywords = F.array(*(F.lit(k) for k in sorted({k for rule in rules() for k in rule[2:4]})))
 
     def places(rule: Column) -> Column:
         hits = F.regexp_extract_all(text, rule["pattern"], F.lit(0))
@@ -161,7 +173,11 @@ def _detections(text: Column) -> Column:
             ),
         )
 
-    return F.flatten(F.transform(able, places))
+    # A value bound by transform is computed once a text, not once a rule.
+    once = lambda value, use: F.transform(F.array(value), use)[0]
+    has = once(F.lower(text), lambda low: F.filter(keywords, lambda k: F.contains(low, k)))
+    able = lambda has: F.filter(known, lambda r: F.array_contains(has, r["keyword"]) & F.array_contains(has, r["context"]))
+    return once(has, lambda has: F.flatten(F.transform(able(has), places)))
 
 
 def _suppress(counted: DataFrame) -> DataFrame:
