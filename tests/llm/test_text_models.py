@@ -90,6 +90,20 @@ def test_licence_names_without_the_word_licence(spark):
     assert dict(zip(expected, found_labels(spark, expected))) == expected
 
 
+def test_licence_texts_without_a_name(spark):
+    expected = {
+        "Redistribution and use in source and binary forms, with or without\n * modification, are permitted": "bsd",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+        "Permission is hereby granted, free of charge, to any person or organization\n# obtaining a copy of the software and accompanying documentation": "boost",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "The Software shall be used for Good, not Evil.": "json",
+    }
+    assert dict(zip(expected, found_labels(spark, expected))) == expected
+    sentences = [sentence for _, sentence in licenses.SENTENCES]
+    for (label, _), labels in zip(licenses.SENTENCES, found_labels(spark, sentences)):
+        assert label in labels.split(",")
+
+
 @pytest.mark.parametrize(
     "job,label,least", [(quality.quality_scores, "quality", 0.97), (toxicity.toxicity_scores, "toxic", 0.85), (language.document_languages, None, 0.97)]
 )

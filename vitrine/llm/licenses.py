@@ -81,6 +81,95 @@ NAMES = (
 # Names of programs too: a version of one is a licence only in a text that speaks of licences.
 PROGRAMS = {"python", "php", "perl", "elastic"}
 
+# Sentences that tell a licence by its wording, as words without signs. A longer one that contains another wins.
+SENTENCES = (
+    ("mit", "permission is hereby granted free of charge"),
+    ("mit", "to deal in the software without restriction including without limitation the rights to use"),
+    ("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    ("ncsa", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal with the software without restriction"),
+    ("unicode", "permission is hereby granted free of charge to any person obtaining a copy of the unicode data files"),
+    ("unicode", "permission is hereby granted free of charge to any person obtaining a copy of data files and any associated documentation"),
+    ("ofl", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("ofl", "neither the font software nor any of its individual components"),
+    ("ofl", "to stimulate worldwide development of collaborative font projects"),
+    ("boost", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("boost", "solely in the form of machine executable object code generated by a source language processor"),
+    ("bsd", "redistribution and use in source and binary forms"),
+    ("bsd", "redistributions of source code must retain the above copyright notice"),
+    ("bsd", "redistributions in binary form must reproduce the above copyright notice"),
+    ("bsd", "names of its contributors may be used to endorse or promote products derived from this software"),
+    ("bsd", "this software is provided by the copyright holders and contributors as is"),
+    ("bsd", "all advertising materials mentioning features or use of this software must display the following acknowledgement"),
+    ("bsd", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice"),
+    ("isc", "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted"),
+    ("hpnd", "permission to use copy modify and distribute this software and its documentation for any purpose and without fee is hereby granted"),
+    ("postgresql", "for any purpose without fee and without a written agreement is hereby granted"),
+    ("apache", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis"),
+    ("apache", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable"),
+    ("apache", "you must cause any modified files to carry prominent notices stating that you changed the files"),
+    ("apache", "terms and conditions for use reproduction and distribution"),
+    ("apache", "this product includes software developed by the apache software foundation"),
+    ("gpl", "modify it under the terms of the gnu general public license"),
+    ("gpl", "the gnu general public license is intended to guarantee your freedom to share and change"),
+    ("gpl", "general public license does not permit incorporating your program into proprietary programs"),
+    ("gpl", "you must cause any work that you distribute or publish that in whole or in part contains or is derived from the program"),
+    ("lgpl", "modify it under the terms of the gnu lesser general public license"),
+    ("lgpl", "modify it under the terms of the gnu library general public license"),
+    ("lgpl", "we are referring to freedom of use not price"),
+    ("lgpl", "contains no derivative of any portion of the library but is designed to work with the library"),
+    ("lgpl", "this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu general public license"),
+    ("agpl", "modify it under the terms of the gnu affero general public license"),
+    ("agpl", "specifically designed to ensure cooperation with the community in the case of network server software"),
+    ("agpl", "must prominently offer all users interacting with it remotely through a computer network"),
+    ("gfdl", "modify this document under the terms of the gnu free documentation license"),
+    ("gfdl", "to make a manual textbook or other functional and useful document free in the sense of freedom"),
+    ("mpl", "this source code form is subject to the terms of the mozilla public license"),
+    ("mpl", "if a copy of the mpl was not distributed with this file"),
+    ("mpl", "the contents of this file are subject to the mozilla public license"),
+    ("epl", "the accompanying program is provided under the terms of this eclipse public license"),
+    ("epl", "made available under the terms of the eclipse public license"),
+    ("cpl", "the accompanying program is provided under the terms of this common public license"),
+    ("cddl", "subject to the terms of the common development and distribution license"),
+    ("cddl", "include this cddl header in each file"),
+    ("apsl", "subject to the apple public source license"),
+    ("zlib", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("zlib", "the origin of this software must not be misrepresented"),
+    ("zlib", "altered source versions must be plainly marked as such"),
+    ("artistic", "the intent of this document is to state the conditions under which a package may be copied"),
+    ("artistic", "this license establishes the terms under which a given free software package may be copied"),
+    ("artistic", "verbatim copies of the source form of the standard version of this package"),
+    ("ruby", "you may make and give away verbatim copies of the source form of the software without restriction"),
+    ("eupl", "this european union public licence the eupl applies to the work"),
+    ("cecill", "this software is governed by the cecill"),
+    ("python", "this license agreement is between the python software foundation"),
+    ("python", "psf hereby grants licensee a nonexclusive royalty free world wide license"),
+    ("php", "this product includes php software freely available from"),
+    ("php", "the name php must not be used to endorse or promote products derived from this software"),
+    ("openssl", "software developed by the openssl project for use in the openssl toolkit"),
+    ("ijg", "this software is based in part on the work of the independent jpeg group"),
+    ("vim", "there are no restrictions on distributing unmodified copies of vim"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("unlicense", "anyone is free to copy modify publish use compile sell or distribute this software"),
+    ("wtfpl", "you just do what the fuck you want to"),
+    ("beerware", "if we meet some day and you think this stuff is worth it you can buy me a beer in return"),
+    ("json", "the software shall be used for good not evil"),
+    ("mulan", "you can use this software according to the terms and conditions of the mulan"),
+    ("ms-rl", "for any file you distribute that contains code from the software in source code or binary format you must provide recipients the source code to that file"),
+    ("odbl", "is made available under the open database license"),
+    ("sspl", "if you make the functionality of the program or a modified version available to third parties as a service"),
+    ("elastic", "you may not provide the software to third parties as a hosted or managed service"),
+    ("busl", "redistribute and make non production use of the licensed work"),
+    ("cc0", "has dedicated the work to the public domain by waiving all of his or her rights to the work"),
+    ("cc0", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives abandons and surrenders"),
+    ("creative-commons", "this work is licensed under a creative commons"),
+    ("creative-commons", "the work as defined below is provided under the terms of this creative commons public license"),
+    ("creative-commons", "by exercising the licensed rights defined below you accept and agree to be bound by the terms and conditions of this creative commons"),
+    ("proprietary", "unauthorized copying of this file via any medium is strictly prohibited"),
+    ("proprietary", "this software is the confidential and proprietary information of"),
+    ("proprietary", "you may not reverse engineer decompile or disassemble"),
+)
+
 # Statements that name no licence family.
 STATEMENTS = (
     ("proprietary", "all rights", r"\bAll rights reserved\b"),
@@ -106,6 +195,10 @@ def rules() -> list[tuple[int, str, str, str, str]]:
             version = "|".join(v.replace(".", "[.]") for v in versions)
             form = rf"\b{name}(?: Licen[cs]e)?,? ?-?(?:version |v\.? ?)?(?:{version})(?![\w.]*\d)"
             found.append((5, label, keyword, "licen" if label in PROGRAMS else "", form))
+    for label, sentence in SENTENCES:
+        # Signs, line breaks and comment marks may stand between the words.
+        words = sentence.split()
+        found.append((5, label, max(words, key=len), "", r"\b" + r"[\W_]+".join(words) + r"\b"))
     found += [(0, label, keyword, "", form) for label, keyword, form in STATEMENTS]
     return [(*rule, "(?i)" + form) for *rule, form in found]
 
