@@ -104,6 +104,15 @@ def test_licence_texts_without_a_name(spark):
         assert label in labels.split(",")
 
 
+def test_spdx_tags_give_the_licences_they_name(spark):
+    expected = {
+        "// SPDX-License-Identifier: Apache-2.0": "apache", "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier:GPL-2.0-or-later": "gpl",
+        "SPDX-License-Identifier: (MIT OR BSD-3-Clause) AND ISC": "bsd,isc,mit", "SPDX-License-Identifier: CC-BY-SA-4.0": "cc-by-sa",
+        "SPDX-License-Identifier: LicenseRef-Own": "spdx", "SPDX-License-Identifier: MITRE": "spdx", "SPDX-License-Identifier: CC-BY-NC-4.0": "cc-by-nc",
+    }
+    assert dict(zip(expected, found_labels(spark, expected))) == expected
+
+
 @pytest.mark.parametrize(
     "job,label,least", [(quality.quality_scores, "quality", 0.97), (toxicity.toxicity_scores, "toxic", 0.85), (language.document_languages, None, 0.97)]
 )

@@ -170,13 +170,27 @@ SENTENCES = (
     ("proprietary", "you may not reverse engineer decompile or disassemble"),
 )
 
+# How identifiers in SPDX tags begin.
+SPDX = (
+    ("mit", "MIT"), ("apache", "Apache"), ("gpl", "GPL"), ("lgpl", "LGPL"), ("agpl", "AGPL"), ("gfdl", "GFDL"), ("bsd", "BSD"), ("bsd", "0BSD"),
+    ("mpl", "MPL"), ("epl", "EPL"), ("cpl", "CPL"), ("cddl", "CDDL"), ("apsl", "APSL"), ("isc", "ISC"), ("zlib", "Zlib"), ("artistic", "Artistic"),
+    ("boost", "BSL"), ("busl", "BUSL"), ("eupl", "EUPL"), ("ofl", "OFL"), ("osl", "OSL"), ("afl", "AFL"), ("python", "Python"), ("python", "PSF"),
+    ("php", "PHP"), ("ruby", "Ruby"), ("postgresql", "PostgreSQL"), ("openssl", "OpenSSL"), ("unlicense", "Unlicense"), ("wtfpl", "WTFPL"),
+    ("ms-pl", "MS-PL"), ("ms-rl", "MS-RL"), ("odbl", "ODbL"), ("cecill", "CECILL"), ("json", "JSON"), ("sspl", "SSPL"), ("elastic", "Elastic"),
+    ("ncsa", "NCSA"), ("unicode", "Unicode"), ("hpnd", "HPND"), ("ijg", "IJG"), ("vim", "Vim"), ("beerware", "Beerware"), ("mulan", "MulanPSL"),
+    ("cc0", "CC0"), ("cc-by-nc-nd", "CC-BY-NC-ND"), ("cc-by-nc-sa", "CC-BY-NC-SA"), ("cc-by-nc", "CC-BY-NC(?!-[a-z])"),
+    ("cc-by-nd", "CC-BY-ND"), ("cc-by-sa", "CC-BY-SA"), ("cc-by", "CC-BY(?!-[a-z])"),
+)
+# A tag up to one of its identifiers; bounded, as it is looked for backwards.
+_TAG = r"\bSPDX-License-Identifier:[ \t(]{0,4}" + r"(?:[\w.+:-]{1,64}[ \t)]{1,4}(?:OR|AND|WITH)[ \t(]{1,4})?" * 9
+_REST = r"(?:[-+](?:[\w.+-]*[\w+])?)?(?!\w)"
+
 # Statements that name no licence family.
 STATEMENTS = (
     ("proprietary", "all rights", r"\bAll rights reserved\b"),
     ("proprietary", "proprietary", r"\bproprietary (?:and confidential|licen[cs]e|software)\b"),
     ("public-domain", "public domain", r"\b(?:released|placed|dedicated) (?:in|into|to) the public domain\b"),
     ("copyright", "copyright", r"\bCopyright (?:\(c\)|©)? ?\d{4}\b"),
-    ("spdx", "spdx", r"\bSPDX-License-Identifier: ?[\w.+-]+"),
 )
 
 
@@ -199,6 +213,10 @@ def rules() -> list[tuple[int, str, str, str, str]]:
         # Signs, line breaks and comment marks may stand between the words.
         words = sentence.split()
         found.append((5, label, max(words, key=len), "", r"\b" + r"[\W_]+".join(words) + r"\b"))
+    for label, name in SPDX:
+        found.append((5, label, "spdx", name.split("(")[0].lower(), rf"(?<![\w.+-])(?={name})(?<={_TAG}){name}{_REST}"))
+    named = "|".join(name for _, name in SPDX)
+    found.append((0, "spdx", "spdx", "", rf"(?!{_TAG}(?:{named}){_REST})\bSPDX-License-Identifier:[ \t(]*[\w.+-]+"))
     found += [(0, label, keyword, "", form) for label, keyword, form in STATEMENTS]
     return [(*rule, "(?i)" + form) for *rule, form in found]
 
