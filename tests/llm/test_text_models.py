@@ -4,6 +4,7 @@ import gzip
 import uuid
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +54,14 @@ def test_search_matches_all_pairs_on_few_vectors(spark):
     assert got.select("query_id").distinct().count() == 2
 
 
+def test_few_vectors_still_fill_the_answer(spark):
+    draw = np.random.default_rng(1)
+    rows = [(i, draw.standard_normal(length).tolist()) for i, length in enumerate([32] * 24 + [16] * 12)]
+    got = neighbours.nearest(spark.createDataFrame(rows, "vec_id LONG, embedding ARRAY<FLOAT>"), F.lit(True), 20)
+    found = {r.query_id: r["count"] for r in got.groupBy("query_id").count().collect()}
+    assert found == {i: 20 if i < 24 else 11 for i in range(36)}
+
+
 def test_archive_round_trip(spark):
     pages = [(1, "http://a\r\nx", "<p>é\r\n\r\n</p>"), (2, None, "<p>é\r\n\r\n</p>"), (3, "u", None), (4, "u", "other")]
     records = warc.page_records(spark.createDataFrame(pages, "page_id LONG, url STRING, html STRING"))

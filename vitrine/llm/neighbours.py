@@ -67,7 +67,7 @@ def nearest(vectors: DataFrame, query: Column, k: int, candidates: float = CANDI
         if len(stored) and len(asking):
             ids, vectors = _matrix(stored)
             forest = Forest(vectors, trees)
-            for query_id, query, near in zip(*_matrix(asking), forest.candidates(_matrix(asking)[1], candidates)):
+            for query_id, query, near in zip(*_matrix(asking), forest.candidates(_matrix(asking)[1], candidates, k + 1)):
                 near = near[ids[near] != query_id]
                 score = vectors[near] @ query
                 if len(near) > k:
@@ -115,9 +115,9 @@ class Forest:
                 out[tree] = (out[tree] << np.uint64(4)) | character
         return out
 
-    def candidates(self, queries: np.ndarray, share: float):
-        """For each query the numbers of the vectors found on the way up, at least ``share`` of all."""
-        wanted, strings = int(np.ceil(share * self.size)), self.strings(queries)
+    def candidates(self, queries: np.ndarray, share: float, least: int):
+        """For each query the numbers of the vectors found on the way up: at least ``share`` of all and ``least``, if there are so many."""
+        wanted, strings = min(self.size, max(int(np.ceil(share * self.size)), least)), self.strings(queries)
         low = np.zeros((CHARACTERS + 1, self.trees, len(queries)), dtype=np.int32)
         high = np.full_like(low, self.size)
         for length in range(1, CHARACTERS + 1):
