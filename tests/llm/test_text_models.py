@@ -139,6 +139,16 @@ def test_toxic_words_in_disguise_and_exceptions():
     assert lexicon.score("the trash can") < 0.5 and lexicon.score(None) < 0.5
 
 
+def test_built_in_words_at_any_place_and_with_endings():
+    lexicon = toxicity.Lexicon(toxicity.built_in(), (2.0, 0.0, 0.0, -1.0))
+    # Made-up insults.
+    for text in ("1diot", "5tupid", "you 5cum", "7rash!", "what idiots", "morons", "idiot$", "foolish_1diots"):
+        assert lexicon.score(text) > 0.5, text
+    for text in ("the class clowns", "two trash cans", "in 1500 or 7 of 10"):
+        assert lexicon.score(text) < 0.5, text
+    assert toxicity.fold("In 1984, $100 @ 5") == " in 1984 100 5 "
+
+
 def test_models_without_labels(spark):
     none = spark.createDataFrame([], "text BINARY, label INT")
     docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id LONG, text STRING")

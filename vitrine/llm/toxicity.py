@@ -36,12 +36,15 @@ SEEDS = (
     "loser", "moron", "pathetic", "scum", "shameful", "stupid", "trash", "ugly", "useless", "vermin", "worthless",
 )
 SEED_WEIGHT = 2.5
+ENDINGS = ("", "s", "es", "ish", "ic", "ity", "ly", "ally", "ness")
 
 # Phrases in which words of abuse are none.
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "class clown", "sore loser rule", "stupid simple")
 
 _START = 5
-_OBFUSCATED = re.compile(r"(?<=[a-z])[013457@$]+(?=[a-z])|[@$](?=[a-z])")
+# A word with digits or signs that can stand for letters, and a letter.
+_DISGUISED = re.compile(r"(?<![\w@$])[^\W013457]*+[013457@$][\w@$]*+")
+_LETTER = re.compile(r"[^\W\d]")
 _GAP = re.compile(r"[\W_]+")
 
 
@@ -55,9 +58,12 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fold(text: str | None) -> str:
-    """Lower-cased words between single blanks, with look-alikes and substitutes turned to letters; null is empty."""
-    low = (text or "").lower().translate(HOMOGLYPHS)
-    low = _OBFUSCATED.sub(lambda m: m[0].translate(SUBSTITUTES), low)
+    """Lower-cased words between single blanks, with look-alikes and substitutes turned to letters; null is empty.
+
+    Numbers without a letter stay as they are.
+    """
+    low = (text or "").lower().translate(HOMOGLYPHS).replace("_", " ")
+    low = _DISGUISED.sub(lambda m: m[0].translate(SUBSTITUTES) if _LETTER.search(m[0]) else m[0], low)
     return f" {_GAP.sub(' ', low)} "
 
 
@@ -67,6 +73,11 @@ def terms(folded: str) -> set[str]:
     return {f" {w} " for w in words} | {f" {w[:_START]}" for w in words if len(w) > _START}
 
 
+def built_in() -> dict[str, float]:
+    """The words that need no labelled document, with their common endings."""
+    return {f" {word}{ending} ": SEED_WEIGHT for word in SEEDS for ending in ENDINGS}
+
+
 class Lexicon:
     """Weighted terms and exceptions in one automaton, and the line between toxic and clean."""
 
@@ -75,7 +86,7 @@ class Lexicon:
         self.automaton = ahocorasick.Automaton()
         for term, weight in weights.items():
             self.automaton.add_word(term, (len(term), weight))
-        for phrase in exceptions:
+        for phrase in (p + ending for p in exceptions for ending in ("", "s")):
             self.automaton.add_word(f" {phrase} ", (len(phrase) + 2, None))
         self.automaton.make_automaton()
 
@@ -131,7 +142,7 @@ def fit(sample: DataFrame, size: int = LEXICON) -> Lexicon:
         .orderBy(F.desc(F.col("toxic") * F.col("weight")), "term")
         .limit(size)
     )
-    lexicon = Lexicon({f" {w} ": SEED_WEIGHT for w in SEEDS} | {r.term: r.weight for r in best.collect()})
+    lexicon = Lexicon(built_in() | {r.term: r.weight for r in best.collect()})
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
