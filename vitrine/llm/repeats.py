@@ -47,13 +47,19 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_repeats(
-    docs: DataFrame, length: int = LENGTH, part_bytes: int = PART_BYTES, common_parts: int = COMMON_PARTS
+    docs: DataFrame,
+    length: int = LENGTH,
+    part_bytes: int = PART_BYTES,
+    common_parts: int = COMMON_PARTS,
+    whole_characters: bool = False,
 ) -> DataFrame:
     """Remove each byte of ``docs (doc_id, text, ...)`` covered by ``length`` bytes that start in a document of smaller id.
 
     Returns one row per input row: ``row``, a struct of all columns but
     ``text``; ``kept``, the remaining bytes; ``removed``, the cut runs as
     ``[start, end)`` byte positions. Matches are judged on the input texts.
+    With ``whole_characters``, a character that a cut would split goes whole,
+    so that what is kept is text again.
     A null text counts as empty. A row without an id comes after all others;
     rows of one id don't take from each other.
     """
@@ -77,7 +83,7 @@ def without_repeats(
     blocks = by_part.cogroup(shared.groupBy("part")).applyInArrow(_deal_blocks(length, parts), _BLOCKS)
     spans = blocks.groupBy("bucket").applyInArrow(_sort_blocks(length), "part INT, refs BINARY, starts BINARY, ends BINARY")
     out = StructType([rows.schema["row"], StructField("kept", BinaryType()), StructField("removed", _SPANS)])
-    return by_part.cogroup(spans.groupBy("part")).applyInArrow(_cut(length, out), out)
+    return by_part.cogroup(spans.groupBy("part")).applyInArrow(_cut(length, out, whole_characters), out)
 
 
 _BLOCKS = "bucket INT, part INT, keys BINARY, offsets BINARY, sizes BINARY, refs BINARY, docs BINARY, starts BINARY, text BINARY"
@@ -364,7 +370,16 @@ def _sort_blocks(length: int):
     return run
 
 
-def _cut(length: int, schema: StructType):
+def widen(gone: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Spread a cut over the UTF-8 characters that it splits; they have four bytes at most."""
+    inside = (text[1:] & 0xC0) == 0x80
+    for _ in range(3):
+        gone[1:] |= gone[:-1] & inside
+        gone[:-1] |= gone[1:] & inside
+    return gone
+
+
+def _cut(length: int, schema: StructType, whole_characters: bool):
     """Cut from each text what earlier documents have, in the same part or in others."""
 
     def run(table: pa.Table, spans: pa.Table) -> pa.Table:
@@ -387,6 +402,8 @@ def _cut(length: int, schema: StructType):
             np.add.at(cover, start[i:j], 1)
             np.add.at(cover, end[i:j], -1)
             gone = np.cumsum(cover)[:-1] > 0
+            if whole_characters and j > i:
+                gone = widen(gone, text)
             edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0))
             kept.append(text[~gone].tobytes())
             removed.append(edges.reshape(-1, 2).tolist())
