@@ -21,7 +21,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that rank below the quality threshold learned from ``labels``."""
     labels = spark.read.parquet(table_path(sf_dir, "labels")).where(~held_out("doc_id", 3, 1))
     model = quality.fit(labelled_sample(docs, labels, "quality", quality.SAMPLE_ROWS))
-    return quality.score(docs, model).where("score >= 0.5").select(docs.columns)
+    # The other columns travel as one, so that none is taken for the score.
+    others = F.struct(*[c for c in docs.columns if c != "text"])
+    scored = quality.score(docs.select("text", others.alias("row")), model)
+    return scored.where("score >= 0.5").select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,14 +34,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has; a document of which nothing but blanks is left goes."""
-    cut = repeats.without_repeats(docs)
-    # A cut may split a character; what is left of it goes too.
-    text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    changed = F.size("removed") > 0
-    rows = cut.select("row.*", F.when(changed, text).otherwise(F.col("kept").cast("string")).alias("text"), changed.alias("changed"))
-    rows = rows.where(~F.col("changed") | F.col("text").rlike(r"\S"))
-    return rows.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Cut passages that an earlier document has; a document of which nothing but blanks is left goes.
+
+    Characters that a cut would split go whole; all others stay as they are. A null text becomes empty.
+    """
+    cut = repeats.without_repeats(docs, whole_characters=True)
+    text = F.col("kept").cast("string")
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return cut.where((F.size("removed") == 0) | text.rlike(r"\S")).select(
+        *[(changed[c] if c in changed else F.col("row")[c]).alias(c) for c in docs.columns]
+    )
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
