@@ -51,6 +51,7 @@ JOBS = {
     "advertiser_count_by_day": lookups.advertiser_count_by_day,
     "export_rankings_csv": lookups.export_rankings_csv,
     "ingest_csv_uploads": uploads.ingest_csv_uploads,
+    "rank_uploaded_events": uploads.rank_uploaded_events,
     "upload_file_status": uploads.upload_file_status,
 }
 

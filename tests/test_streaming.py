@@ -10,6 +10,7 @@ from vitrine.operators import rankings as R
 from vitrine.operators.counts import click_impression_counts, view_counts
 from vitrine.operators.uploads import accepted_rows, classify_files
 from vitrine.session import new_run_folder
+from vitrine.sources.uploads import UploadLog
 from vitrine.streaming import jobs
 
 VIEWS = "advertiser_id STRING, product_id STRING, date STRING, received_at TIMESTAMP"
@@ -173,7 +174,7 @@ def test_uploads_offered_twice_load_once(spark):
     got = jobs.read_ingested(spark, f"{folder}/out")
     data, status = classify_files(spark.createDataFrame(first, schema))
     assert_same_rows(got, accepted_rows(data, status).collect())
-    rejected = spark.read.parquet(f"{folder}/out/quarantine").select("file_name", "reason").collect()
+    rejected = UploadLog(spark, f"{folder}/out").rejected().collect()
     assert [(r.file_name.split("/")[-1], r.reason) for r in rejected] == [("product_views-y.csv", "missing_column")]
     assert got.where(F.col("product_id") == "007").groupBy("file_name").count().where("count > 1").count() == 0
     assert got.where(F.col("product_id") == "007").count() == 2

@@ -91,7 +91,8 @@ def filter_active_events(spark: SparkSession, root: str, run_date: str = REPORT_
     return write_filtered_snapshots(ads, views, t.advertiser_ids, run_date, folder)
 
 
-def _rank_and_snapshot(ads, views, advertisers, run_date, folder, k, which=("views", "ctr")) -> dict[str, DataFrame]:
+def rank_and_snapshot(ads, views, advertisers, run_date, folder, k, which=("views", "ctr")) -> dict[str, DataFrame]:
+    """Write the run date's rankings as its snapshots and return them as read back."""
     spark = (ads if ads is not None else views).sparkSession
     parts = {}
     if "views" in which:
@@ -110,7 +111,7 @@ def top_products(
     t = tables(spark, root)
     _, views = validated_logs(t, ads=False)
     folder = output_folder(spark, "top_products", out)
-    return _rank_and_snapshot(None, views, t.advertiser_ids, run_date, folder, k, ("views",))["views"]
+    return rank_and_snapshot(None, views, t.advertiser_ids, run_date, folder, k, ("views",))["views"]
 
 
 def top_ctr(
@@ -120,7 +121,7 @@ def top_ctr(
     t = tables(spark, root)
     ads, _ = validated_logs(t, views=False)
     folder = output_folder(spark, "top_ctr", out)
-    return _rank_and_snapshot(ads, None, t.advertiser_ids, run_date, folder, k, ("ctr",))["ctr"]
+    return rank_and_snapshot(ads, None, t.advertiser_ids, run_date, folder, k, ("ctr",))["ctr"]
 
 
 def run_day(
@@ -151,7 +152,7 @@ def run_day(
         f_views = filtered.where(F.col("log") == "product_views")
         parts = _rank_prefiltered(f_ads, f_views, run_date, folder, k)
     else:
-        parts = _rank_and_snapshot(ads, views, t.advertiser_ids, run_date, folder, k)
+        parts = rank_and_snapshot(ads, views, t.advertiser_ids, run_date, folder, k)
     rankings = R.as_rankings(parts["views"], parts["ctr"])
     store.publish(rankings, staging_folder(spark, folder), dates=[run_date])
     return rankings

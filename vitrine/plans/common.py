@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.operators.events import assert_valid_dates_of
 from vitrine.session import new_run_folder
 from vitrine.sources.tables import Tables
+from vitrine.sources.uploads import UploadLog
 
 # Run date the reports and single-day jobs use unless told otherwise.
 REPORT_DATE = "2024-12-15"
@@ -15,8 +16,9 @@ SCHEDULE_START = "2024-11-29"
 SCHEDULE_END = "2024-12-31"
 
 
-def tables(spark: SparkSession, root: str) -> Tables:
-    return Tables(spark, root)
+def tables(spark: SparkSession, root: str, uploads: str | None = None) -> Tables:
+    """The tables of ``root``, with what was loaded into the upload log at ``uploads``."""
+    return Tables(spark, root, UploadLog(spark, uploads).rows() if uploads else None)
 
 
 def validated_logs(t: Tables, ads: bool = True, views: bool = True) -> tuple[DataFrame | None, DataFrame | None]:

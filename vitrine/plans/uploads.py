@@ -1,16 +1,14 @@
-"""Loading uploaded CSV files into the logs."""
+"""Loading uploaded CSV files, and rankings that count their rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from vitrine.operators.uploads import accepted_rows, classify_files
-from vitrine.plans.common import output_folder, tables
-
-ACCEPTED_SCHEMA = (
-    "file_name STRING, line_no BIGINT, kind STRING, advertiser_id STRING, product_id STRING, type STRING, date DATE"
-)
+from vitrine.operators.rankings import DEFAULT_K, as_rankings
+from vitrine.operators.uploads import classify_files
+from vitrine.plans.batch import rank_and_snapshot
+from vitrine.plans.common import SCHEDULE_END, output_folder, tables, validated_logs
+from vitrine.sources.uploads import UploadLog
 
 
 def upload_file_status(spark: SparkSession, root: str) -> DataFrame:
@@ -19,25 +17,29 @@ def upload_file_status(spark: SparkSession, root: str) -> DataFrame:
     return status
 
 
-def load_uploads(upload_lines: DataFrame, out: str) -> DataFrame:
-    """Quarantine rejected files and append accepted rows to the log of their kind.
+def ingest_csv_uploads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load every uploaded file by header name; rejected files are quarantined.
 
-    Returns the rows accepted in this load, read back from the staged batch.
+    ``out`` holds the upload log. Files that it has already are skipped.
+    Returns the rows of all accepted files of the log. Pass the folder as
+    ``uploads`` to the daily job, and they count in its rankings.
     """
-    spark = upload_lines.sparkSession
-    data, status = classify_files(upload_lines)
-    status.write.mode("overwrite").parquet(f"{out}/batch/status")
-    files = spark.read.parquet(f"{out}/batch/status")
-    files.where(F.col("status") == "rejected").select("file_name", "kind", "reason", "bad_dates").write.mode(
-        "append"
-    ).parquet(f"{out}/quarantine")
-    accepted_rows(data, files).write.mode("overwrite").parquet(f"{out}/batch/accepted")
-    batch = spark.read.schema(ACCEPTED_SCHEMA).parquet(f"{out}/batch/accepted")
-    batch.write.mode("append").partitionBy("kind").parquet(f"{out}/logs")
-    return batch
+    log = UploadLog(spark, output_folder(spark, "ingest_csv_uploads", out))
+    log.load(tables(spark, root).upload_lines)
+    return log.rows()
 
 
-def ingest_csv_uploads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Load every uploaded file by header name; rejected files are quarantined."""
-    folder = output_folder(spark, "ingest_csv_uploads", out)
-    return load_uploads(tables(spark, root).upload_lines, folder)
+def rank_uploaded_events(
+    spark: SparkSession, root: str, run_date: str = SCHEDULE_END, k: int = DEFAULT_K, out: str | None = None
+) -> DataFrame:
+    """From raw file to ranking: load new uploads, then rank the day from logs and uploads together.
+
+    Uploaded events join the logs and uploaded ids the allow-list. The upload
+    log lies in ``<out>/uploads``, the rankings are the run date's snapshot.
+    """
+    folder = output_folder(spark, "rank_uploaded_events", out)
+    ingest_csv_uploads(spark, root, f"{folder}/uploads")
+    t = tables(spark, root, f"{folder}/uploads")
+    ads, views = validated_logs(t)
+    parts = rank_and_snapshot(ads, views, t.advertiser_ids, run_date, folder, k)
+    return as_rankings(parts["views"], parts["ctr"])

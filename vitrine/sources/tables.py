@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vitrine.functions.dates import format_day
 from vitrine.sources.csv import read_csv, require_columns
 
 ADS_VIEWS = "ads_views"
@@ -19,6 +21,8 @@ ADVERTISER_IDS = "advertiser_ids"
 STORED_TOP_PRODUCTS = "stored_top_products"
 STORED_TOP_CTR = "stored_top_ctr_products"
 UPLOAD_LINES = "upload_lines"
+ADVERTISER_IDS_HISTORY = "advertiser_ids_history"
+SNAPSHOT_FILES = "snapshot_files"
 
 # Columns each input must hold, by table.
 REQUIRED_COLUMNS = {
@@ -40,6 +44,16 @@ CSV_TYPES = {
     STORED_TOP_PRODUCTS: TOP_PRODUCTS_SCHEMA,
     STORED_TOP_CTR: TOP_CTR_SCHEMA,
     UPLOAD_LINES: "line_no BIGINT",
+    ADVERTISER_IDS_HISTORY: "valid_from DATE, valid_to DATE",
+    SNAPSHOT_FILES: "size_bytes BIGINT, modified_at TIMESTAMP",
+}
+
+
+# Columns that uploaded rows bring to each table.
+UPLOADED = {
+    ADS_VIEWS: ("advertiser_id", "product_id", "type", "date"),
+    PRODUCT_VIEWS: ("advertiser_id", "product_id", "date"),
+    ADVERTISER_IDS: ("advertiser_id",),
 }
 
 
@@ -61,17 +75,35 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df
 
 
+def read_if_any(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet rows at ``path``; none if nothing was ever written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class Tables:
-    """Lazy handles on the tables of one folder."""
+    """Lazy handles on the tables of one folder.
+
+    ``uploads``, rows of an upload log, join the tables of their kind.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, uploads: DataFrame | None = None):
         self.spark = spark
         self.root = root
+        self.uploads = uploads
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        table = read_table(self.spark, self.root, name)
+        if self.uploads is None or name not in UPLOADED:
+            return table
+        own = self.uploads.where(F.col("kind") == name).withColumn("date", format_day("date")).select(*UPLOADED[name])
+        return table.unionByName(own, allowMissingColumns=True)
 
     @property
     def stored_top_ctr(self) -> DataFrame:

@@ -13,6 +13,7 @@ from vitrine.functions.dates import event_day, is_malformed_date, utc_instant
 from vitrine.operators.counts import KEYS, with_ctr
 from vitrine.operators.events import AD_TYPES, CLICK, IMPRESSION, keep_listed
 from vitrine.operators.rankings import DEFAULT_K, top_k
+from vitrine.sources.uploads import LINES_SCHEMA, UploadLog
 
 LOG_SCHEMA = {
     "ads_views": "advertiser_id STRING, product_id STRING, type STRING, date STRING, received_at TIMESTAMP",
@@ -189,54 +190,22 @@ def current_top_ctr(spark: SparkSession, out: str, k: int = DEFAULT_K) -> DataFr
 
 # ---------------------------------------------------------------- uploads
 
-UPLOAD_LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
-
-
 def read_upload_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving upload files, each Parquet file holding whole uploads' lines."""
-    return _file_stream(spark, UPLOAD_LINES_SCHEMA, files_per_trigger).parquet(folder)
+    """Lines of uploaded files as they arrive, as Parquet files."""
+    return _file_stream(spark, LINES_SCHEMA, files_per_trigger).parquet(folder)
 
 
 def stream_ingest_uploads(lines: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Load uploads as they arrive with the batch load's rules, each file once.
+    """Load uploads as they arrive into the upload log ``out``, each file once, by the batch load's rules.
 
-    Every handled file is recorded under ``<out>/handled``; a file offered
-    again is skipped. A re-run of the same micro-batch ignores its own
-    earlier records and overwrites its own outputs.
+    A file whose lines come in several micro-batches is judged again as a
+    whole with each of them. A repeated micro-batch adds nothing.
     """
-    from vitrine.operators.uploads import accepted_rows, classify_files
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # A file offered twice within one micro-batch counts once.
-        batch = batch.dropDuplicates(["file_name", "line_no"])
-        try:
-            handled = (
-                spark.read.schema("file_name STRING, batch_id INT")
-                .parquet(f"{out}/handled")
-                .where(F.col("batch_id") != batch_id)
-                .select("file_name")
-            )
-            batch = batch.join(handled, "file_name", "left_anti")
-        except Exception as missing:
-            if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
-                raise
-        data, status = classify_files(batch)
-        status.write.mode("overwrite").parquet(f"{out}/status/batch_id={batch_id}")
-        files = spark.read.parquet(f"{out}/status/batch_id={batch_id}")
-        files.where(F.col("status") == "rejected").write.mode("overwrite").parquet(
-            f"{out}/quarantine/batch_id={batch_id}"
-        )
-        accepted_rows(data, files).write.mode("overwrite").parquet(f"{out}/accepted/batch_id={batch_id}")
-        files.select("file_name").write.mode("overwrite").parquet(f"{out}/handled/batch_id={batch_id}")
-
-    return _start(lines, checkpoint, sink, once=once)
+    return _start(lines, checkpoint, lambda batch, _: UploadLog(batch.sparkSession, out).load(batch), once=once)
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(
-        "file_name STRING, line_no BIGINT, kind STRING, advertiser_id STRING, product_id STRING, type STRING, date DATE"
-    ).parquet(f"{out}/accepted").drop("batch_id")
+    return UploadLog(spark, out).rows()
 
 
 # ---------------------------------------------------------------- lateness
