@@ -15,6 +15,8 @@ TABLES = (
     "stored_top_products",
     "stored_top_ctr_products",
     "upload_lines",
+    "advertiser_ids_history",
+    "snapshot_files",
 )
 
 

@@ -16,6 +16,10 @@ JOBS = {
     "validate_event_dates": batch.validate_event_dates,
     "filter_active_events": batch.filter_active_events,
     "backfill_rankings": batch.backfill_rankings,
+    "backfill_with_past_allow_lists": batch.backfill_with_past_allow_lists,
+    "update_allow_list_history": batch.update_allow_list_history,
+    "backtest_recommendations": lookups.backtest_recommendations,
+    "ranking_snapshot_retention": lookups.ranking_snapshot_retention,
     "rankings_as_received": batch.rankings_as_received,
     "incremental_rankings_as_received": batch.incremental_rankings_as_received,
     "restated_rankings": batch.restated_rankings,

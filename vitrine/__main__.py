@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--start", default=SCHEDULE_START, help="first date of a range, or of an empty store (daily)")
         p.add_argument("--end", default=SCHEDULE_END)
         p.add_argument("--out", help="output folder for snapshots and staged batches")
+        p.add_argument("--uploads", help="upload log whose rows count too (daily); the output folder of ingest")
         p.add_argument("--no-filtered-snapshot", action="store_true", help="daily: skip writing the filtered logs")
     args = parser.parse_args(argv)
 
@@ -49,7 +50,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"{args.command} needs --store")
     if args.command == "daily":
         result = batch.daily_rankings(
-            spark, args.root, store, args.run_date, out=args.out, filtered_snapshot=not args.no_filtered_snapshot, first=args.start
+            spark, args.root, store, args.run_date, out=args.out, filtered_snapshot=not args.no_filtered_snapshot, first=args.start,
+            uploads=args.uploads,
         )
     elif args.command == "rerun":
         result = batch.rerun_daily_rankings(spark, args.root, store, args.run_date or REPORT_DATE, out=args.out)
@@ -60,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "backfill":
         result = batch.backfill_rankings(spark, args.root, args.start, args.end, out=args.out)
     elif args.command == "dedupe":
-        result = lookups.dedupe_published_rankings(spark, args.root, store, out=args.out)
+        result = lookups.dedupe_published_rankings(spark, args.root, store)
     else:
         result = uploads.ingest_csv_uploads(spark, args.root, out=args.out)
     summary = {r["model"] if "model" in r else "rows": r["n"] for r in _counts(result)}

@@ -18,7 +18,7 @@ from vitrine.operators.events import AD_TYPES, CLICK, IMPRESSION, counted_events
 KEYS = ["advertiser_id", "product_id"]
 
 
-def view_counts(views: DataFrame, advertisers: DataFrame, run_date: str | dt.date | None) -> DataFrame:
+def view_counts(views: DataFrame, advertisers: DataFrame | None, run_date: str | dt.date | None) -> DataFrame:
     """Counted product views per (advertiser_id, product_id), no cut."""
     return (
         counted_events(views.select("advertiser_id", "product_id", "date"), advertisers, run_date)
@@ -27,13 +27,13 @@ def view_counts(views: DataFrame, advertisers: DataFrame, run_date: str | dt.dat
     )
 
 
-def ad_events(ads: DataFrame, advertisers: DataFrame, run_date: str | dt.date | None) -> DataFrame:
+def ad_events(ads: DataFrame, advertisers: DataFrame | None, run_date: str | dt.date | None) -> DataFrame:
     """Counted ad rows whose type is exactly 'click' or 'impression'."""
     typed = ads.select("advertiser_id", "product_id", "type", "date").where(F.col("type").isin(*AD_TYPES))
     return counted_events(typed, advertisers, run_date)
 
 
-def click_impression_counts(ads: DataFrame, advertisers: DataFrame, run_date: str | dt.date | None) -> DataFrame:
+def click_impression_counts(ads: DataFrame, advertisers: DataFrame | None, run_date: str | dt.date | None) -> DataFrame:
     """Clicks and impressions per pair in one conditional aggregate.
 
     Pairs with only one of the two are kept with the other at 0.
@@ -53,14 +53,14 @@ def with_ctr(counts: DataFrame) -> DataFrame:
     return counts.where((F.col("clicks") >= 1) & (F.col("impressions") >= 1)).withColumn("ctr", ctr())
 
 
-def product_ctr(ads: DataFrame, advertisers: DataFrame, run_date: str | dt.date | None) -> DataFrame:
+def product_ctr(ads: DataFrame, advertisers: DataFrame | None, run_date: str | dt.date | None) -> DataFrame:
     return with_ctr(click_impression_counts(ads, advertisers, run_date))
 
 
 def counted_rows(
     ads: DataFrame,
     views: DataFrame,
-    advertisers: DataFrame,
+    advertisers: DataFrame | None,
     run_date: str | dt.date | None = None,
 ) -> DataFrame:
     """Counted rows of both logs on one narrow schema, before any aggregate.
@@ -93,7 +93,7 @@ def summed(rows: DataFrame, *keys: str) -> DataFrame:
 def daily_event_counts(
     ads: DataFrame,
     views: DataFrame,
-    advertisers: DataFrame,
+    advertisers: DataFrame | None,
     run_date: str | dt.date | None = None,
 ) -> DataFrame:
     """Views, clicks and impressions per (advertiser, product, event_day).

@@ -30,8 +30,10 @@ def listed_ids(advertisers: DataFrame) -> DataFrame:
     return advertisers.select("advertiser_id").where(F.col("advertiser_id").isNotNull())
 
 
-def keep_listed(events: DataFrame, advertisers: DataFrame) -> DataFrame:
-    """Rows whose advertiser_id exactly equals a listed id (left semi join)."""
+def keep_listed(events: DataFrame, advertisers: DataFrame | None) -> DataFrame:
+    """Rows whose advertiser_id exactly equals a listed id (left semi join); without a list, all rows with an id."""
+    if advertisers is None:
+        return events.where(F.col("advertiser_id").isNotNull())
     return events.join(listed_ids(advertisers), "advertiser_id", "left_semi")
 
 
@@ -60,7 +62,7 @@ def assert_valid_dates_of(logs: dict[str, DataFrame]) -> None:
 
 def active_events(
     log: DataFrame,
-    advertisers: DataFrame,
+    advertisers: DataFrame | None,
     run_date: str | dt.date | None = None,
 ) -> DataFrame:
     """Rows of listed advertisers with an ISO date (on or before ``run_date``).
@@ -76,7 +78,7 @@ def active_events(
 
 def counted_events(
     log: DataFrame,
-    advertisers: DataFrame,
+    advertisers: DataFrame | None,
     run_date: str | dt.date | None = None,
 ) -> DataFrame:
     """Active events that a ranking counts: additionally a non-null product."""

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import as_date
+from vitrine.operators.allow_lists import keep_listed_on_date
 from vitrine.operators.counts import KEYS, click_impression_counts, view_counts, with_ctr
 from vitrine.operators.events import AD_TYPES, CLICK, IMPRESSION, counted_events
 
@@ -239,19 +240,16 @@ def backfill_rankings(
 def backfill_with_allow_list_history(
     ads: DataFrame,
     views: DataFrame,
-    membership: DataFrame,
+    periods: DataFrame,
     start: str | dt.date,
     end: str | dt.date,
     k: int = DEFAULT_K,
 ) -> DataFrame:
     """Backfill where each run date uses the allow-list as it stood that day.
 
-    ``membership`` holds (advertiser_id, date) for every day an advertiser
-    was listed. An advertiser's ranking on a day depends only on its own
-    events, so this is the backfill over everyone ever listed, kept where
-    the advertiser was listed on that run date.
+    ``periods`` holds (advertiser_id, valid_from, valid_to). An advertiser's
+    ranking on a day depends only on its own events, so this is the backfill
+    over everyone ever listed, kept where the advertiser was listed on that
+    run date.
     """
-    ever = membership.select("advertiser_id").distinct()
-    return backfill_rankings(ads, views, ever, start, end, k).join(
-        membership.select("advertiser_id", "date").distinct(), ["advertiser_id", "date"], "left_semi"
-    ).select(*RANKING_COLUMNS)
+    return keep_listed_on_date(backfill_rankings(ads, views, periods, start, end, k), periods).select(*RANKING_COLUMNS)

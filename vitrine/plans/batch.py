@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 from vitrine.functions.dates import as_date, event_day, text_between, utc_literal
 from vitrine.operators import counts as C
 from vitrine.operators import rankings as R
-from vitrine.operators.events import EVENT_COLUMNS, active_events, as_event_log, assert_valid_dates_of, counted_events
+from vitrine.operators.allow_lists import PERIODS_SCHEMA, update_periods
+from vitrine.operators.events import (
+    EVENT_COLUMNS,
+    active_events,
+    as_event_log,
+    assert_valid_dates_of,
+    counted_events,
+    keep_listed,
+)
 from vitrine.operators.log_audits import date_problems
 from vitrine.plans.common import REPORT_DATE, SCHEDULE_END, SCHEDULE_START, output_folder, tables, validated_logs
 from vitrine.sources.snapshots import (
@@ -26,7 +34,8 @@ from vitrine.sources.snapshots import (
     write_snapshots_by_date,
 )
 from vitrine.sources.store import RANKINGS_SCHEMA, RankingStore, RankingTables
-from vitrine.sources.tables import TOP_CTR_SCHEMA, TOP_PRODUCTS_SCHEMA
+from vitrine.sources.tables import TOP_CTR_SCHEMA, TOP_PRODUCTS_SCHEMA, Tables
+from vitrine.sources.versions import VersionedTable
 
 EVENTS_SCHEMA = (
     "log STRING, advertiser_id STRING, product_id STRING, type STRING, date STRING, "
@@ -132,9 +141,11 @@ def run_day(
     k: int = R.DEFAULT_K,
     out: str | None = None,
     filtered_snapshot: bool = True,
+    uploads: str | None = None,
 ) -> DataFrame:
     """One day end to end; returns both rankings of the day, tagged by model.
 
+    What was loaded into the upload log at ``uploads`` counts too.
     With ``filtered_snapshot`` the filtered logs are written as the day's
     snapshot and the rankings are computed from it, as the scheduled tasks
     hand data to each other, so the semi join and date filter run once.
@@ -143,14 +154,15 @@ def run_day(
     directly, with the filters pushed into the scan, and nothing but the
     rankings is written.
     """
-    t = tables(spark, root)
+    t = tables(spark, root, uploads)
     ads, views = validated_logs(t)
     folder = snapshot_folder(spark, store, "daily_rankings", out)
     if filtered_snapshot:
         filtered = write_filtered_snapshots(ads, views, t.advertiser_ids, run_date, folder)
         f_ads = filtered.where(F.col("log") == "ads_views")
         f_views = filtered.where(F.col("log") == "product_views")
-        parts = _rank_prefiltered(f_ads, f_views, run_date, folder, k)
+        # The snapshot holds listed advertisers only, so they aren't looked up again.
+        parts = rank_and_snapshot(f_ads, f_views, None, run_date, folder, k)
     else:
         parts = rank_and_snapshot(ads, views, t.advertiser_ids, run_date, folder, k)
     rankings = R.as_rankings(parts["views"], parts["ctr"])
@@ -158,36 +170,6 @@ def run_day(
     return rankings
 
 
-def _rank_prefiltered(f_ads, f_views, run_date, folder, k) -> dict[str, DataFrame]:
-    """Rank from the filtered snapshot, which already holds only listed
-    advertisers' ISO-dated rows up to the run date."""
-    spark = f_ads.sparkSession
-    day = as_date(run_date)
-    views_counts = (
-        f_views.where(F.col("product_id").isNotNull()).groupBy(*C.KEYS).agg(F.count(F.lit(1)).alias("views"))
-    )
-    ctr_counts = C.with_ctr(
-        f_ads.where(F.col("product_id").isNotNull() & F.col("type").isin("click", "impression"))
-        .groupBy(*C.KEYS)
-        .agg(
-            F.count_if(F.col("type") == "click").alias("clicks"),
-            F.count_if(F.col("type") == "impression").alias("impressions"),
-        )
-    )
-    write_snapshot(
-        R.top_k(views_counts, "views", k).select(*C.KEYS, "views", F.lit(day).alias("date")),
-        folder, "top_products", day,
-    )
-    write_snapshot(
-        R.top_k(ctr_counts, "ctr", k).select(*C.KEYS, "clicks", "impressions", "ctr", F.lit(day).alias("date")),
-        folder, "top_ctr_products", day,
-    )
-    return {
-        "views": read_snapshot(spark, folder, "top_products", day, TOP_PRODUCTS_SCHEMA),
-        "ctr": read_snapshot(spark, folder, "top_ctr_products", day, TOP_CTR_SCHEMA),
-    }
-
-
 def snapshot_folder(spark: SparkSession, store: RankingTables, job: str, out: str | None) -> str:
     """Where a store's jobs keep dated snapshots: ``out``, else beside a
     Parquet store (so a rerun replaces the same date), else a fresh folder."""
@@ -219,10 +201,11 @@ def daily_rankings(
     out: str | None = None,
     filtered_snapshot: bool = True,
     first: str = SCHEDULE_START,
+    uploads: str | None = None,
 ) -> DataFrame:
     """Run the next (or the given) day end to end and publish it; an empty store starts at ``first``."""
     day = as_date(run_date) if run_date else next_run_date(store, first)
-    return run_day(spark, root, store, day, out=out, filtered_snapshot=filtered_snapshot)
+    return run_day(spark, root, store, day, out=out, filtered_snapshot=filtered_snapshot, uploads=uploads)
 
 
 def publish_rankings(
@@ -264,13 +247,20 @@ def backfill_rankings(
     rankings = R.backfill_rankings(ads, views, t.advertiser_ids, start, end, k)
     first, last = as_date(start), as_date(end)
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    write_snapshots_by_date(rankings, folder, "rankings", dates=days)
-    return _computed(spark, folder, days)
+    return snapshot_rankings(rankings, folder, days)
 
 
-def _computed(spark: SparkSession, folder: str, days: list[dt.date]) -> DataFrame:
-    """The ranking snapshots of ``days``; the folder may hold those of earlier runs too."""
-    return read_snapshots(spark, folder, "rankings", RANKINGS_SCHEMA).where(F.col("run_date").isin(days)).drop("run_date")
+def snapshot_rankings(rankings: DataFrame, folder: str, days: list[dt.date]) -> DataFrame:
+    """Write the rankings of ``days`` as the snapshots that a daily run writes, and return them as read back."""
+    rankings = rankings.persist()
+    by_views, by_ctr = R.split_rankings(rankings)
+    read_back = []
+    for name, rows, schema in (("top_products", by_views, TOP_PRODUCTS_SCHEMA), ("top_ctr_products", by_ctr, TOP_CTR_SCHEMA)):
+        write_snapshots_by_date(rows, folder, name, dates=days)
+        # The folder may hold the snapshots of other days too.
+        read_back.append(read_snapshots(rankings.sparkSession, folder, name, schema).where(F.col("run_date").isin(days)))
+    rankings.unpersist()
+    return R.as_rankings(*read_back)
 
 
 def missing_run_dates(store: RankingTables, start, end) -> DataFrame:
@@ -306,10 +296,9 @@ def catch_up_missed_runs(
     only: dict[str, list] = {}
     for model, day in wanted:
         only.setdefault(model, []).append(day)
-    days = [d for _, d in wanted]
+    days = sorted({d for _, d in wanted})
     rankings = R.backfill_rankings(ads, views, t.advertiser_ids, min(days), max(days), only=only)
-    write_snapshots_by_date(rankings, folder, "rankings", dates=sorted(set(days)))
-    return store.publish(_computed(spark, folder, days), staging_folder(spark, folder), dates=sorted(set(days)))
+    return store.publish(snapshot_rankings(rankings, folder, days), staging_folder(spark, folder), dates=days)
 
 
 # ---------------------------------------------------------------- late data
@@ -487,84 +476,85 @@ def _latest_state_before(
     return row[0] if row else None
 
 
+STATE_SCHEMA = f"{CUMULATIVE_SCHEMA}, as_of DATE, ads_seen BIGINT, views_seen BIGINT"
+
+
 def upsert_cumulative_counts(
     spark: SparkSession, root: str, day: str = REPORT_DATE, state: str | None = None
 ) -> DataFrame:
     """Advance the cumulative counts table by one day instead of rescanning history.
 
-    ``state`` holds one version per ``as_of`` date. The newest version before
-    ``day`` is merged with ``day``'s counts into version ``as_of = day``;
-    without an earlier version, one is first built from the logs up to the
-    previous day. The result always equals the cumulative counts up to ``day``.
+    ``state`` holds a version of the table per ``as_of`` date, with the latest
+    arrival that it has seen of each log. The newest version up to ``day`` is
+    merged with the rows of later days and with those that arrived since for
+    days merged before, so each row counts exactly once, however late it is.
+    Without such a version, one is first built up to the previous day.
+
+    The table keeps all advertisers and the result those listed now, so an
+    advertiser that joins the list comes with its history.
     """
     t = tables(spark, root)
     ads, views = t.ads_views, t.product_views
-    folder = output_folder(spark, "cumulative_counts", state)
+    stored = VersionedTable(spark, f"{output_folder(spark, 'cumulative_counts', state)}/cumulative_counts", STATE_SCHEMA)
     d = as_date(day)
-    prev = _latest_state_before(spark, folder, d)
-    if prev is None:
-        prev = d - dt.timedelta(days=1)
-        rows = C.counted_rows(ads, views, t.advertiser_ids)
-        C.summed(rows.where(F.col("event_day") <= F.lit(prev)), *C.KEYS).write.mode("overwrite").parquet(
-            _state_path(folder, prev)
-        )
-    current = spark.read.schema(CUMULATIVE_SCHEMA).parquet(_state_path(folder, prev))
-    new = text_between("date", prev + dt.timedelta(days=1), d)
-    new_rows = C.counted_rows(ads.where(new), views.where(new), t.advertiser_ids)
-    merge_day(current, new_rows).write.mode("overwrite").parquet(_state_path(folder, d))
-    return (
-        spark.read.schema(CUMULATIVE_SCHEMA)
-        .parquet(_state_path(folder, d))
-        .withColumn("as_of", F.lit(d))
-    )
+    arrived = [log.agg(F.unix_micros(F.max("received_at"))).first()[0] for log in (ads, views)]
+
+    def advance(current: DataFrame, rows: DataFrame, as_of: dt.date) -> DataFrame:
+        marks = {"as_of": F.lit(as_of), "ads_seen": F.lit(arrived[0]).cast("bigint"), "views_seen": F.lit(arrived[1]).cast("bigint")}
+        return stored.replace(merge_day(current, rows).withColumns(marks), label=as_of.isoformat())
+
+    current = stored.read(upto=d.isoformat())
+    last = current.select("as_of", "ads_seen", "views_seen").first()
+    if last is None:
+        before = d - dt.timedelta(days=1)
+        current = advance(current, C.counted_rows(ads, views, None, before), before)
+        last = (before, *arrived)
+
+    def new(seen: int | None) -> F.Column:
+        days = text_between("date", last[0] + dt.timedelta(days=1), d)
+        return days if seen is None else days | (F.col("received_at") > F.timestamp_micros(F.lit(seen)))
+
+    merged = advance(current, C.counted_rows(ads.where(new(last[1])), views.where(new(last[2])), None, d), d)
+    return keep_listed(merged, t.advertiser_ids).drop("ads_seen", "views_seen")
 
 
 # ---------------------------------------------------------------- past allow-lists
 
-def allow_list_history(
-    stored_top_products: DataFrame,
-    stored_top_ctr: DataFrame,
-    current: DataFrame,
-    start: str | dt.date,
-    end: str | dt.date,
+def allow_list_periods(t: Tables, history: str | None = None) -> DataFrame:
+    """The allow-list's history as last updated in the folder ``history``, or else as given in the tables' folder."""
+    stored = history and VersionedTable(t.spark, history, PERIODS_SCHEMA)
+    return stored.read() if stored and stored.folder() else t.advertiser_ids_history
+
+
+def update_allow_list_history(
+    spark: SparkSession, root: str, today: str = SCHEDULE_END, history: str | None = None
 ) -> DataFrame:
-    """(advertiser_id, date) membership derived from what was published.
+    """Bring the allow-list's history up to date with today's list; run it daily, so that backfills can look back.
 
-    An advertiser counts as listed on every day between its first and last
-    published run date (either table). After the last published run of all,
-    today's allow-list applies. Calendars are ``sequence`` rows bounded by
-    the range of run dates.
+    The updated history replaces that in the folder ``history``, which starts
+    as the table ``advertiser_ids_history`` of ``root``.
     """
-    start, end = as_date(start), as_date(end)
-    published = R.as_rankings(stored_top_products, stored_top_ctr).select("advertiser_id", "date")
-    last_run = published.select(F.max("date")).scalar()
-    spans = (
-        published.groupBy("advertiser_id")
-        .agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-        .select("advertiser_id", F.greatest("lo", F.lit(start)).alias("lo"), F.least("hi", F.lit(end)).alias("hi"))
-        .where(F.col("lo") <= F.col("hi"))
-    )
-    past = spans.select("advertiser_id", F.explode(F.sequence("lo", "hi")).alias("date"))
-    first_after = F.greatest(F.date_add(last_run, 1), F.lit(start))
-    after = (
-        current.where(F.col("advertiser_id").isNotNull())
-        .select("advertiser_id")
-        .distinct()
-        .where(first_after <= F.lit(end))
-        .select("advertiser_id", F.explode(F.sequence(first_after, F.lit(end))).alias("date"))
-    )
-    return past.unionByName(after).distinct()
+    t = tables(spark, root)
+    folder = output_folder(spark, "allow_list_history", history)
+    updated = update_periods(allow_list_periods(t, folder), t.advertiser_ids, today)
+    return VersionedTable(spark, folder, PERIODS_SCHEMA).replace(updated)
 
 
 def backfill_with_past_allow_lists(
-    spark: SparkSession, root: str, start: str = SCHEDULE_START, end: str = SCHEDULE_END, k: int = R.DEFAULT_K
+    spark: SparkSession,
+    root: str,
+    start: str = SCHEDULE_START,
+    end: str = SCHEDULE_END,
+    k: int = R.DEFAULT_K,
+    history: str | None = None,
 ) -> DataFrame:
-    """Backfill every run date with that date's allow-list, derived from the
-    published rankings (see :func:`allow_list_history`)."""
+    """Backfill every run date with the allow-list as it stood on that date.
+
+    ``history`` is the folder that :func:`update_allow_list_history` keeps.
+    """
     t = tables(spark, root)
     ads, views = validated_logs(t)
-    membership = allow_list_history(t.stored_top_products, t.stored_top_ctr, t.advertiser_ids, start, end)
-    return R.backfill_with_allow_list_history(ads, views, membership, start, end, k)
+    return R.backfill_with_allow_list_history(ads, views, allow_list_periods(t, history), start, end, k)
 
 
 # ---------------------------------------------------------------- incremental, as received

@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.dates import format_day
 from vitrine.operators import lookups as L
 from vitrine.operators import store_audits as S
+from vitrine.operators.backtest import backtest
 from vitrine.operators.rankings import TOP_CTR, TOP_PRODUCTS, as_rankings
-from vitrine.plans.common import output_folder, tables
-from vitrine.sources.csv import WRITE_OPTIONS, read_csv
+from vitrine.operators.retention import removable_snapshots
+from vitrine.plans.common import SCHEDULE_END, output_folder, tables
+from vitrine.sources.csv import read_csv, write_csv
 from vitrine.sources.store import RankingStore
 from vitrine.sources.tables import TOP_CTR_SCHEMA, TOP_PRODUCTS_SCHEMA
 
@@ -128,27 +131,32 @@ def export_rankings_csv(spark: SparkSession, root: str, out: str | None = None)
     and return the rows read back by header name."""
     folder = output_folder(spark, "export_rankings_csv", out)
     views, ctrs = _stored(spark, root)
-    read_back = {}
-    for name, df, schema in (
-        ("top_products", views, TOP_PRODUCTS_SCHEMA),
-        ("top_ctr_products", ctrs, TOP_CTR_SCHEMA),
-    ):
+    read_back = []
+    for name, df, schema in (("top_products", views, TOP_PRODUCTS_SCHEMA), ("top_ctr_products", ctrs, TOP_CTR_SCHEMA)):
         path = f"{folder}/{name}"
-        (
-            df.withColumn("run_date", F.date_format("date", "yyyy-MM-dd"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_date")
-            .options(**WRITE_OPTIONS)
-            .csv(path)
-        )
-        read_back[name] = read_csv(spark, path, schema).drop("run_date")
-    return as_rankings(read_back["top_products"], read_back["top_ctr_products"])
-
-
-def dedupe_published_rankings(spark: SparkSession, root: str, store: RankingStore, out: str | None = None) -> DataFrame:
-    """Rewrite both stored tables without exact repeated rows; return the result."""
-    folder = output_folder(spark, "dedupe_published_rankings", out)
-    views = store.replace(TOP_PRODUCTS, S.dedupe_rows(store.read(TOP_PRODUCTS)), f"{folder}/views")
-    ctrs = store.replace(TOP_CTR, S.dedupe_rows(store.read(TOP_CTR)), f"{folder}/ctr")
-    return as_rankings(views, ctrs)
+        write_csv(df.withColumn("run_date", format_day("date")), path, keep_empty=True, partition_by=("run_date",))
+        read_back.append(read_csv(spark, path, schema, keep_empty=True))
+    return as_rankings(*read_back)
+
+
+def dedupe_published_rankings(spark: SparkSession, root: str, store: RankingStore) -> DataFrame:
+    """Rewrite the stored tables that hold exact repeated rows without them; return both tables."""
+    for model in (TOP_PRODUCTS, TOP_CTR):
+        rows = store.read(model)
+        if not rows.groupBy(*rows.columns).count().where("count > 1").isEmpty():
+            store.replace(model, S.dedupe_rows(rows))
+    return store.read_all()
+
+
+def ranking_snapshot_retention(
+    spark: SparkSession, root: str, today: str = SCHEDULE_END, keep_days: int = 14, store: str | None = None
+) -> DataFrame:
+    """Dated snapshot folders that a clean-up may remove: old ones whose date was never published. Removes nothing."""
+    published = RankingStore(spark, store or root).read_all().select("date")
+    return removable_snapshots(tables(spark, root).snapshot_files, published, today, keep_days)
+
+
+def backtest_recommendations(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """How much of the next seven days' views or clicks each published ranking foresaw."""
+    t = tables(spark, root)
+    return backtest(t.ads_views, t.product_views, *_stored(spark, store or root))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import iso_day
+from vitrine.sources.csv import read_csv, write_csv
 
 
 def snapshot_path(root: str, name: str, run_date: str | dt.date) -> str:
@@ -27,11 +28,9 @@ def write_snapshot(df: DataFrame, root: str, name: str, run_date: str | dt.date,
     new result is empty.
     """
     path = snapshot_path(root, name, run_date)
-    writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(path)
-    else:
-        writer.format(fmt).save(path)
+        return write_csv(df, path, keep_empty=True)
+    df.write.mode("overwrite").format(fmt).save(path)
     return path
 
 
@@ -68,11 +67,10 @@ def read_snapshot(
     spark: SparkSession, root: str, name: str, run_date: str | dt.date, schema: str, fmt: str = "parquet"
 ) -> DataFrame:
     """Read the ``run_date`` snapshot of ``name`` with an explicit schema."""
-    reader = spark.read.schema(schema)
     path = snapshot_path(root, name, run_date)
     if fmt == "csv":
-        return reader.option("header", True).option("escape", '"').csv(path)
-    return reader.format(fmt).load(path)
+        return read_csv(spark, path, schema, keep_empty=True)
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 def read_snapshots(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:

@@ -12,14 +12,21 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import as_date
 from vitrine.operators.rankings import RANKING_COLUMNS, TOP_CTR, TOP_PRODUCTS, as_rankings, split_rankings
 from vitrine.sources.jdbc import append_jdbc, read_jdbc
-from vitrine.sources.tables import STORED_TOP_CTR, STORED_TOP_PRODUCTS, TOP_CTR_SCHEMA, TOP_PRODUCTS_SCHEMA, table_path
+from vitrine.sources.tables import (
+    STORED_TOP_CTR,
+    STORED_TOP_PRODUCTS,
+    TOP_CTR_SCHEMA,
+    TOP_PRODUCTS_SCHEMA,
+    read_if_any,
+    table_path,
+)
+from vitrine.sources.versions import VersionedTable
 
 STORE_KEY = ["advertiser_id", "product_id", "date"]
 TABLE_OF = {TOP_PRODUCTS: STORED_TOP_PRODUCTS, TOP_CTR: STORED_TOP_CTR}
@@ -92,48 +99,42 @@ class RankingTables:
 class RankingStore(RankingTables):
     """Ranking tables as Parquet folders: ``<root>/<table>.parquet/date=YYYY-MM-DD/``.
 
-    The lookup and audit jobs read the same paths, so they take a store's
-    folder as their root.
+    A table that was rewritten lies in the newest version under
+    ``<root>/<table>.versions`` instead. The lookup and audit jobs read the
+    same paths, so they take a store's folder as their root.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _versions(self, model: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/{TABLE_OF[model]}.versions", SCHEMA_OF[model])
+
     def path(self, model: str) -> str:
-        return table_path(self.root, TABLE_OF[model])
+        return self._versions(model).folder() or table_path(self.root, TABLE_OF[model])
 
     def read(self, model: str) -> DataFrame:
         """The stored rows; none if nothing was ever appended."""
-        try:
-            return self.spark.read.schema(SCHEMA_OF[model]).parquet(self.path(model))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], SCHEMA_OF[model])
+        return read_if_any(self.spark, self.path(model), SCHEMA_OF[model])
 
     def append(self, model: str, rows: DataFrame) -> None:
-        self._write(model, rows, "append")
-
-    def _write(self, model: str, df: DataFrame, mode: str) -> None:
-        df.select(*columns_of(model)).write.mode(mode).partitionBy("date").parquet(self.path(model))
+        rows.select(*columns_of(model)).write.mode("append").partitionBy("date").parquet(self.path(model))
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, top_products: DataFrame, top_ctr: DataFrame) -> "RankingStore":
         """Start a store at ``root`` holding the given rows as stored."""
         store = cls(spark, root)
-        store._write(TOP_PRODUCTS, top_products, "overwrite")
-        store._write(TOP_CTR, top_ctr, "overwrite")
+        store.append(TOP_PRODUCTS, top_products)
+        store.append(TOP_CTR, top_ctr)
         return store
 
-    def replace(self, model: str, rows: DataFrame, staging: str) -> DataFrame:
-        """Replace one table with ``rows``, staged first so the rewrite never
-        reads the folder it overwrites."""
-        staged_path = f"{staging.rstrip('/')}/{TABLE_OF[model]}"
-        rows.write.mode("overwrite").parquet(staged_path)
-        staged = self.spark.read.schema(SCHEMA_OF[model]).parquet(staged_path)
-        self._write(model, staged, "overwrite")
-        return self.read(model)
+    def replace(self, model: str, rows: DataFrame) -> None:
+        """Replace one table with ``rows``, which may come from the table itself.
+
+        Until they are written to the end, readers see the old rows.
+        """
+        self._versions(model).replace(rows.select(*columns_of(model)), partition_by=("date",))
 
 
 class JdbcRankingTables(RankingTables):
