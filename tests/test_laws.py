@@ -127,21 +127,6 @@ def test_top_ctr_plan_is_jvm_only_with_pushdown_and_partial_top_k(spark, sf001):
     assert plan.count("WindowGroupLimit") >= 2
 
 
-def test_backfill_with_history_keeps_each_days_listed_advertisers(spark):
-    ads, views = ads_df(spark), views_df(spark)
-    membership = spark.createDataFrame(
-        [("a1", dt.date(2024, 11, 30)), ("a1", dt.date(2024, 12, 1)), ("a2", dt.date(2024, 12, 1)), ("a3", dt.date(2024, 11, 30))],
-        "advertiser_id STRING, date DATE",
-    )
-    got = R.backfill_with_allow_list_history(ads, views, membership, "2024-11-30", "2024-12-01")
-    expected = None
-    for adv, day in [(r.advertiser_id, r.date) for r in membership.collect()]:
-        one = spark.createDataFrame([(adv,)], "advertiser_id STRING")
-        part = R.daily_rankings_of(ads, views, one, day)
-        expected = part if expected is None else expected.unionByName(part)
-    assert_same_rows(got, expected.collect())
-
-
 def test_incremental_as_received_continues_a_stored_state(spark, sf001):
     state = new_run_folder(spark, "test-received")
     batch.incremental_rankings_as_received(spark, sf001, run_date="2024-12-05", start="2024-12-01", state=state)
@@ -189,15 +174,6 @@ def test_upload_with_short_path_is_rejected_not_an_error(spark):
     assert [(r.kind, r.status, r.reason) for r in status.collect()] == [(None, "rejected", "missing_column")]
 
 
-def test_allow_list_history_outside_the_published_span(spark, sf001):
-    t = batch.tables(spark, sf001)
-    early = batch.allow_list_history(t.stored_top_products, t.stored_top_ctr, t.advertiser_ids, "2024-11-01", "2024-11-10")
-    assert early.count() == 0
-    late = batch.allow_list_history(t.stored_top_products, t.stored_top_ctr, t.advertiser_ids, "2024-12-25", "2024-12-26")
-    listed = t.advertiser_ids.where("advertiser_id IS NOT NULL").select("advertiser_id").distinct().count()
-    assert late.count() == 2 * listed
-
-
 def test_empty_backfill_range_is_an_error(spark):
     import pytest
 

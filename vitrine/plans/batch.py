@@ -511,8 +511,9 @@ def upsert_cumulative_counts(
         last = (before, *arrived)
 
     def new(seen: int | None) -> F.Column:
+        """Rows not counted yet; a log that was empty so far has no other ones."""
         days = text_between("date", last[0] + dt.timedelta(days=1), d)
-        return days if seen is None else days | (F.col("received_at") > F.timestamp_micros(F.lit(seen)))
+        return F.lit(True) if seen is None else days | (F.col("received_at") > F.timestamp_micros(F.lit(seen)))
 
     merged = advance(current, C.counted_rows(ads.where(new(last[1])), views.where(new(last[2])), None, d), d)
     return keep_listed(merged, t.advertiser_ids).drop("ads_seen", "views_seen")
