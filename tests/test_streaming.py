@@ -144,7 +144,7 @@ def test_daily_views_keep_rows_of_files_that_come_out_of_order(spark):
             ).awaitTermination()
             run()
             assert [tuple(r) for r in jobs.read_daily_views(spark, f"{folder}/out").collect()] == [("a1", dt.date(2024, 12, 1), 5, 0)]
-            assert spark.read.parquet(f"{folder}/out/counts").select("batch_id").distinct().count() == 1
+            assert spark.read.parquet(f"{folder}/out/open").select("batch_id").distinct().count() == 1
     run()
     assert [tuple(r) for r in jobs.read_daily_views(spark, f"{folder}/out").collect()] == [("a1", dt.date(2024, 12, 1), 6, 1)]
 
@@ -178,3 +178,31 @@ def test_uploads_offered_twice_load_once(spark):
     assert [(r.file_name.split("/")[-1], r.reason) for r in rejected] == [("product_views-y.csv", "missing_column")]
     assert got.where(F.col("product_id") == "007").groupBy("file_name").count().where("count > 1").count() == 0
     assert got.where(F.col("product_id") == "007").count() == 2
+
+
+def test_counts_are_compacted_while_the_stream_runs(spark):
+    folder = new_run_folder(spark, "test-stream-compact")
+    rows = [("a1", f"p{i % 2}", "2024-12-01", ts("2024-12-01", i)) for i in range(5)]
+    for row in rows:
+        land(spark, f"{folder}/in", [row], VIEWS)
+    stream = jobs.read_log_stream(spark, f"{folder}/in", "product_views", files_per_trigger=1)
+    jobs.stream_view_counts(stream, allow(spark), f"{folder}/out", f"{folder}/ckpt", compact_every=2).awaitTermination()
+    current = jobs.current_view_counts(spark, f"{folder}/out")
+    assert_same_rows(current, [("a1", "p0", 3), ("a1", "p1", 2)])
+    # Micro-batches 0 to 3 are compacted; of the changes only the last one is read.
+    read = {f.split("batch_id=")[1].split("/")[0] for f in current.inputFiles() if "batch_id=" in f}
+    assert read <= {"0", "1", "2", "3", "4"} and len(spark.read.parquet(f"{folder}/out/compacted/finished").collect()) == 2
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "batch_id#" in plan and "> 3" in plan
+    assert_same_rows(jobs.current_counts(spark, f"{folder}/out", ("views",), through_batch=2), [("a1", "p0", 2), ("a1", "p1", 1)])
+
+
+def test_open_days_hold_only_days_within_their_allowance(spark):
+    folder = new_run_folder(spark, "test-stream-open")
+    for n in range(1, 12):
+        land(spark, f"{folder}/in", [("a1", "p1", f"2024-12-{n:02}", ts(f"2024-12-{n:02}"))], VIEWS)
+    stream = jobs.read_log_stream(spark, f"{folder}/in", "product_views", files_per_trigger=1)
+    jobs.stream_daily_views_with_lateness(stream, allow(spark), f"{folder}/out", f"{folder}/ckpt").awaitTermination()
+    held = spark.read.parquet(f"{folder}/out/open").where("event_day IS NOT NULL").groupBy("batch_id").count()
+    assert held.agg(F.max("count")).first()[0] <= 4
+    assert {r.event_day.day for r in jobs.read_daily_views(spark, f"{folder}/out").collect()} == set(range(1, 9))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.sources.tables import read_if_any
@@ -23,13 +23,16 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
 
-    def folder(self, upto: str | None = None) -> str | None:
-        """Folder of the newest version, or of the one with the greatest label up to ``upto``; None if there is none."""
+    def newest(self, upto: str | None = None) -> Row | None:
+        """``folder`` and ``label`` of the newest version, or of the one with the greatest label up to ``upto``."""
         listed = read_if_any(self.spark, f"{self.path}/finished", _LISTED)
         if upto is not None:
             listed = listed.where(F.col("label") <= upto)
-        order = ["number"] if upto is None else ["label", "number"]
-        newest = listed.orderBy(*[F.desc(c) for c in order]).first()
+        return listed.orderBy(*[F.desc(c) for c in (["number"] if upto is None else ["label", "number"])]).first()
+
+    def folder(self, upto: str | None = None) -> str | None:
+        """Where that version lies; None if there is none."""
+        newest = self.newest(upto)
         return newest and f"{self.path}/{newest.folder}"
 
     def read(self, upto: str | None = None) -> DataFrame:

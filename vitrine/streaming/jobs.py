@@ -13,12 +13,16 @@ from vitrine.functions.dates import event_day, is_malformed_date, utc_instant
 from vitrine.operators.counts import KEYS, with_ctr
 from vitrine.operators.events import AD_TYPES, CLICK, IMPRESSION, keep_listed
 from vitrine.operators.rankings import DEFAULT_K, top_k
+from vitrine.sources.tables import read_if_any
 from vitrine.sources.uploads import LINES_SCHEMA, UploadLog
+from vitrine.sources.versions import VersionedTable
 
 LOG_SCHEMA = {
     "ads_views": "advertiser_id STRING, product_id STRING, type STRING, date STRING, received_at TIMESTAMP",
     "product_views": "advertiser_id STRING, product_id STRING, date STRING, received_at TIMESTAMP",
 }
+# Micro-batches after which running counts are folded into one table.
+COMPACT_EVERY = 50
 EVENTS_SCHEMA = (
     "log STRING, advertiser_id STRING, product_id STRING, type STRING, date STRING, "
     "received_at TIMESTAMP, event_day DATE"
@@ -90,79 +94,77 @@ def _counted(stream: DataFrame, advertisers: DataFrame) -> DataFrame:
     return keep_listed(stream, advertisers).where(F.col("product_id").isNotNull() & event_day("date").isNotNull())
 
 
-def _running(agg: DataFrame, out: str, checkpoint: str, once: bool) -> StreamingQuery:
-    """Stateful running totals; each batch writes the keys it changed."""
-    return _start(agg, checkpoint, _batch_writer(f"{out}/changes"), mode="update", once=once)
+def _running(rows: DataFrame, metrics: dict[str, Column], out: str, checkpoint: str, once: bool, compact_every: int) -> StreamingQuery:
+    """Running totals per pair: each micro-batch adds its own counts, so no state has to fit in memory.
 
+    Every ``compact_every`` micro-batches, all counts so far are folded into one table.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        _batch_writer(f"{out}/changes")(batch.groupBy(*KEYS).agg(*[m.alias(name) for name, m in metrics.items()]), batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact_counts(batch.sparkSession, out, tuple(metrics), batch_id)
+
+    return _start(rows, checkpoint, sink, once=once)
 
-def stream_view_counts(views: DataFrame, advertisers: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+
+def stream_view_counts(
+    views: DataFrame, advertisers: DataFrame, out: str, checkpoint: str, once: bool = True, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Running views per active (advertiser, product) as product views stream in."""
-    agg = _counted(views, advertisers).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("views"))
-    return _running(agg, out, checkpoint, once)
+    return _running(_counted(views, advertisers), {"views": F.count("*")}, out, checkpoint, once, compact_every)
 
 
 def stream_click_impression_counts(
-    ads: DataFrame, advertisers: DataFrame, out: str, checkpoint: str, once: bool = True
+    ads: DataFrame, advertisers: DataFrame, out: str, checkpoint: str, once: bool = True, compact_every: int = COMPACT_EVERY
 ) -> StreamingQuery:
     """Running clicks and impressions per active pair as ad events stream in."""
-    agg = (
-        _counted(ads.where(F.col("type").isin(*AD_TYPES)), advertisers)
-        .groupBy(*KEYS)
-        .agg(
-            F.count_if(F.col("type") == CLICK).alias("clicks"),
-            F.count_if(F.col("type") == IMPRESSION).alias("impressions"),
-        )
-    )
-    return _running(agg, out, checkpoint, once)
+    metrics = {"clicks": F.count_if(F.col("type") == CLICK), "impressions": F.count_if(F.col("type") == IMPRESSION)}
+    return _running(_counted(ads.where(F.col("type").isin(*AD_TYPES)), advertisers), metrics, out, checkpoint, once, compact_every)
 
 
 def _counts_schema(metrics: tuple[str, ...]) -> str:
     return ", ".join([f"{k} STRING" for k in KEYS] + [f"{m} BIGINT" for m in metrics])
 
 
-def _latest_base(spark: SparkSession, out: str) -> int | None:
-    try:
-        bases = spark.read.parquet(f"{out}/base").select("upto").distinct()
-    except Exception as missing:
-        if "PATH_NOT_FOUND" in str(missing) or "UNABLE_TO_INFER_SCHEMA" in str(missing):
-            return None
-        raise
-    return bases.agg(F.max("upto")).first()[0]
+def _compacted(spark: SparkSession, out: str, metrics: tuple[str, ...]) -> VersionedTable:
+    """The counts of many micro-batches in one; each version is labelled with the last of them."""
+    return VersionedTable(spark, f"{out}/compacted", _counts_schema(metrics))
 
 
 def current_counts(
     spark: SparkSession, out: str, metrics: tuple[str, ...], through_batch: int | None = None
 ) -> DataFrame:
-    """The counts table now: each key's row from the latest batch that changed it.
+    """The counts table now, or after micro-batch ``through_batch``.
 
-    Reads the newest compacted base (if any) and only the batches after it;
-    older batch folders are pruned by their ``batch_id``. ``through_batch``
-    stops at that batch.
+    Adds the micro-batches since the last compaction to its result; the
+    folders of earlier ones are skipped by their ``batch_id``.
     """
     schema = _counts_schema(metrics)
-    changes = spark.read.schema(f"{schema}, batch_id INT").parquet(f"{out}/changes")
+    changes = read_if_any(spark, f"{out}/changes", f"{schema}, batch_id INT")
+    base = _compacted(spark, out, metrics)
+    upto = None if through_batch is None else f"{through_batch:012}"
+    last = base.newest(upto)
+    if last:
+        changes = changes.where(F.col("batch_id") > int(last.label))
     if through_batch is not None:
         changes = changes.where(F.col("batch_id") <= through_batch)
-    upto = _latest_base(spark, out)
-    if upto is not None:
-        base = spark.read.schema(schema).parquet(f"{out}/base/upto={upto}").withColumn("batch_id", F.lit(upto))
-        changes = changes.where(F.col("batch_id") > upto).unionByName(base)
-    latest = F.max_by(F.struct(*metrics), "batch_id")
-    return changes.groupBy(*KEYS).agg(latest.alias("m")).select(*KEYS, *[F.col(f"m.{m}").alias(m) for m in metrics])
+    added = base.read(upto).unionByName(changes.drop("batch_id"))
+    return added.groupBy(*KEYS).agg(*[F.sum(m).cast("bigint").alias(m) for m in metrics])
 
 
-def compact_counts(spark: SparkSession, out: str, metrics: tuple[str, ...]) -> int | None:
-    """Fold every batch written so far into a new base ``<out>/base/upto=N``.
+def compact_counts(spark: SparkSession, out: str, metrics: tuple[str, ...], last: int | None = None) -> int | None:
+    """Fold all micro-batches up to ``last``, or all written so far, into one table; returns the last one's number.
 
-    Safe to run while the stream runs: batches after ``N`` stay in the
-    changelog and are read on top of the base. Returns ``N``.
+    The streams do so by themselves. Reads go on meanwhile.
     """
-    ids = spark.read.schema(f"{_counts_schema(metrics)}, batch_id INT").parquet(f"{out}/changes")
-    last = ids.agg(F.max("batch_id")).first()[0]
-    upto = _latest_base(spark, out)
-    if last is None or (upto is not None and upto >= last):
-        return upto
-    current_counts(spark, out, metrics, through_batch=last).write.mode("overwrite").parquet(f"{out}/base/upto={last}")
+    if last is None:
+        last = read_if_any(spark, f"{out}/changes", f"{_counts_schema(metrics)}, batch_id INT").agg(F.max("batch_id")).first()[0]
+    base = _compacted(spark, out, metrics)
+    newest = base.newest()
+    if last is None or (newest and int(newest.label) >= last):
+        return last
+    base.replace(current_counts(spark, out, metrics, through_batch=last), label=f"{last:012}")
     return last
 
 
@@ -211,6 +213,7 @@ def read_ingested(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- lateness
 
 LATENESS_OUTPUT = "advertiser_id STRING, event_day DATE, views BIGINT, dropped BIGINT"
+OPEN_DAYS = f"{LATENESS_OUTPUT}, arrived BIGINT"
 
 
 def stream_daily_views_with_lateness(
@@ -229,8 +232,9 @@ def stream_daily_views_with_lateness(
     Files may come in any order: rows of a day that was already emitted
     follow as a further row of that day, which :func:`read_daily_views` adds.
 
-    Each micro-batch keeps only its counts per advertiser and day, under
-    ``<out>/counts``, so a repeated batch overwrites its own.
+    Each micro-batch takes over the counts of the days that were still open
+    after the one before it, adds its own and emits what is due. So it reads
+    no more than a few days' counts, and a repeated one overwrites its own.
     """
     deadline = utc_instant(F.col("event_day"), 24 * allowance_days)
     listed = advertisers.select("advertiser_id").where(F.col("advertiser_id").isNotNull()).distinct()
@@ -254,23 +258,24 @@ def stream_daily_views_with_lateness(
         return F.lit((dt.datetime(1970, 1, 1) + dt.timedelta(days=-allowance_days, microseconds=clock - 1)).date())
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _batch_writer(f"{out}/counts")(
-            batch.groupBy("advertiser_id", "event_day").agg(
-                F.count_if(F.col("received_at") <= deadline).alias("views"),
-                F.count_if(F.col("received_at") > deadline).alias("dropped"),
-                F.unix_micros(F.max("received_at")).alias("arrived"),
-            ),
-            batch_id,
+        spark = batch.sparkSession
+        held = read_if_any(spark, f"{out}/open/batch_id={batch_id - 1}", OPEN_DAYS)
+        before = held.agg(F.max("arrived")).first()[0]
+        waiting = held if before is None else held.where(F.col("event_day") > last_due(before))
+        own = batch.groupBy("advertiser_id", "event_day").agg(
+            F.count_if(F.col("received_at") <= deadline).alias("views"),
+            F.count_if(F.col("received_at") > deadline).alias("dropped"),
+            F.unix_micros(F.max("received_at")).alias("arrived"),
         )
-        seen = batch.sparkSession.read.schema(f"{LATENESS_OUTPUT}, arrived BIGINT, batch_id INT").parquet(f"{out}/counts")
-        seen = seen.where(F.col("batch_id") <= batch_id)
-        earlier = F.when(F.col("batch_id") < batch_id, F.col("arrived"))
-        before, now = seen.agg(F.max(earlier), F.max("arrived")).first()
-        due = seen.where(
-            (F.col("event_day") <= last_due(now))
-            & ((F.col("event_day") > last_due(before)) | (F.col("batch_id") == batch_id))
+        # The clock goes on even if no day is open.
+        clock = spark.createDataFrame([(None, None, 0, 0, before)], OPEN_DAYS)
+        days = waiting.unionByName(own).unionByName(clock).groupBy("advertiser_id", "event_day").agg(
+            *[F.sum(c).cast("bigint").alias(c) for c in ("views", "dropped")], F.max("arrived").alias("arrived")
         )
-        _batch_writer(f"{out}/days")(_added_up(due), batch_id)
+        _batch_writer(f"{out}/open")(days, batch_id)
+        days = spark.read.schema(OPEN_DAYS).parquet(f"{out}/open/batch_id={batch_id}")
+        now = days.agg(F.max("arrived")).first()[0]
+        _batch_writer(f"{out}/days")(days.where(F.col("event_day") <= last_due(now)).drop("arrived"), batch_id)
 
     return _start(rows, checkpoint, sink, once=once)
 
