@@ -155,3 +155,27 @@ def test_models_without_labels(spark):
     assert {r.score for r in quality.score(docs, quality.fit(none)).collect()} == {0.5}
     assert {r.score for r in toxicity.score(docs, toxicity.fit(none)).collect()} == {0.5}
     assert {r.lang_pred for r in language.predict(docs, None).collect()} == {"und"}
+
+
+def test_spdx_expressions_of_any_length(spark):
+    names = ["Foo-1.0"] * 300 + ["MIT", "Apache-2.0 WITH LLVM-exception", "(GPL-2.0-only", "ISC)", "DocumentRef-a:LicenseRef-b"]
+    long = "// SPDX-License-Identifier: " + " OR ".join(names) + " and MPL-2.0-like words"
+    assert found_labels(spark, [long, "SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0 */ OR not"]) == ["apache,gpl,isc,mit,mpl,spdx", "gpl"]
+
+
+def test_long_texts_full_of_hits_take_seconds(spark):
+    from time import perf_counter
+
+    found_labels(spark, ["MIT License"])
+    lexicon = toxicity.Lexicon(toxicity.built_in(), (2.0, 0.0, 0.0, -1.0))
+    took = []
+    for text in ("MIT License ", "SPDX-License-Identifier: MIT OR Apache-2.0\n"):
+        start = perf_counter()
+        docs = spark.createDataFrame([(1, text * ((1 << 20) // len(text)))], "doc_id LONG, text STRING")
+        row = licenses.detect(docs).select("labels", F.size("detections").alias("n")).first()
+        assert row.n >= (1 << 20) // len(text)
+        took.append(perf_counter() - start)
+    start = perf_counter()
+    assert lexicon.score("trash can " * 100_000) < 0.5 < lexicon.score("trash can " * 100_000 + "you idiots " * 1000)
+    took.append(perf_counter() - start)
+    assert max(took) < 30, took

@@ -181,9 +181,15 @@ SPDX = (
     ("cc0", "CC0"), ("cc-by-nc-nd", "CC-BY-NC-ND"), ("cc-by-nc-sa", "CC-BY-NC-SA"), ("cc-by-nc", "CC-BY-NC(?!-[a-z])"),
     ("cc-by-nd", "CC-BY-ND"), ("cc-by-sa", "CC-BY-SA"), ("cc-by", "CC-BY(?!-[a-z])"),
 )
-# A tag up to one of its identifiers; bounded, as it is looked for backwards.
-_TAG = r"\bSPDX-License-Identifier:[ \t(]{0,4}" + r"(?:[\w.+:-]{1,64}[ \t)]{1,4}(?:OR|AND|WITH)[ \t(]{1,4})?" * 9
-_REST = r"(?:[-+](?:[\w.+-]*[\w+])?)?(?!\w)"
+# A tag with its first identifier, or the next one of the expression that goes on where the last match ended.
+_IDENTIFIER = r"[\w.+:-]*[\w+]"
+_SPDX_TAG = (
+    r"(?:\bSPDX-License-Identifier:[ \t(]*+|(?!\A)\G[ \t)]++(?:OR|AND)[ \t(]++)"
+    + _IDENTIFIER
+    + rf"(?:[ \t]++WITH[ \t]++{_IDENTIFIER})?"
+)
+# The licence that a match of it names.
+_SPDX_NAMED = r"(?i)^(?:[^ \t(]*[: \t(]++(?:(?:OR|AND)[ \t(]++)?)?(" + "|".join(sorted((name for _, name in SPDX), key=len, reverse=True)) + r")(?:[-+][\w.+:-]*)?(?:[ \t]+WITH.*)?$"
 
 # Statements that name no licence family.
 STATEMENTS = (
@@ -213,10 +219,7 @@ def rules() -> list[tuple[int, str, str, str, str]]:
         # Signs, line breaks and comment marks may stand between the words.
         words = sentence.split()
         found.append((5, label, max(words, key=len), "", r"\b" + r"[\W_]+".join(words) + r"\b"))
-    for label, name in SPDX:
-        found.append((5, label, "spdx", name.split("(")[0].lower(), rf"(?<![\w.+-])(?={name})(?<={_TAG}){name}{_REST}"))
-    named = "|".join(name for _, name in SPDX)
-    found.append((0, "spdx", "spdx", "", rf"(?!{_TAG}(?:{named}){_REST})\bSPDX-License-Identifier:[ \t(]*[\w.+-]+"))
+    found.append((5, "spdx", "spdx", "", _SPDX_TAG))
     found += [(0, label, keyword, "", form) for label, keyword, form in STATEMENTS]
     return [(*rule, "(?i)" + form) for *rule, form in found]
 
@@ -264,23 +267,30 @@ def _label(place: Column) -> Column:
 
 
 def _detections(text: Column) -> Column:
-    """All places of the rules whose keywords the text has, as structs."""
-    names = ("priority", "label", "keyword", "context", "pattern")
-    known = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in zip(names, rule))) for rule in rules()))
+    """All places of the rules whose keywords the text has, as structs.
+
+    ``n`` counts a rule's places, and ``gap`` is the text between one and the one before it.
+    """
+    names = ("rule", "priority", "label", "keyword", "context", "pattern")
+    known = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in zip(names, (i, *rule)))) for i, rule in enumerate(rules())))
     keywords = F.array(*(F.lit(k) for k in sorted({k for rule in rules() for k in rule[2:4]})))
+    spdx = F.create_map(*(F.lit(x) for label, name in SPDX for x in (name.split("(")[0].lower(), label)))
 
     def places(rule: Column) -> Column:
-        hits = F.regexp_extract_all(text, rule["pattern"], F.lit(0))
         gaps = F.transform(F.split(text, rule["pattern"], -1), F.length)
-        sizes = F.transform(hits, F.length)
-        total = lambda values, n: F.aggregate(F.slice(values, 1, n), F.lit(0), lambda a, b: a + b)
-        return F.transform(
-            hits,
-            lambda hit, i: F.struct(
-                (total(gaps, i + 1) + total(sizes, i)).alias("start"),
-                F.length(hit).alias("size"),
-                rule["priority"].alias("priority"),
-                rule["label"].alias("label"),
+        named = lambda hit: F.when(rule["label"] == "spdx", F.coalesce(spdx[F.lower(F.regexp_extract(hit, _SPDX_NAMED, 1))], F.lit("spdx"))).otherwise(rule["label"])
+        return once(
+            gaps,
+            lambda gaps: F.transform(
+                F.regexp_extract_all(text, rule["pattern"], F.lit(0)),
+                lambda hit, i: F.struct(
+                    rule["rule"].alias("rule"),
+                    i.alias("n"),
+                    gaps[i].alias("gap"),
+                    F.length(hit).alias("size"),
+                    rule["priority"].alias("priority"),
+                    named(hit).alias("label"),
+                ),
             ),
         )
 
@@ -293,12 +303,15 @@ def _detections(text: Column) -> Column:
 
 def _suppress(counted: DataFrame) -> DataFrame:
     """Drop detections inside others, then gather what is left of each text."""
-    each = counted.select("*", F.explode_outer("found").alias("hit")).drop("found")
-    order = [F.col("hit.start"), F.desc("hit.size"), F.desc("hit.priority"), F.col("hit.label")]
+    each = counted.select("*", F.explode_outer("found").alias("hit")).drop("found").repartition("row")
+    so_far = Window.partitionBy("row", "hit.rule").orderBy("hit.n").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("hit.gap") + F.col("hit.size")).over(so_far).cast("int")
+    each = each.withColumn("end", end).withColumn("start", F.col("end") - F.col("hit.size"))
+    order = [F.col("start"), F.desc("end"), F.desc("hit.priority"), F.col("hit.label")]
     earlier = Window.partitionBy("row").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    reach = F.max(F.col("hit.start") + F.col("hit.size")).over(earlier)
-    stays = F.col("hit").isNotNull() & (reach.isNull() | (F.col("hit.start") + F.col("hit.size") > reach))
-    kept = each.withColumn("hit", F.when(stays, F.col("hit")))
+    reach = F.max("end").over(earlier)
+    place = F.struct("start", "hit.size", "hit.priority", "hit.label")
+    kept = each.withColumn("hit", F.when(F.col("end").isNotNull() & (reach.isNull() | (F.col("end") > reach)), place))
     same = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base"]
     rows = kept.groupBy("row").agg(*(F.first(c).alias(c) for c in same), F.array_sort(F.collect_list("hit")).alias("detections"))
     labels = F.array_sort(F.array_union("base", F.transform("detections", lambda h: h["label"])))

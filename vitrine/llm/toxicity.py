@@ -10,8 +10,10 @@ don't count, and the sum is seen in relation to the length of the text.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -102,7 +104,11 @@ class Lexicon:
                 excepted.append((start, end))
             else:
                 hits[start] = max(weight, hits.get(start, 0.0))
-        total = sum(w for at, w in hits.items() if not any(a <= at < b for a, b in excepted))
+        # Exceptions by their start, and how far those up to each reach.
+        excepted.sort()
+        starts, reach = [a for a, _ in excepted], list(accumulate((b for _, b in excepted), max))
+        inside = lambda at: (i := bisect_right(starts, at)) and reach[i - 1] > at
+        total = sum(w for at, w in hits.items() if not inside(at))
         words = folded.count(" ")
         return np.array([np.log1p(total), np.log1p(total / np.sqrt(max(1, words))), float(total > 0), 1.0])
 
@@ -123,9 +129,9 @@ def fit(sample: DataFrame, size: int = LEXICON) -> Lexicon:
         for batch in batches:
             for label, text in zip(batch["label"].to_pylist(), batch["text"].to_pylist()):
                 seen[label == 1].update(terms(fold(text)))
-        kept = list(seen[1])
+        found = list(seen[0] | seen[1])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(kept, pa.string()), pa.array([seen[1][t] for t in kept], pa.int64()), pa.array([seen[0][t] for t in kept], pa.int64())],
+            [pa.array(found, pa.string()), pa.array([seen[1][t] for t in found], pa.int64()), pa.array([seen[0][t] for t in found], pa.int64())],
             ["term", "toxic", "clean"],
         )
 
@@ -133,8 +139,7 @@ def fit(sample: DataFrame, size: int = LEXICON) -> Lexicon:
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
         return Lexicon({})
-    # One task counts the bounded sample, so that clean documents count for every term.
-    counts = texts.coalesce(1).mapInArrow(count, "term STRING, toxic LONG, clean LONG")
+    counts = texts.mapInArrow(count, "term STRING, toxic LONG, clean LONG").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     lift = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     best = (
         counts.withColumn("weight", lift)
