@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pyspark.sql import functions as F
+
 from vitrine.llm import jaccard, repeats
 from vitrine.llm.graph import components
 from vitrine.llm.jaccard import similar_groups
@@ -106,3 +108,33 @@ def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20, 40)] + [(1, i) for i in range(2, 9)] + [(7, 7), (None, 3)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a LONG, b LONG")).collect()}
     assert found == {**{i: 20 for i in range(20, 41)}, **{i: 1 for i in range(1, 9)}}
+
+
+def test_large_cluster_of_which_some_are_far_from_the_first(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK", 20)
+    draw = random.Random(6)
+    # A chain: each text differs from the next in one word in a hundred, the ends share nothing.
+    words = [f"w{i}" for i in range(100)]
+    rows = []
+    for i in range(160):
+        rows.append((i, " ".join(words), None, "s", "clash", 7))
+        words[draw.randrange(100)] = f"x{i}"
+    groups = {r.component_id for r in similar_groups(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert groups == {0}
+
+
+def test_near_copies_send_their_text_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK", 50)
+    common = " ".join(f"w{i}" for i in range(60))
+    texts = spark.createDataFrame([(i, f"{common} end{i}".encode()) for i in range(1000)], "doc_id LONG, text BINARY")
+    clusters = texts.select(F.col("doc_id").alias("node"), F.lit(0).cast("long").alias("component"))
+    seen = spark.sparkContext.accumulator(0)
+    compare = jaccard._comparer
+
+    def counted(*args):
+        run = compare(*args)
+        return lambda table: (seen.add(table.num_rows), run(table))[1]
+
+    monkeypatch.setattr(jaccard, "_comparer", counted)
+    assert jaccard._verified(texts, clusters, 5, 80).count() == 999
+    assert seen.value <= 1100

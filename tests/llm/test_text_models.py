@@ -179,3 +179,15 @@ def test_long_texts_full_of_hits_take_seconds(spark):
     assert lexicon.score("trash can " * 100_000) < 0.5 < lexicon.score("trash can " * 100_000 + "you idiots " * 1000)
     took.append(perf_counter() - start)
     assert max(took) < 30, took
+
+
+def test_windows_take_little_more_than_their_text():
+    import pickle
+
+    draw = np.random.default_rng(2)
+    text = lambda: " ".join(f"w{i}" for i in draw.integers(10**6, size=200)).encode()
+    items = [(str(i), text()) for i in range(700)]
+    size = sum(len(t) for _, t in items)
+    windows = decontaminate.Windows(items, 10)
+    assert len(pickle.dumps(windows)) < 8 * size
+    assert decontaminate.find(np.frombuffer(b"x " + items[5][1][:300], dtype=np.uint8), windows)[1] == {"5"}

@@ -78,22 +78,35 @@ def without_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
 
 class Windows:
-    """Windows of benchmark words: by length, a small table of hash bits and the exact words with their items."""
+    """Windows of benchmark words: their hashes in order, and where each stands in the items' text.
+
+    Takes a few bytes a window beyond the text, so that it is cheap to send to every task.
+    """
 
     def __init__(self, items: list[tuple[str, bytes]], window: int):
-        exact: dict[int, dict[int, dict[bytes, set[str]]]] = defaultdict(dict)
-        for item, text in items:
+        self.names = pa.array([item for item, _ in items], pa.string())
+        spelled, found, base = [], defaultdict(list), 0
+        for number, (_, text) in enumerate(items):
             data = np.frombuffer(text, dtype=np.uint8)
             hashes, starts, ends = words(data)
             size = min(window, len(hashes))
-            for i, h in enumerate(shingles(hashes, size) if size else ()):
-                exact[size].setdefault(int(h), {}).setdefault(spell(data, starts, ends, i, size), set()).add(item)
-        self.exact = dict(exact)
-        self.bits = {}
-        for size, known in exact.items():
-            bits = np.zeros(1 << max(16, (16 * len(known)).bit_length()), dtype=bool)
-            bits[np.array(list(known), dtype=np.uint64) & np.uint64(len(bits) - 1)] = True
-            self.bits[size] = bits
+            if not size:
+                continue
+            spelled.append(spell(data, starts, ends, 0, len(hashes)))
+            stop = base + np.cumsum(ends - starts + 1) - 1
+            first = stop - (ends - starts)
+            n = len(hashes) - size + 1
+            found[size].append((shingles(hashes, size), first[:n].astype(np.int32), stop[size - 1 :].astype(np.int32), np.full(n, number, dtype=np.int32)))
+            base += len(spelled[-1]) + 1
+        self.text = b" ".join(spelled)
+        self.by_size = {}
+        for size in sorted(found):
+            columns = [np.concatenate(column) for column in zip(*found.pop(size))]
+            order = np.argsort(columns[0], kind="stable")
+            columns = [column[order] for column in columns]
+            bits = np.zeros(1 << max(12, (4 * len(order)).bit_length()), dtype=bool)
+            bits[columns[0] & np.uint64(len(bits) - 1)] = True
+            self.by_size[size] = (bits, *columns)
 
 
 def spell(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, i: int, size: int) -> bytes:
@@ -118,13 +131,15 @@ def find(text: np.ndarray | None, windows: Windows) -> tuple[int, set[str], np.n
     hashes, starts, ends = words(text)
     hit = np.zeros(len(hashes), dtype=bool)
     items: set[str] = set()
-    for size, bits in windows.bits.items():
+    for size, (bits, known, first, stop, of) in windows.by_size.items():
         here = shingles(hashes, size)
-        for i in np.flatnonzero(bits[here & np.uint64(len(bits) - 1)]):
-            known = windows.exact[size].get(int(here[i]))
-            of = known and known.get(spell(text, starts, ends, i, size))
-            if of:
-                items |= of
+        maybe = np.flatnonzero(bits[here & np.uint64(len(bits) - 1)])
+        low, high = (np.searchsorted(known, here[maybe], side) for side in ("left", "right"))
+        for i, a, b in zip(*(x[high > low].tolist() for x in (maybe, low, high))):
+            own = spell(text, starts, ends, i, size)
+            same = [j for j in range(a, b) if windows.text[first[j] : stop[j]] == own]
+            if same:
+                items.update(windows.names[of[j]].as_py() for j in same)
                 hit[i : i + size] = True
     return len(hashes), items, hit
 

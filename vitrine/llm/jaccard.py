@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.graph import components, union
@@ -311,30 +311,75 @@ def fold(sketch: np.ndarray, size: int) -> np.ndarray:
 
 
 def _verified(texts: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between documents of a cluster whose whole sets are similar enough."""
+    """Links that join the documents of a cluster whose whole sets are similar enough.
+
+    In a large cluster, every document is first compared with the one of
+    smallest id. Only those that it isn't similar to are compared with all
+    others, so a group of near copies sends each text once.
+    """
     count = clusters.groupBy("component").agg(F.count("*").alias("members"))
-    placed = _cells(clusters.withColumnRenamed("node", "doc_id").join(count, "component"), "component", "doc_id").select("doc_id", "cell")
+    members = clusters.withColumnRenamed("node", "doc_id").join(count, "component")
+    large = members.where(F.col("members") > BLOCK).withColumn("blocks", _blocks(F.col("members"))).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    cell = lambda *names: F.xxhash64("component", *names).alias("cell")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    compare = lambda placed: placed.join(texts, "doc_id").groupBy("cell").applyInArrow(_comparer(size, percent), "a LONG, b LONG")
+    no, yes = F.lit(False).alias("rest"), F.lit(True).alias("rest")
+
+    small = members.where(F.col("members") <= BLOCK).select("doc_id", F.col("component").alias("cell"), F.lit(None).cast("long").alias("first"), no)
+    first = large.where("doc_id = component").withColumn("block", every("blocks"))
+    others = large.where("doc_id <> component")
+    near = compare(small.unionByName(others.unionByName(first).select("doc_id", cell("block"), F.col("component").alias("first"), no))).checkpoint()
+
+    rest = others.join(near.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
+    if rest.isEmpty():
+        return near
+    many = rest.groupBy("component").agg(_blocks(F.count("*")).alias("rests"))
+    none = F.lit(None).cast("long").alias("first")
+    against = large.join(many, "component").withColumn("part", every("rests")).select("doc_id", cell("block", "part"), none, no)
+    rest = rest.join(many, "component").withColumn("part", F.pmod(F.xxhash64("doc_id"), "rests")).withColumn("block", every("blocks"))
+    return near.union(compare(against.unionByName(rest.select("doc_id", cell("block", "part"), none, yes))))
+
+
+def _blocks(members: Column) -> Column:
+    return F.ceil(members / F.lit(BLOCK // 2)).cast("long")
+
+
+def _comparer(size: int, percent: int):
+    """Links between the documents of a cell: with ``first``, if it is given, or else those that join all similar ones."""
 
     def run(table: pa.Table) -> pa.Table:
-        ids = table["doc_id"].to_numpy()
+        ids, first = table["doc_id"].to_numpy(), table["first"][0].as_py()
         sets = [shingle_set(words(t, NONSPACE)[0], size) for t in utf8(table["text"])]
-        n = np.array([len(s) for s in sets])
-        order = np.argsort(n, kind="stable")
-        ids, n, sets = ids[order], n[order], [sets[i] for i in order]
-        labels = np.arange(len(ids))
-        width = min(1 << 14, 8 * dense_width(int(n[-1])))
-        bits = np.stack([parity_bits(s, width) for s in sets])
-        for i in range(1, len(ids)):
-            low = int(np.searchsorted(n[:i], -(-n[i] * percent // 100)))
-            near = low + np.flatnonzero(labels[low:i] != labels[i])
-            apart = np.bitwise_count(bits[near] ^ bits[i]).sum(axis=1, dtype=np.int64)
-            for j in near[apart * (100 + percent) <= (n[near] + n[i]) * (100 - percent)]:
-                if labels[i] == labels[j]:
-                    continue
-                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if 100 * both >= percent * (n[i] + n[j] - both):
-                    union(labels, np.array([i]), np.array([j]))
-        linked = labels != np.arange(len(ids))
-        return pa.table({"a": ids[linked], "b": ids[labels[linked]]})
+        if first is None:
+            return _all_pairs(ids, sets, table["rest"].to_numpy(), percent)
+        whole = [s for i, s in zip(ids, sets) if i == first]
+        linked = np.array([i != first and any(similar(s, w, percent) for w in whole) for i, s in zip(ids, sets)], dtype=bool)
+        return pa.table({"a": ids[linked], "b": np.full(linked.sum(), first)})
+
+    return run
+
 
-    return placed.join(texts, "doc_id").groupBy("cell").applyInArrow(run, "a LONG, b LONG")
+def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
+def _all_pairs(ids: np.ndarray, sets: list[np.ndarray], rest: np.ndarray, percent: int) -> pa.Table:
+    """Links that join similar documents; where some are marked as ``rest``, only pairs with one of those count."""
+    n = np.array([len(s) for s in sets])
+    order = np.argsort(n, kind="stable")
+    ids, n, rest, sets = ids[order], n[order], rest[order], [sets[i] for i in order]
+    rest = rest if rest.any() else ~rest
+    names, node = np.unique(ids, return_inverse=True)
+    labels = np.arange(len(names))
+    width = min(1 << 14, 8 * dense_width(int(n[-1])))
+    bits = np.stack([parity_bits(s, width) for s in sets])
+    for i in range(1, len(ids)):
+        low = int(np.searchsorted(n[:i], -(-n[i] * percent // 100)))
+        near = low + np.flatnonzero((labels[node[low:i]] != labels[node[i]]) & (rest[low:i] | rest[i]))
+        apart = np.bitwise_count(bits[near] ^ bits[i]).sum(axis=1, dtype=np.int64)
+        for j in near[apart * (100 + percent) <= (n[near] + n[i]) * (100 - percent)]:
+            if labels[node[i]] != labels[node[j]] and similar(sets[i], sets[j], percent):
+                union(labels, node[[i]], node[[j]])
+    linked = labels != np.arange(len(names))
+    return pa.table({"a": names[linked], "b": names[labels[linked]]})
