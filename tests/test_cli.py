@@ -13,7 +13,7 @@ def test_backfill_and_daily_from_the_command_line(spark, capsys):
     assert main(["backfill", "--root", root, "--start", "2024-12-01", "--end", "2024-12-02", "--out", f"{out}/backfill"]) == 0
     summary = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert summary["command"] == "backfill" and summary["rows"]["TopProducts"] > 0
-    assert sorted(os.listdir(f"{out}/backfill/rankings"))[:2] == ["run_date=2024-12-01", "run_date=2024-12-02"]
+    assert sorted(os.listdir(f"{out}/backfill/top_products"))[:2] == ["run_date=2024-12-01", "run_date=2024-12-02"]
 
     from vitrine.plans.common import tables
     from vitrine.sources.store import RankingStore
