@@ -3,7 +3,7 @@
 import pytest
 
 from tests.conftest import assert_same_rows
-from vitrine.plans import batch, lookups, reports, uploads
+from vitrine.plans import batch, lookups, maintenance, reports, studies, uploads
 from vitrine.plans.sql import available, load
 
 JOBS = {
@@ -20,6 +20,8 @@ JOBS = {
     "update_allow_list_history": batch.update_allow_list_history,
     "backtest_recommendations": lookups.backtest_recommendations,
     "ranking_snapshot_retention": lookups.ranking_snapshot_retention,
+    "compare_ranking_windows": studies.compare_ranking_windows,
+    "repair_event_logs": maintenance.repair_event_logs,
     "rankings_as_received": batch.rankings_as_received,
     "incremental_rankings_as_received": batch.incremental_rankings_as_received,
     "restated_rankings": batch.restated_rankings,

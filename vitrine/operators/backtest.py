@@ -1,4 +1,4 @@
-"""How well published rankings foresaw what happened next."""
+"""How well rankings foresaw what happened next: published ones, and those that other rules would have made."""
 
 from __future__ import annotations
 
@@ -7,12 +7,17 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.dates import event_day, text_between
+from vitrine.functions.dates import as_date, event_day, text_between
+from vitrine.operators.counts import KEYS, daily_event_counts, with_ctr
 from vitrine.operators.events import CLICK
 from vitrine.operators.lookups import tagged
-from vitrine.operators.rankings import TOP_CTR, TOP_PRODUCTS
+from vitrine.operators.rankings import DEFAULT_K, MODELS, TOP_CTR, TOP_PRODUCTS, running_totals, top_k
+from vitrine.session import shared_root
 
 DAYS_AHEAD = 7
+# How far back a ranking may look, in days; None for all events.
+HISTORIES = {"7 days": 7, "28 days": 28, "all": None}
+METRICS = ["views", "clicks", "impressions"]
 
 
 def daily_outcomes(ads: DataFrame, views: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
@@ -57,3 +62,65 @@ def backtest(ads: DataFrame, views: DataFrame, stored_top_products: DataFrame, s
         F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
         (F.coalesce("hits", F.lit(0)) / F.col("outcomes")).alias("hit_rate"),
     )
+
+
+def totals_by_history(daily: DataFrame, start: dt.date, end: dt.date, histories: dict[str, int | None]) -> DataFrame:
+    """Counts per ``history``, pair and ``date`` from ``start`` to ``end``, of the days that each history looks back on.
+
+    A day's counts are added on that day and taken away once the history no
+    longer reaches back to it, so no day is repeated for the dates it counts on.
+    """
+    gone = lambda days: F.date_add("event_day", days) if days else F.lit(None).cast("date")
+    spans = F.array(*(F.struct(F.lit(name).alias("history"), gone(days).alias("gone")) for name, days in histories.items()))
+    spanned = daily.where(F.col("event_day") <= F.lit(end)).withColumn("span", F.explode(spans))
+    spanned = spanned.select(*KEYS, "event_day", *METRICS, "span.*").where(F.col("gone").isNull() | (F.col("gone") > F.lit(start)))
+    change = F.explode(F.create_map(F.lit(1), F.greatest("event_day", F.lit(start)), F.lit(-1), F.col("gone"))).alias("sign", "day")
+    changes = (
+        spanned.select("history", *KEYS, *METRICS, change)
+        .where(F.col("day") <= F.lit(end))
+        .groupBy("history", *KEYS, "day")
+        .agg(*(F.sum(F.col(m) * F.col("sign")).alias(m) for m in METRICS))
+    )
+    return running_totals(changes, METRICS, end, ["history", *KEYS])
+
+
+def compare_histories(
+    ads: DataFrame,
+    views: DataFrame,
+    advertisers: DataFrame,
+    start: str | dt.date,
+    end: str | dt.date,
+    histories: dict[str, int | None] = HISTORIES,
+    days: int = DAYS_AHEAD,
+    k: int = DEFAULT_K,
+) -> DataFrame:
+    """How much of the next ``days`` days' views or clicks each ranking foresees, by how far back it looks.
+
+    Returns one row per ``model``, ``history`` and ``date`` from ``start`` to
+    ``end``, also where nothing is ranked: ``outcomes`` of all listed
+    advertisers, ``hits`` on ranked products and their share ``hit_rate``, null
+    without outcomes. The logs are read once and reduced to daily counts.
+    """
+    start, end = as_date(start), as_date(end)
+    shared_root(ads.sparkSession)
+    daily = daily_event_counts(ads, views, advertisers, end + dt.timedelta(days=days)).checkpoint()
+    totals = totals_by_history(daily, start, end, histories)
+    group = ("history", "advertiser_id", "date")
+    by_views = top_k(totals.where("views > 0"), "views", k, by=group).withColumn("model", F.lit(TOP_PRODUCTS))
+    by_ctr = top_k(with_ctr(totals), "ctr", k, by=group).withColumn("model", F.lit(TOP_CTR))
+    ranked = by_views.select("model", "history", *KEYS, "date").union(by_ctr.select("model", "history", *KEYS, "date"))
+    foreseen = F.explode(F.create_map(F.lit(TOP_PRODUCTS), F.col("views"), F.lit(TOP_CTR), F.col("clicks"))).alias("model", "n")
+    counts = daily.where(F.col("event_day") > F.lit(start)).select(*KEYS, F.col("event_day").alias("day"), foreseen).where("n > 0")
+    total = before(counts.groupBy("model", "day").agg(F.sum("n").alias("n")), days).groupBy("model", "date").agg(F.sum("n").alias("outcomes"))
+    ahead = before(counts, days).where(F.col("date").between(F.lit(start), F.lit(end))).groupBy("model", *KEYS, "date").agg(F.sum("n").alias("n"))
+    hits = ranked.join(ahead, ["model", *KEYS, "date"]).groupBy("model", "history", "date").agg(F.sum("n").alias("hits"))
+    dates = ads.sparkSession.range((end - start).days + 1).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date"))
+    every = dates.withColumn("model", F.explode(F.array(*map(F.lit, MODELS)))).withColumn("history", F.explode(F.array(*map(F.lit, histories))))
+    return every.join(total, ["model", "date"], "left").join(hits, ["model", "history", "date"], "left").select(
+        "model",
+        "history",
+        "date",
+        F.coalesce("outcomes", F.lit(0)).cast("bigint").alias("outcomes"),
+        F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
+        (F.coalesce("hits", F.lit(0)) / F.col("outcomes")).alias("hit_rate"),
+    )

@@ -161,22 +161,22 @@ def daily_rankings_of(
     return as_rankings(top_products(views, advertisers, run_date, k), top_ctr(ads, advertisers, run_date, k))
 
 
-def running_totals(daily: DataFrame, metrics: list[str], end: dt.date) -> DataFrame:
+def running_totals(daily: DataFrame, metrics: list[str], end: dt.date, keys: list[str] = KEYS) -> DataFrame:
     """Cumulative ``metrics`` of every pair on every day from its first day to ``end``.
 
-    ``daily`` holds one row per (pair, day) with that day's counts. Running
+    ``daily`` holds one row per (pair, day) with that day's counts; ``keys`` name the pair. Running
     sums per pair are repeated until the day before the pair's next change
     (or ``end``), so a pair keeps its counts on days without events. Rows per
     pair are bounded by the number of days.
     """
-    pair = Window.partitionBy(*KEYS).orderBy("day")
+    pair = Window.partitionBy(*keys).orderBy("day")
     running = pair.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.select(
-        *KEYS,
+        *keys,
         "day",
         *[F.sum(m).over(running).cast("bigint").alias(m) for m in metrics],
         F.coalesce(F.date_sub(F.lead("day").over(pair), 1), F.lit(end)).alias("until"),
-    ).select(*KEYS, F.explode(F.sequence("day", "until")).alias("date"), *metrics)
+    ).select(*keys, F.explode(F.sequence("day", "until")).alias("date"), *metrics)
 
 
 def cumulative_view_counts(views: DataFrame, advertisers: DataFrame, start, end) -> DataFrame:

@@ -77,6 +77,17 @@ def _field(fields: Column, header: Column, name: str) -> Column:
     return F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
 
 
+def with_field(upload_lines: DataFrame, name: str) -> DataFrame:
+    """Lines as uploaded, and what each data line holds in the column that its file's header calls ``name``.
+
+    Null for headers, blank lines and files without that column.
+    """
+    fields = split_fields(F.regexp_replace("line", r"\r\z", ""))
+    headers = upload_lines.where(F.col("line_no") == 1).select(F.col("file_name").alias("_file"), fields.alias("_header"))
+    value = F.when(F.col("line_no") > 1, _field(fields, F.col("_header"), name))
+    return upload_lines.join(headers, F.col("file_name") == F.col("_file"), "left").withColumn(name, value).drop("_file", "_header")
+
+
 def classify_files(upload_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(data lines with their values, one status row per file)."""
     lines = parsed_lines(upload_lines)

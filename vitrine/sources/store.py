@@ -23,10 +23,9 @@ from vitrine.sources.tables import (
     STORED_TOP_PRODUCTS,
     TOP_CTR_SCHEMA,
     TOP_PRODUCTS_SCHEMA,
-    read_if_any,
     table_path,
 )
-from vitrine.sources.versions import VersionedTable
+from vitrine.sources.versions import VersionedTable, read_if_any
 
 STORE_KEY = ["advertiser_id", "product_id", "date"]
 TABLE_OF = {TOP_PRODUCTS: STORED_TOP_PRODUCTS, TOP_CTR: STORED_TOP_CTR}

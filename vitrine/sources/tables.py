@@ -1,7 +1,8 @@
 """The job's input tables and their expected columns.
 
 A table lies in its folder as ``<name>.parquet`` or, where there is none, as
-headed CSV in ``<name>.csv``. Inputs are read by column name; extra columns pass
+headed CSV in ``<name>.csv``. If a job replaced it, the newest version under
+``<name>.versions`` counts. Inputs are read by column name; extra columns pass
 through. Each log must carry the columns a job needs, checked before any plan
 is built.
 """
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.dates import format_day
 from vitrine.sources.csv import read_csv, require_columns
+from vitrine.sources.versions import VersionedTable
 
 ADS_VIEWS = "ads_views"
 PRODUCT_VIEWS = "product_views"
@@ -61,9 +63,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def versions(spark: SparkSession, root: str, name: str) -> VersionedTable:
+    """Where jobs that replace a whole table of the folder keep it."""
+    return VersionedTable(spark, f"{root.rstrip('/')}/{name}.versions")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a table of the folder, Parquet before CSV; required columns are checked for the logs."""
-    path = table_path(root, name)
+    path = versions(spark, root, name).folder() or table_path(root, name)
     try:
         df = spark.read.parquet(path)
     except AnalysisException as error:
@@ -75,16 +82,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df
 
 
-def read_if_any(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet rows at ``path``; none if nothing was ever written there."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 class Tables:
     """Lazy handles on the tables of one folder.
 

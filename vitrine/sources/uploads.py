@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.uploads import accepted_rows, classify_files
-from vitrine.sources.tables import read_if_any
+from vitrine.sources.versions import read_if_any
 
 LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 ROWS_SCHEMA = "file_name STRING, line_no BIGINT, kind STRING, advertiser_id STRING, product_id STRING, type STRING, date DATE"

@@ -9,18 +9,30 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.sources.tables import read_if_any
-
 _LISTED = "number BIGINT, folder STRING, label STRING"
 
 
+def read_if_any(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet rows at ``path``; none if nothing was ever written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class VersionedTable:
-    """The versions of one table under ``path``. One job at a time may write."""
+    """The versions of one table under ``path``. One job at a time may write.
+
+    Without a ``schema``, the table can only be found and replaced.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
 
     def newest(self, upto: str | None = None) -> Row | None:
@@ -47,4 +59,4 @@ class VersionedTable:
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
         listed = self.spark.createDataFrame([((last or 0) + 1, folder, label)], _LISTED)
         listed.coalesce(1).write.mode("append").parquet(f"{self.path}/finished")
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
+        return self.spark.read.schema(self.schema or rows.schema).parquet(f"{self.path}/{folder}")

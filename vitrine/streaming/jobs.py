@@ -13,7 +13,7 @@ from vitrine.functions.dates import event_day, is_malformed_date, utc_instant
 from vitrine.operators.counts import KEYS, with_ctr
 from vitrine.operators.events import AD_TYPES, CLICK, IMPRESSION, keep_listed
 from vitrine.operators.rankings import DEFAULT_K, top_k
-from vitrine.sources.tables import read_if_any
+from vitrine.sources.versions import read_if_any
 from vitrine.sources.uploads import LINES_SCHEMA, UploadLog
 from vitrine.sources.versions import VersionedTable
 
