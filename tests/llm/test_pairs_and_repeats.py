@@ -72,6 +72,17 @@ def test_rows_without_ids_and_repeated_rows(spark):
     assert kept == [(0, 0), (3, len(text)), (3, len(text)), (5, 0)]
 
 
+def test_short_phrases_that_texts_share_are_no_reason_to_send_them():
+    draw = random.Random(8)
+    noise = lambda size: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=size))
+    phrases = [noise(20) for _ in range(200)]
+    keys = []
+    for i in range(2):
+        text = "".join(noise(40) + phrase for phrase in phrases).encode()
+        keys.append(repeats.Blocks(pa.table({"ref": [i], "doc": [i], "text": pa.array([text], pa.binary())}), 50).key)
+    assert len(keys[0]) > 500 and not len(np.intersect1d(*keys))
+
+
 def test_copies_send_their_segments_once():
     text = " ".join(f"w{i}" for i in range(300))
     sent = []

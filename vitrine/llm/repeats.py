@@ -1,10 +1,11 @@
 """Cut passages that an earlier document already holds, by sorting suffixes.
 
 A passage counts from ``length`` bytes on. Every window of that many bytes has
-an anchor: the 16-byte gram with the smallest hash in it, the leftmost one if
+an anchor: the 24-byte gram with the smallest hash in it, the leftmost one if
 it repeats. Equal windows have equal anchors, so only neighbourhoods of grams
-that several documents share need their suffixes sorted; the other nine
-tenths of the text never leave their task.
+that several documents share need their suffixes sorted; most of the text
+never leaves its task. Shorter grams would be shared by chance, the more so
+the larger the corpus, and such text would be sent for nothing.
 
 Suffixes are merge-sorted. Two of them are compared by hashes of their
 prefixes: a binary search finds how far they agree, and the next byte decides.
@@ -27,7 +28,6 @@ LENGTH = 50
 PART_BYTES = 2 << 20
 COMMON_PARTS = 1000
 
-_GRAM = 16
 _PIECE = 1 << 17
 _LAST = (1 << 63) - 1
 
@@ -79,17 +79,24 @@ def without_repeats(
 
     by_part = rows.groupBy("part")
     grams = by_part.applyInArrow(_deal_grams(length, parts), "bucket INT, part INT, grams BINARY")
-    shared = grams.groupBy("bucket").applyInArrow(_find_shared(common_parts), "part INT, bucket INT, grams BINARY, common BINARY")
+    shared = grams.groupBy("bucket").applyInArrow(_find_shared(common_parts), "part INT, bucket INT, shared BINARY, common BINARY")
     blocks = by_part.cogroup(shared.groupBy("part")).applyInArrow(_deal_blocks(length, parts), _BLOCKS)
-    spans = blocks.groupBy("bucket").applyInArrow(_sort_blocks(length), "part INT, refs BINARY, starts BINARY, ends BINARY")
+    spans = blocks.groupBy("bucket").applyInArrow(_sort_blocks(length), "part INT, spans BINARY")
     out = StructType([rows.schema["row"], StructField("kept", BinaryType()), StructField("removed", _SPANS)])
     return by_part.cogroup(spans.groupBy("part")).applyInArrow(_cut(length, out, whole_characters), out)
 
 
-_BLOCKS = "bucket INT, part INT, keys BINARY, offsets BINARY, sizes BINARY, refs BINARY, docs BINARY, starts BINARY, text BINARY"
+_BLOCKS = "bucket INT, part INT, blocks BINARY, text BINARY"
 _SPANS = ArrayType(ArrayType(LongType()))
 
 
+def _records(length: int) -> tuple[np.dtype, np.dtype]:
+    """How blocks and found spans travel; ``at`` is a place in the part's text. No block is twice as long as a window."""
+    short = np.min_scalar_type(2 * length)
+    block = [("key", np.uint32), ("at", np.uint32), ("doc", np.int64), ("offset", short), ("size", short)]
+    return np.dtype(block), np.dtype([("at", np.uint32), ("size", short)])
+
+
 class Blocks:
     """Runs of windows with one anchor, for all texts of a part: the anchor's hash and where the run lies."""
 
@@ -100,7 +107,8 @@ class Blocks:
         self.texts = list(utf8(self.table["text"].cast(pa.large_binary())))
         self.refs, docs = self.table["ref"].to_numpy(), self.table["doc"].to_numpy()
         # The texts that are no copies, end to end; no window crosses from one to the next.
-        own = np.array([i for i, r in enumerate(self.refs.tolist()) if r not in self.copies], dtype=np.int64)
+        # Rows come in any order, but places in this text must hold from one step to the next.
+        own = np.array([i for i in np.argsort(self.refs, kind="stable") if self.refs[i] not in self.copies], dtype=np.int64)
         self.data = np.concatenate([np.zeros(0, dtype=np.uint8), *(self.texts[i] for i in own)])
         edge = np.cumsum([0, *(len(self.texts[i]) for i in own)])
         found = [_blocks(self.data[at : at + _PIECE + length - 1], length, edge - at) for at in range(0, len(self.data) - length + 1, _PIECE)]
@@ -108,9 +116,9 @@ class Blocks:
         join = lambda k, kind: np.concatenate([np.zeros(0, dtype=kind), *(x[k] for x in found)])
         self.key, self.windows, self.offset, self.hash = join(0, np.uint64), join(2, np.int64), join(3, np.int64), join(4, np.uint64)
         self.at = join(1, np.int64) + np.repeat(np.arange(len(found)) * _PIECE, count)
-        within = np.searchsorted(edge, self.at, side="right") - 1
-        self.start = self.at - edge[within]
-        self.doc, self.ref = docs[own][within], self.refs[own][within]
+        self.doc = docs[own][np.searchsorted(edge, self.at, side="right") - 1]
+        self.begin = np.zeros(len(self.texts), dtype=np.int64)
+        self.begin[own] = edge[:-1]
 
     def first(self) -> tuple[np.ndarray, np.ndarray]:
         """Of equal blocks in the part, those in the earliest document, and those in later ones."""
@@ -132,12 +140,15 @@ def _blocks(data: np.ndarray, length: int, edge: np.ndarray) -> tuple[np.ndarray
     """
     n = len(data) - length + 1
     eight = np.ndarray((len(data) - 7,), dtype="<u8", buffer=data, strides=(1,))
-    grams = eight[:-8] * np.uint64(0x9FB21C651E98DF25)
+    gram = 24 if length >= 48 else 16
+    count = len(data) - gram + 1
+    grams = eight[:count] * np.uint64(0x9FB21C651E98DF25)
+    for at in range(8, gram, 8):
+        grams ^= grams >> np.uint64(32)
+        grams += eight[at : at + count]
+        grams *= np.uint64(0xD6E8FEB86659FD93)
     grams ^= grams >> np.uint64(32)
-    grams += eight[8:]
-    grams *= np.uint64(0xD6E8FEB86659FD93)
-    grams ^= grams >> np.uint64(32)
-    span = length - _GRAM + 1
+    span = length - gram + 1
     least, wide = grams, 1
     while wide < span:
         step = min(wide, span - wide)
@@ -172,11 +183,13 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _deal_grams(length: int, parts: int):
+    """Send three bytes of each gram's hash; with the bucket, that tells nearly all grams apart."""
+
     def run(table: pa.Table) -> pa.Table:
         keys = np.unique(Blocks(table, length).key)
         bucket = _bucket(keys, parts)
         a, b = _runs(bucket)
-        low = keys.astype(np.uint32)
+        low = keys.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
         return pa.table({
             "bucket": bucket[a],
             "part": np.full(len(a), table["part"][0].as_py(), dtype=np.int32),
@@ -187,64 +200,62 @@ def _deal_grams(length: int, parts: int):
 
 
 def _find_shared(common_parts: int):
-    """Tell each part which of its grams other parts have too."""
+    """Tell each part which of its grams other parts have too: a bit for each gram, in the order they came."""
 
     def run(table: pa.Table) -> pa.Table:
-        held = [np.frombuffer(x.as_py(), dtype=np.uint32) for x in table["grams"]]
-        grams = np.concatenate(held)
+        held = [np.frombuffer(x.as_py(), dtype=np.uint8).reshape(-1, 3) for x in table["grams"]]
+        grams = np.pad(np.concatenate(held), ((0, 0), (0, 1))).view("<u4").ravel()
         _, inverse, count = np.unique(grams, return_inverse=True, return_counts=True)
         count, ends = count[inverse], np.cumsum([0, *(len(x) for x in held)])
-        over = lambda n: pa.array([grams[i:j][count[i:j] > n].tobytes() for i, j in zip(ends, ends[1:])], pa.binary())
-        return pa.table({
-            "part": table["part"],
-            "bucket": table["bucket"],
-            "grams": over(1),
-            "common": over(common_parts),
-        })
+        most = np.maximum.reduceat(count, ends[:-1])
+        over = lambda n: pa.array([np.packbits(count[i:j] > n).tobytes() if m > n else b"" for i, j, m in zip(ends, ends[1:], most)], pa.binary())
+        found = pa.table({"part": table["part"], "bucket": table["bucket"], "shared": over(1), "common": over(common_parts)})
+        return found.filter(pa.array(most > 1))
 
     return run
 
 
 def _deal_blocks(length: int, parts: int):
     """Send the blocks around shared grams to the task of their gram, equal ones from one document only."""
+    record, _ = _records(length)
 
     def run(table: pa.Table, shared: pa.Table) -> pa.Table:
         blocks = Blocks(table, length)
-        names = (_bucket(blocks.key, parts).astype(np.uint64) << np.uint64(32)) | (blocks.key & np.uint64(0xFFFFFFFF))
+        keys, inverse, count = np.unique(blocks.key, return_inverse=True, return_counts=True)
+        bucket = _bucket(keys, parts)
+        low, high = (np.searchsorted(bucket, shared["bucket"].to_numpy(), side) for side in ("left", "right"))
         listed = {}
-        for column in ("grams", "common"):
-            own = [np.frombuffer(g.as_py(), dtype=np.uint32) | (np.uint64(b.as_py()) << np.uint64(32)) for b, g in zip(shared["bucket"], shared[column])]
-            listed[column] = np.isin(names, np.concatenate(own)) if own else np.zeros(len(names), dtype=bool)
-        _, inverse, count = np.unique(blocks.key, return_inverse=True, return_counts=True)
+        for column in ("shared", "common"):
+            listed[column] = np.zeros(len(keys), dtype=bool)
+            for i, j, bits in zip(low, high, shared[column]):
+                if bits := bits.as_py():
+                    listed[column][i:j] = np.unpackbits(np.frombuffer(bits, dtype=np.uint8), count=j - i)
         first, _ = blocks.first()
-        pick = first[(listed["grams"] | (count[inverse] > 1))[first]]
-        single = listed["common"][pick]
-        columns = [x[pick] for x in (blocks.key, blocks.offset, blocks.windows, blocks.at, blocks.start, blocks.ref, blocks.doc)]
+        pick = first[(listed["shared"] | (count > 1))[inverse[first]]]
+        single = listed["common"][inverse[pick]]
+        columns = [x[pick] for x in (blocks.key, blocks.offset, blocks.windows, blocks.at, blocks.doc)]
         if single.any():
             # A gram that most parts have would gather in one task; its windows go their own ways instead.
             count = np.where(single, columns[2], 1)
             step = _spread(np.zeros(len(count), dtype=np.int64), count)
-            key, offset, windows, at, start, ref, doc = (np.repeat(x, count) for x in columns)
+            key, offset, windows, at, doc = (np.repeat(x, count) for x in columns)
             single = np.repeat(single, count)
-            at, start, windows, offset = at + step, start + step, np.where(single, 1, windows), np.where(single, 0, offset)
+            at, windows, offset = at + step, np.where(single, 1, windows), np.where(single, 0, offset)
             key[single] = mix(Suffixes(blocks.data, length).hash(at[single], length))
-            columns = [key, offset, windows, at, start, ref, doc]
+            columns = [key, offset, windows, at, doc]
         bucket = _bucket(columns[0], parts)
         order = np.argsort(bucket, kind="stable")
         bucket = bucket[order]
-        key, offset, windows, at, start, ref, doc = (x[order] for x in columns)
+        key, offset, windows, at, doc = (x[order] for x in columns)
         size = windows + length - 1
+        sent = np.empty(len(order), dtype=record)
+        for name, values in (("key", key & np.uint64(0xFFFFFFFF)), ("at", at), ("doc", doc), ("offset", offset), ("size", size)):
+            sent[name] = values
         a, b = _runs(bucket)
-        pack = lambda x: pa.array([x[i:j].tobytes() for i, j in zip(a, b)], pa.binary())
         return pa.table({
             "bucket": bucket[a],
             "part": np.full(len(a), table["part"][0].as_py(), dtype=np.int32),
-            "keys": pack(key),
-            "offsets": pack(offset.astype(np.int32)),
-            "sizes": pack(size.astype(np.int32)),
-            "refs": pack(ref),
-            "docs": pack(doc),
-            "starts": pack(start),
+            "blocks": pa.array([sent[i:j].tobytes() for i, j in zip(a, b)], pa.binary()),
             "text": pa.array([blocks.data[_spread(at[i:j], size[i:j])].tobytes() for i, j in zip(a, b)], pa.binary()),
         })
 
@@ -316,12 +327,14 @@ class Suffixes:
 
 def _sort_blocks(length: int):
     """Find the windows of a bucket's blocks that an earlier document has, and report them to the documents' parts."""
+    record, span = _records(length)
 
     def run(table: pa.Table) -> pa.Table:
         read = lambda name, kind: np.concatenate([np.frombuffer(x.as_py(), dtype=kind) for x in table[name]])
-        key, offset, size = read("keys", np.uint64), read("offsets", np.int32), read("sizes", np.int32).astype(np.int64)
-        ref, doc, start = read("refs", np.int64), read("docs", np.int64), read("starts", np.int64)
-        part = np.repeat(table["part"].to_numpy(), [len(x.as_py()) // 8 for x in table["keys"]])
+        blocks = read("blocks", record)
+        key, doc = blocks["key"].astype(np.uint64), blocks["doc"].copy()
+        offset, size, start = (blocks[name].astype(np.int64) for name in ("offset", "size", "at"))
+        part = np.repeat(table["part"].to_numpy(), [len(x.as_py()) // record.itemsize for x in table["blocks"]])
         suffixes = Suffixes(read("text", np.uint8), length)
         windows, place = size - length + 1, np.cumsum(size) - size
         # Equal blocks are sorted as one, and not at all if their anchor has no other.
@@ -360,12 +373,12 @@ def _sort_blocks(length: int):
         begin = np.flatnonzero(~joined)
         end = np.append(begin[1:], len(hit))[: len(begin)] - 1
         b = block[hit[begin]]
-        begin, end = start[b] + step[hit[begin]], start[b] + step[hit[end]] + length
+        found = np.empty(len(b), dtype=span)
+        found["at"], found["size"] = start[b] + step[hit[begin]], step[hit[end]] - step[hit[begin]] + length
         order = np.argsort(part[b], kind="stable")
-        b, begin, end = b[order], begin[order], end[order]
-        i, j = _runs(part[b])
-        pack = lambda x: pa.array([x[m:n].tobytes() for m, n in zip(i, j)], pa.binary())
-        return pa.table({"part": part[b][i], "refs": pack(ref[b]), "starts": pack(begin), "ends": pack(end)})
+        found, part = found[order], part[b][order]
+        i, j = _runs(part)
+        return pa.table({"part": part[i], "spans": pa.array([found[m:n].tobytes() for m, n in zip(i, j)], pa.binary())})
 
     return run
 
@@ -382,27 +395,26 @@ def widen(gone: np.ndarray, text: np.ndarray) -> np.ndarray:
 def _cut(length: int, schema: StructType, whole_characters: bool):
     """Cut from each text what earlier documents have, in the same part or in others."""
 
+    _, span = _records(length)
+
     def run(table: pa.Table, spans: pa.Table) -> pa.Table:
         blocks = Blocks(table, length)
-        read = lambda name: np.concatenate([np.zeros(0, dtype=np.int64), *(np.frombuffer(x.as_py(), dtype=np.int64) for x in spans[name])])
+        found = np.concatenate([np.zeros(0, dtype=span), *(np.frombuffer(x.as_py(), dtype=span) for x in spans["spans"])])
         _, here = blocks.first()
-        ref = np.concatenate((read("refs"), blocks.ref[here]))
-        start = np.concatenate((read("starts"), blocks.start[here]))
-        end = np.concatenate((read("ends"), (blocks.start + blocks.windows + length - 1)[here]))
-        order = np.argsort(ref, kind="stable")
-        ref, start, end = ref[order], start[order], end[order]
+        cover = np.zeros(len(blocks.data) + 1, dtype=np.int32)
+        for at, size in ((found["at"].astype(np.int64), found["size"]), (blocks.at[here], blocks.windows[here] + length - 1)):
+            np.add.at(cover, at, 1)
+            np.add.at(cover, at + size, -1)
+        covered = np.cumsum(cover, dtype=np.int32) > 0
         kept, removed = [], []
-        low, high = np.searchsorted(ref, blocks.refs, "left"), np.searchsorted(ref, blocks.refs, "right")
-        for text, own, i, j in zip(blocks.texts, blocks.refs.tolist(), low, high):
-            if own in blocks.copies and len(text) >= length:
+        for text, own, at in zip(blocks.texts, blocks.refs.tolist(), blocks.begin.tolist()):
+            copy = own in blocks.copies
+            if copy and len(text) >= length:
                 kept.append(b"")
                 removed.append([[0, len(text)]])
                 continue
-            cover = np.zeros(len(text) + 1, dtype=np.int64)
-            np.add.at(cover, start[i:j], 1)
-            np.add.at(cover, end[i:j], -1)
-            gone = np.cumsum(cover)[:-1] > 0
-            if whole_characters and j > i:
+            gone = np.zeros(len(text), dtype=bool) if copy else covered[at : at + len(text)]
+            if whole_characters and gone.any():
                 gone = widen(gone, text)
             edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0))
             kept.append(text[~gone].tobytes())
